@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,18 @@ from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
-from fxspark.plans import momentum, report
+from fxspark.plans import loading, momentum, publish, report
+from fxspark.plans.pipeline import run_daily
 from fxspark.session import checkpoint_root, fresh_folder
+from fxspark.sources import catalog
 from fxspark.sources.feed import feed_cells, read_feed
+from fxspark.sources.raw_zone import land_raw, read_raw_zone
 from fxspark.sources.tables import read_currency, read_rates, table_path
 
+# Runs per committed batch of the resumable replay: the unit that a restart
+# redoes at most once.
+RESUME_RUNS_PER_BATCH = 128
+
 FEED = "rate_feed"
 
 
@@ -138,4 +146,96 @@ def daily_report(spark: SparkSession, tables_dir: str, report_date: dt.date | No
     return report.daily_report(read_rates(spark, tables_dir), report_date or report.job_date(spark))
 
 
-__all__ = ["fresh_folder", "state_folder"]
+def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the report views and read the report view back."""
+    publish.register_views(read_rates(spark, tables_dir))
+    return publish.read_report(spark)
+
+
+def export_daily_report(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
+    """Write today's report as one headed CSV and return the file read back."""
+    out = fresh_folder(spark, "daily-report")
+    rates = read_rates(spark, tables_dir)
+    publish.export_report(report.daily_report(rates, report_date or report.job_date(spark)), out)
+    return publish.read_exported(spark, out)
+
+
+# Storage and loads.
+
+
+def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a raw zone from every landing and return its rows."""
+    zone = fresh_folder(spark, "raw-zone")
+    land_raw(spark, _feed(spark, tables_dir), zone)
+    return read_raw_zone(spark, zone)
+
+
+def create_rate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create both tables in a new catalog database, fill them from the stored tables.
+
+    Returns one row per table with its columns and row count.
+    """
+    database = f"fx_{uuid.uuid4().hex[:12]}"
+    catalog.create_rate_tables(spark, database, fresh_folder(spark, "catalog"))
+    catalog.insert_rows(read_currency(spark, tables_dir), read_rates(spark, tables_dir), database)
+    return catalog.table_summary(spark, database)
+
+
+def _seeded_store(spark: SparkSession, tables_dir: str, store: str) -> str:
+    loading.prepare_store(spark, store, read_currency(spark, tables_dir), read_rates(spark, tables_dir))
+    return store
+
+
+def load_feed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the most recently landed copy as one daily run; return the rates it added."""
+    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "load"))
+    _outcome, added = loading.load_run(spark, loading.latest_copy(_feed(spark, tables_dir)), store)
+    return added
+
+
+def _replayed_store(spark: SparkSession, tables_dir: str) -> str:
+    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "replay"))
+    loading.replay_runs(spark, _feed(spark, tables_dir), store)
+    return store
+
+
+def replay_feed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate table after loading every landed copy as its own run, in order."""
+    return loading.final_rates(spark, _replayed_store(spark, tables_dir))
+
+
+def replay_feed_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The currency table after loading every landed copy as its own run, in order."""
+    return loading.final_currency(spark, _replayed_store(spark, tables_dir))
+
+
+def feed_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per replayed run: loaded or failed, and how many rows it added."""
+    ledger = loading.read_ledger(spark, _replayed_store(spark, tables_dir))
+    return ledger.select("source_file", "landed_at", "outcome", "currencies_added", "rates_added")
+
+
+def resume_feed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start or resume the batched replay kept for ``tables_dir``; return the final rates.
+
+    The replay's state lives in a stable folder under the checkpoint root, so
+    calling this again after a stop continues where the last committed batch
+    ended and redoes at most the batch that was interrupted.
+    """
+    store = _seeded_store(spark, tables_dir, state_folder(spark, "resume", tables_dir))
+    loading.replay_runs(spark, _feed(spark, tables_dir), store, runs_per_batch=RESUME_RUNS_PER_BATCH)
+    return loading.final_rates(spark, store)
+
+
+def daily_load_and_report(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
+    """The daily job on the most recently landed copy; returns the published report."""
+    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "daily-store"))
+    feed_copy = loading.latest_copy(_feed(spark, tables_dir))
+    return run_daily(
+        spark,
+        feed_copy,
+        fresh_folder(spark, "daily-raw"),
+        store,
+        fresh_folder(spark, "daily-export"),
+        report_date,
+    )

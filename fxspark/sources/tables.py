@@ -119,9 +119,23 @@ def create_store(spark: SparkSession, store: str) -> None:
 
 
 def seed_store(spark: SparkSession, store: str, currency: DataFrame, rates: DataFrame) -> None:
-    """Fill batch 0 of a store from existing currency and rate tables."""
-    write_batch(currency.select(SYMBOL, "currency_name"), store, CURRENCY, 0)
-    write_batch(rates.select(SYMBOL, DATE, RATE), store, RATES, 0)
+    """Fill batch 0 of a store from existing currency and rate tables.
+
+    Rows without a key are dropped and a key held twice is kept once (such
+    rows are copies), so the store starts with unique keys.
+    """
+    symbols = (
+        currency.where(F.col(SYMBOL).isNotNull())
+        .groupBy(SYMBOL)
+        .agg(F.min("currency_name").alias("currency_name"))
+    )
+    series = (
+        rates.where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
+        .groupBy(SYMBOL, DATE)
+        .agg(F.min(RATE).alias(RATE))
+    )
+    write_batch(symbols, store, CURRENCY, 0)
+    write_batch(series, store, RATES, 0)
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
