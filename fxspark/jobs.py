@@ -17,13 +17,14 @@ from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
-from fxspark.plans import loading, momentum, publish, report
+from fxspark.plans import history, loading, momentum, publish, report
 from fxspark.plans.pipeline import run_daily
 from fxspark.session import checkpoint_root, fresh_folder
 from fxspark.sources import catalog
 from fxspark.sources.feed import feed_cells, read_feed
 from fxspark.sources.raw_zone import land_raw, read_raw_zone
 from fxspark.sources.tables import read_currency, read_rates, table_path
+from fxspark.streaming import feed_stream, incremental
 
 # Runs per committed batch of the resumable replay: the unit that a restart
 # redoes at most once.
@@ -239,3 +240,64 @@ def daily_load_and_report(spark: SparkSession, tables_dir: str, report_date: dt.
         fresh_folder(spark, "daily-export"),
         report_date,
     )
+
+
+# Histories.
+
+
+def daily_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append metrics and ranks for every rate date not yet in the kept history table.
+
+    The table lives in a stable folder under the checkpoint root, so a later
+    call only adds new days.
+    """
+    path = state_folder(spark, "metrics-history", tables_dir)
+    history.append_history(spark, read_rates(spark, tables_dir), path)
+    return history.read_history(spark, path)
+
+
+def backfill_daily_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+) -> DataFrame:
+    """Recreate the daily report for every day of the table's date range."""
+    path = fresh_folder(spark, "report-backfill")
+    history.write_backfill(history.backfill_reports(read_rates(spark, tables_dir), start_date, end_date), path)
+    return history.read_backfill(spark, path)
+
+
+# Streams.
+
+
+def _stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter under which table ``name`` arrives as files.
+
+    A table stored as a folder of Parquet files streams from that folder; a
+    table stored as a single file streams from its parent folder, filtered to
+    that file name.
+    """
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
+        return tables_dir, path.rstrip("/").split("/")[-1]
+    return path, None
+
+
+def streaming_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed feed as a stream into seeded stored tables; return the rate table."""
+    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "stream-store"))
+    folder, glob = _stream_location(spark, tables_dir, FEED)
+    stream = feed_stream.read_feed_stream(spark, folder, glob)
+    feed_stream.run_feed_stream(spark, stream, store, f"{store}/_stream_checkpoint")
+    return loading.final_rates(spark, store)
+
+
+def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the rate table through the incremental metrics state; return the ranking."""
+    state = fresh_folder(spark, "incremental-metrics")
+    folder, glob = _stream_location(spark, tables_dir, "exchange_rates")
+    stream = incremental.read_rate_stream(spark, folder, glob)
+    incremental.run_incremental_metrics(spark, stream, state, f"{state}/_stream_checkpoint")
+    return incremental.current_ranking(spark, state)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxspark.functions import sql_fragments as q
 from fxspark.schemas import RATE_TYPE, RETURN_TYPE
@@ -138,3 +139,56 @@ SELECT currency_symbol, rate_date,
        CASE WHEN prev_rate = 0 THEN error('zero previous rate')
             ELSE {q.to_decimal(q.pct_scaled('exchange_rate', 'prev_rate'), 15)} END AS pct_change
 FROM flags WHERE prev_rate IS NOT NULL"""
+
+
+def scan_series(
+    df: DataFrame,
+    sums: dict[str, Column] | None = None,
+    nexts: dict[str, str] | None = None,
+) -> DataFrame:
+    """Running sums and next-row values along each series, across chunks.
+
+    ``df`` must carry the kernel's chunk column. For every row, ``sums`` maps
+    an output name to a column whose running total (this row included, in
+    date order within the symbol) is wanted; ``nexts`` maps an output name to
+    a column whose value on the next row of the same symbol is wanted (null
+    on the last row). Like the kernel, the work is done inside
+    (symbol, chunk) groups, and one small per-chunk summary carries totals
+    and next values across chunk boundaries.
+    """
+    sums = sums or {}
+    nexts = nexts or {}
+    w = Window.partitionBy(SYMBOL, CHUNK).orderBy(DATE)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df
+    for name, c in sums.items():
+        local = local.withColumn(f"_v_{name}", c).withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(running))
+    for name, c in nexts.items():
+        local = local.withColumn(f"_n_{name}", F.lead(c).over(w))
+
+    aggs = [F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
+    aggs += [F.min_by(c, DATE).alias(f"_f_{name}") for name, c in nexts.items()]
+    chunks = local.groupBy(SYMBOL, CHUNK).agg(*aggs)
+    ws = Window.partitionBy(SYMBOL).orderBy(CHUNK)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    carried = [SYMBOL, CHUNK]
+    for name in sums:
+        chunks = chunks.withColumn(f"_p_{name}", F.sum(f"_t_{name}").over(before))
+        carried.append(f"_p_{name}")
+    for name in nexts:
+        chunks = chunks.withColumn(f"_c_{name}", F.lead(f"_f_{name}").over(ws))
+        carried.append(f"_c_{name}")
+    joined = local.join(chunks.select(*carried), [SYMBOL, CHUNK], "inner")
+
+    def total(name: str) -> Column:
+        prefix, part = F.coalesce(F.col(f"_p_{name}"), F.lit(0)), F.col(f"_l_{name}")
+        kind = local.schema[f"_l_{name}"].dataType
+        if isinstance(kind, T.DecimalType):
+            # One digit of headroom keeps the sum of two partial totals at full scale.
+            exact = T.DecimalType(37, kind.scale)
+            prefix, part = prefix.cast(exact), part.cast(exact)
+        return (prefix + part).alias(name)
+
+    outputs = [total(name) for name in sums]
+    outputs += [F.coalesce(F.col(f"_n_{name}"), F.col(f"_c_{name}")).alias(name) for name in nexts]
+    return joined.select(*df.columns, *outputs)
