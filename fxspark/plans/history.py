@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from fxspark.functions import sql_fragments as q
 from fxspark.operators.ranking import rank_desc
 from fxspark.operators.series import CHUNK, CHUNK_DAYS, DATE, RATE, SYMBOL, percent_change, scan_series, streak_flags
 from fxspark.operators.streaks import mean_of
@@ -222,3 +223,75 @@ def write_backfill(report: DataFrame, path: str) -> None:
         .partitionBy("report_date")
         .parquet(path)
     )
+
+
+def _as_of_sql(days_sql: str, cutoff: str) -> str:
+    """DuckDB CTEs recomputing the momentum ranking from scratch for every day.
+
+    ``days_sql`` lists the days (column ``as_of_date``); ``cutoff`` compares
+    ``rate_date`` with ``d.as_of_date``. Each day re-runs the whole streak
+    computation on its own cut of the table: the definition, not the
+    incremental method.
+    """
+    gain = q.pct_scaled("end_rate", "start_rate")
+    days_mean = q.to_decimal(q.div_half_away("sum(streak_length) * 10000", "count(*)"), 4)
+    gain_mean = q.to_decimal(q.div_half_away(f"sum({gain})", "count(*) * CAST(100000000000 AS HUGEINT)"), 4)
+    return f"""
+series AS (
+  SELECT currency_symbol, rate_date, min(exchange_rate) AS exchange_rate
+  FROM exchange_rates
+  WHERE currency_symbol IS NOT NULL AND rate_date IS NOT NULL AND exchange_rate IS NOT NULL
+  GROUP BY currency_symbol, rate_date
+),
+days AS ({days_sql}),
+cut AS (SELECT d.as_of_date, s.* FROM days d JOIN series s ON s.rate_date {cutoff} d.as_of_date),
+lagged AS (
+  SELECT *, lag(exchange_rate) OVER (PARTITION BY as_of_date, currency_symbol ORDER BY rate_date) AS prev_rate
+  FROM cut
+),
+flagged AS (SELECT *, CASE WHEN exchange_rate > prev_rate THEN 1 ELSE 0 END AS is_increase FROM lagged),
+flags AS (
+  SELECT *, sum(1 - is_increase) OVER (PARTITION BY as_of_date, currency_symbol ORDER BY rate_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_group
+  FROM flagged
+),
+streaks AS (
+  SELECT as_of_date, currency_symbol, streak_group, count(*) + 1 AS streak_length,
+         arg_min(exchange_rate, rate_date) AS start_rate, arg_max(exchange_rate, rate_date) AS end_rate
+  FROM flags WHERE is_increase = 1
+  GROUP BY as_of_date, currency_symbol, streak_group
+),
+metrics AS (
+  SELECT as_of_date, currency_symbol, {days_mean} AS avg_cons_pos_days, {gain_mean} AS avg_cons_perc_change
+  FROM streaks GROUP BY as_of_date, currency_symbol
+),
+ranked AS (
+  SELECT as_of_date, currency_symbol, avg_cons_pos_days, avg_cons_perc_change,
+         CAST(rank() OVER (PARTITION BY as_of_date ORDER BY avg_cons_pos_days DESC) AS BIGINT) AS avg_cons_pos_days_rank,
+         CAST(rank() OVER (PARTITION BY as_of_date ORDER BY avg_cons_perc_change DESC) AS BIGINT) AS avg_cons_perc_change_rank
+  FROM metrics
+)"""
+
+
+# DuckDB statements over the ``exchange_rates`` view, by brute force per day.
+DAILY_METRICS_HISTORY_SQL = (
+    "WITH "
+    + _as_of_sql("SELECT DISTINCT rate_date AS as_of_date FROM series", "<=")
+    + "\nSELECT * FROM ranked"
+)
+
+BACKFILL_DAILY_REPORTS_SQL = (
+    "WITH "
+    + _as_of_sql(
+        "SELECT CAST(unnest(generate_series(min(rate_date) - 1, max(rate_date), INTERVAL 1 DAY)) AS DATE)"
+        " AS as_of_date FROM series",
+        "<=",
+    )
+    + """
+, bounds AS (SELECT min(rate_date) AS lo FROM series)
+SELECT t.as_of_date AS report_date, t.currency_symbol, t.avg_cons_perc_change, t.avg_cons_perc_change_rank,
+       y.avg_cons_perc_change_rank AS yesterday_avg_cons_perc_change_rank
+FROM ranked t
+LEFT JOIN ranked y ON y.as_of_date = t.as_of_date - 1 AND y.currency_symbol = t.currency_symbol
+WHERE t.avg_cons_perc_change_rank <= 10 AND t.as_of_date >= (SELECT lo FROM bounds)"""
+)
