@@ -26,9 +26,9 @@ from fxspark.sources.raw_zone import land_raw, read_raw_zone
 from fxspark.sources.tables import read_currency, read_rates, table_path
 from fxspark.streaming import feed_stream, incremental
 
-# Runs per committed batch of the resumable replay: the unit that a restart
-# redoes at most once.
-RESUME_RUNS_PER_BATCH = 128
+# Feed lines per committed batch of the resumable replay: the most work a
+# restart redoes.
+RESUME_LINES_PER_BATCH = 200_000_000
 
 FEED = "rate_feed"
 
@@ -182,9 +182,9 @@ def create_rate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.table_summary(spark, database)
 
 
-def _seeded_store(spark: SparkSession, tables_dir: str, store: str) -> str:
-    loading.prepare_store(spark, store, read_currency(spark, tables_dir), read_rates(spark, tables_dir))
-    return store
+def _seeded_store(spark: SparkSession, tables_dir: str, path: str) -> loading.RateStore:
+    """A store at ``path`` layered over the stored tables of ``tables_dir``."""
+    return loading.attach_store(spark, path, read_currency(spark, tables_dir), read_rates(spark, tables_dir))
 
 
 def load_feed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def load_feed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added
 
 
-def _replayed_store(spark: SparkSession, tables_dir: str) -> str:
+def _replayed_store(spark: SparkSession, tables_dir: str) -> loading.RateStore:
     store = _seeded_store(spark, tables_dir, fresh_folder(spark, "replay"))
     loading.replay_runs(spark, _feed(spark, tables_dir), store)
     return store
@@ -224,7 +224,7 @@ def resume_feed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     ended and redoes at most the batch that was interrupted.
     """
     store = _seeded_store(spark, tables_dir, state_folder(spark, "resume", tables_dir))
-    loading.replay_runs(spark, _feed(spark, tables_dir), store, runs_per_batch=RESUME_RUNS_PER_BATCH)
+    loading.replay_runs(spark, _feed(spark, tables_dir), store, lines_per_batch=RESUME_LINES_PER_BATCH)
     return loading.final_rates(spark, store)
 
 
@@ -290,7 +290,7 @@ def streaming_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _seeded_store(spark, tables_dir, fresh_folder(spark, "stream-store"))
     folder, glob = _stream_location(spark, tables_dir, FEED)
     stream = feed_stream.read_feed_stream(spark, folder, glob)
-    feed_stream.run_feed_stream(spark, stream, store, f"{store}/_stream_checkpoint")
+    feed_stream.run_feed_stream(spark, stream, store, f"{store.path}/_stream_checkpoint")
     return loading.final_rates(spark, store)
 
 

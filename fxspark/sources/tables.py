@@ -3,15 +3,19 @@
 A *tables folder* holds ``<name>.parquet`` for ``rate_feed``,
 ``exchange_rates`` and ``currency``. A *rate store* is a writable folder
 holding the two typed tables, each partitioned by ``load_batch``: the id of
-the load that added the rows (0 for rows seeded from an existing table).
+the load that added the rows (0 for rows seeded from an existing table). Each
+row also keeps the landed copy (``source_file``, ``landed_at``) it came from.
 Appending one batch writes one partition, so a batch that is redone after a
 failure replaces exactly its own rows and nothing else.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fxspark.schemas import CURRENCY_SCHEMA, RATES_SCHEMA
@@ -47,8 +51,26 @@ def read_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CURRENCY).select(SYMBOL, "currency_name")
 
 
-def store_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/{name}"
+@dataclass(frozen=True)
+class RateStore:
+    """A writable store folder, optionally layered over read-only base tables.
+
+    With base tables the store never copies them: its partitions hold only
+    the rows that loads added, and readers see the base as batch 0. A daily
+    load then writes only its own rows, however large the history is.
+    """
+
+    path: str
+    base_currency: DataFrame | None = None
+    base_rates: DataFrame | None = None
+
+
+def as_store(store: RateStore | str) -> RateStore:
+    return store if isinstance(store, RateStore) else RateStore(store)
+
+
+def store_path(store: RateStore | str, name: str) -> str:
+    return f"{as_store(store).path.rstrip('/')}/{name}"
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -62,29 +84,57 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return _empty(spark, schema)
 
 
+# Load provenance kept beside every stored row: the landed copy whose line
+# supplied it (null for rows seeded from existing tables).
+LINEAGE = (
+    T.StructField("source_file", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+)
+
+
 def _with_batch(schema):
-    from pyspark.sql import types as T
+    return T.StructType(list(schema.fields) + list(LINEAGE) + [T.StructField(BATCH, T.LongType(), False)])
 
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), False)])
 
+def _as_batch_zero(base: DataFrame, columns: list[str]) -> DataFrame:
+    return base.select(
+        *columns,
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.lit(0).cast("long").alias(BATCH),
+    )
 
-def store_currency(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
-    """The store's currency table, optionally as it was before ``before_batch``."""
+
+def store_currency(spark: SparkSession, store: RateStore | str, before_batch: int | None = None) -> DataFrame:
+    """The store's currency rows (base included), optionally as before ``before_batch``.
+
+    Base rows are not de-duplicated here: key lookups do not need it.
+    """
+    store = as_store(store)
     df = _read_or_empty(spark, store_path(store, CURRENCY), _with_batch(CURRENCY_SCHEMA))
     if before_batch is not None:
         df = df.where(F.col(BATCH) < before_batch)
+    if store.base_currency is not None:
+        base = store.base_currency.where(F.col(SYMBOL).isNotNull())
+        df = _as_batch_zero(base, [SYMBOL, "currency_name"]).unionByName(df)
     return df
 
 
-def store_rates(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
-    """The store's rate table, optionally as it was before ``before_batch``."""
+def store_rates(spark: SparkSession, store: RateStore | str, before_batch: int | None = None) -> DataFrame:
+    """The store's rate rows (base included), optionally as before ``before_batch``."""
+    store = as_store(store)
     df = _read_or_empty(spark, store_path(store, RATES), _with_batch(RATES_SCHEMA))
     if before_batch is not None:
         df = df.where(F.col(BATCH) < before_batch)
+    if store.base_rates is not None:
+        base = store.base_rates.where(
+            F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull() & F.col(RATE).isNotNull()
+        )
+        df = _as_batch_zero(base, [SYMBOL, DATE, RATE]).unionByName(df)
     return df
 
 
-def write_batch(df: DataFrame, store: str, name: str, batch: int) -> None:
+def write_batch(df: DataFrame, store: RateStore | str, name: str, batch: int) -> None:
     """Write ``df`` as partition ``load_batch=batch`` of a store table.
 
     Dynamic partition overwrite replaces only that partition, so writing the
@@ -103,7 +153,7 @@ def write_batch(df: DataFrame, store: str, name: str, batch: int) -> None:
     )
 
 
-def create_store(spark: SparkSession, store: str) -> None:
+def create_store(spark: SparkSession, store: RateStore | str) -> None:
     """Create the store's two tables empty, if absent (currency first)."""
     for name, schema in ((CURRENCY, CURRENCY_SCHEMA), (RATES, RATES_SCHEMA)):
         path = store_path(store, name)
@@ -118,7 +168,7 @@ def create_store(spark: SparkSession, store: str) -> None:
             )
 
 
-def seed_store(spark: SparkSession, store: str, currency: DataFrame, rates: DataFrame) -> None:
+def seed_store(spark: SparkSession, store: RateStore | str, currency: DataFrame, rates: DataFrame) -> None:
     """Fill batch 0 of a store from existing currency and rate tables.
 
     Rows without a key are dropped and a key held twice is kept once (such
@@ -134,11 +184,12 @@ def seed_store(spark: SparkSession, store: str, currency: DataFrame, rates: Data
         .groupBy(SYMBOL, DATE)
         .agg(F.min(RATE).alias(RATE))
     )
-    write_batch(symbols, store, CURRENCY, 0)
-    write_batch(series, store, RATES, 0)
+    no_source = [F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp").alias("landed_at")]
+    write_batch(symbols.select("*", *no_source), store, CURRENCY, 0)
+    write_batch(series.select("*", *no_source), store, RATES, 0)
 
 
-def store_exists(spark: SparkSession, store: str) -> bool:
+def store_exists(spark: SparkSession, store: RateStore | str) -> bool:
     try:
         spark.read.parquet(store_path(store, RATES))
         return True

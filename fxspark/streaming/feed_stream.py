@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fxspark.plans.loading import RUN_KEYS, load_batch, read_ledger
 from fxspark.schemas import FEED_SCHEMA
 from fxspark.sources.feed import FEED_COLUMNS
-from fxspark.sources.tables import BATCH
+from fxspark.sources.tables import BATCH, RateStore
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
-def load_micro_batch(spark: SparkSession, store: str):
+def load_micro_batch(spark: SparkSession, store: RateStore | str):
     """The ``foreachBatch`` function that loads one micro-batch into ``store``."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ def load_micro_batch(spark: SparkSession, store: str):
     return load
 
 
-def run_feed_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> None:
+def run_feed_stream(spark: SparkSession, stream: DataFrame, store: RateStore | str, checkpoint: str) -> None:
     """Load everything available on ``stream`` into ``store``, then stop.
 
     Uses the ``availableNow`` trigger: all files present at start are loaded

@@ -139,10 +139,10 @@ def store_state(spark, store):
     return cur, rates, runs
 
 
-@pytest.mark.parametrize("runs_per_batch", [None, 1, 3])
-def test_replay_equals_sequential_runs(spark, tmp_path, feed, runs_per_batch):
+@pytest.mark.parametrize("batching", [{}, {"runs_per_batch": 1}, {"runs_per_batch": 3}, {"lines_per_batch": 4}])
+def test_replay_equals_sequential_runs(spark, tmp_path, feed, batching):
     store = new_store(spark, tmp_path)
-    loading.replay_runs(spark, feed, store, runs_per_batch=runs_per_batch)
+    loading.replay_runs(spark, feed, store, **batching)
     assert store_state(spark, store) == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
 
 
@@ -267,3 +267,15 @@ def test_catalog_tables(spark, tmp_path):
 def test_batch_column_is_partition(spark, tmp_path):
     store = new_store(spark, tmp_path)
     assert BATCH in spark.read.parquet(os.path.join(store, "exchange_rates")).columns
+
+
+def test_store_over_base_tables_equals_copied_store(spark, tmp_path, feed):
+    store = loading.attach_store(
+        spark,
+        str(tmp_path / "layered"),
+        spark.createDataFrame(STORED_CURRENCY, CURRENCY_SCHEMA),
+        spark.createDataFrame(STORED_RATES + STORED_RATES, RATES_SCHEMA),
+    )
+    loading.replay_runs(spark, feed, store, runs_per_batch=3)
+    assert store_state(spark, store) == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
+    assert spark.read.parquet(str(tmp_path / "layered" / "exchange_rates")).where("load_batch = 0").count() == 0
