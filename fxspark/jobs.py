@@ -264,8 +264,7 @@ def backfill_daily_reports(
 ) -> DataFrame:
     """Recreate the daily report for every day of the table's date range."""
     path = fresh_folder(spark, "report-backfill")
-    history.write_backfill(history.backfill_reports(read_rates(spark, tables_dir), start_date, end_date), path)
-    return history.read_backfill(spark, path)
+    return history.write_backfill(history.backfill_reports(read_rates(spark, tables_dir), start_date, end_date), path)
 
 
 # Streams.

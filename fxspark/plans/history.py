@@ -31,6 +31,7 @@ from fxspark.operators.ranking import rank_desc
 from fxspark.operators.series import CHUNK, CHUNK_DAYS, DATE, RATE, SYMBOL, percent_change, scan_series, streak_flags
 from fxspark.operators.streaks import mean_of
 from fxspark.plans.report import YESTERDAY_RANK
+from fxspark.session import checkpoint_root
 from fxspark.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
 AS_OF = "as_of_date"
@@ -210,19 +211,28 @@ def backfill_reports(
     return report
 
 
-def write_backfill(report: DataFrame, path: str) -> None:
+def write_backfill(report: DataFrame, path: str) -> DataFrame:
     """Write one report per day into a table partitioned by report date.
 
-    Re-running a range replaces exactly those days' partitions.
+    Re-running a range replaces exactly those days' partitions. Each day is
+    its own output file, so the cost is the number of files a task writes,
+    not bytes: the report is first checkpointed to the shared checkpoint
+    folder (cutting the lineage of the as-of expansion) and the days are then
+    spread over an explicit number of writing tasks. Returns the checkpointed
+    report, which holds exactly the rows written.
     """
+    checkpoint_root(report.sparkSession)
+    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    materialized = report.checkpoint(eager=True)
     (
-        report.repartition("report_date")
+        materialized.repartition(tasks, "report_date")
         .sortWithinPartitions("report_date", "avg_cons_perc_change_rank", SYMBOL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
         .parquet(path)
     )
+    return materialized
 
 
 def _as_of_sql(days_sql: str, cutoff: str) -> str:
