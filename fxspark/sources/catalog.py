@@ -57,3 +57,12 @@ def table_summary(spark: SparkSession, database: str) -> DataFrame:
             .selectExpr(f"'{name}' AS table_name", f"'{columns}' AS columns", "count AS row_count")
         )
     return parts[0].unionByName(parts[1])
+
+
+# DuckDB statement stating the summary of freshly created and filled tables.
+CREATE_RATE_TABLES_SQL = """
+SELECT 'currency' AS table_name, 'currency_symbol string, currency_name string' AS columns,
+       count(*) AS row_count FROM currency
+UNION ALL
+SELECT 'exchange_rates', 'currency_symbol string, rate_date date, exchange_rate decimal(18,6)', count(*)
+FROM exchange_rates"""
