@@ -1,12 +1,14 @@
 """Competition ranks over one row per currency, and top-n filters.
 
 A rank is 1 plus the number of rows with a strictly greater value, so ties
-share a rank and leave gaps. The inputs here hold one row per currency (the
-number of currencies grows far slower than the rate history), so a global
-ordering over them is cheap; every series-sized step happens before this.
-When the rank is only used through ``rank <= n``, Catalyst inserts a
-per-partition group limit before the single-partition exchange, so only the
-top rows of each partition travel.
+share a rank and leave gaps. A global rank orders one row per currency in a
+single task. That input has a hard bound from the table rules: a symbol has
+at most 3 characters, so the number of currencies is bounded by the symbol
+alphabet cubed however long the history grows, and every history-sized step
+(series kernel, streak and metric aggregates) is distributed before it. When
+the rank is only used through ``rank <= n``, Catalyst inserts a per-partition
+group limit before the single-partition exchange, so only the top rows of
+each partition travel. Ranks per day (histories) are partitioned by day.
 """
 
 from __future__ import annotations

@@ -42,8 +42,9 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV deliveries into the landing-log shape.
 
     Columns are bound by header name and read as text (a supplied schema would
-    bind by position). An empty unquoted cell is null, as in the landing log. ``source_file`` is the file name, ``landed_at`` the
-    file's modification time and ``line_no`` the data line number, from 1.
+    bind by position). An empty unquoted cell is null, as in the landing log.
+    ``source_file`` is the file name, ``landed_at`` the file's modification
+    time and ``line_no`` the data line number, from 1.
     Files with different column orders must be read separately and combined
     with ``unionByName``, because one read uses one header.
     """
