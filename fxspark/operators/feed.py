@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions import sql_fragments as q
 from fxspark.functions.cells import is_decimal_text, parse_feed_date, parse_feed_rate
+from fxspark.operators.keys import first_by, unseen_rows
 from fxspark.schemas import NAME_MAX_CHARS, SYMBOL_MAX_CHARS
 from fxspark.sources.feed import ID_COLUMNS, feed_cells
 
@@ -28,9 +29,13 @@ RULE_RATE = "rate"
 RULE_RATE_RANGE = "rate_range"
 
 
+# Lines are delivered in landing order, then by file name, then by line.
+DELIVERY_ORDER = ("landed_at", "source_file", "line_no")
+
+
 def delivery_order(*value: Column | str) -> Column:
     """A struct that orders lines by delivery, carrying ``value`` along."""
-    return F.struct(F.col("landed_at"), F.col("source_file"), F.col("line_no"), *value)
+    return F.struct(*[F.col(c) for c in DELIVERY_ORDER], *value)
 
 
 def currency_pairs(feed: DataFrame) -> DataFrame:
@@ -116,40 +121,28 @@ def rate_candidates(feed: DataFrame) -> DataFrame:
     return clean_rates(feed).where(F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
 
 
-def first_by_key(lines: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the first line in delivery order."""
-    first = lines.groupBy(*keys).agg(F.min(delivery_order(*values)).alias("_first"))
-    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values], *[F.col(f"_first.{c}").alias(c) for c in ID_COLUMNS])
-
-
 def keep_first(feed: DataFrame) -> DataFrame:
     """One rate per (symbol, date): the first valid line in delivery order wins.
 
     Intraday lines of one date compete as one key; later lines are ignored
     even if their rate differs.
     """
-    first = first_by_key(rate_candidates(feed), [SYMBOL, DATE], [RATE])
+    first = first_by(rate_candidates(feed), [SYMBOL, DATE], list(DELIVERY_ORDER))
     return first.select(SYMBOL, DATE, RATE, *ID_COLUMNS)
 
 
-def stored_keys(rates: DataFrame) -> DataFrame:
-    """The stored (symbol, date) keys, one row each."""
-    return rates.select(SYMBOL, DATE).where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull())
-
-
 def new_rows(feed: DataFrame, stored_rates: DataFrame) -> DataFrame:
     """First-wins feed rates whose (symbol, date) is not stored yet.
 
     An anti join, so loading never overwrites history; the result never
     shares a key with the stored table.
     """
-    return keep_first(feed).join(stored_keys(stored_rates), [SYMBOL, DATE], "left_anti").select(SYMBOL, DATE, RATE)
+    return unseen_rows(keep_first(feed), stored_rates, [SYMBOL, DATE]).select(SYMBOL, DATE, RATE)
 
 
 def orphan_rates(feed: DataFrame, currency: DataFrame) -> DataFrame:
     """First-wins feed rates whose symbol is missing from the currency table."""
-    symbols = currency.select(SYMBOL).where(F.col(SYMBOL).isNotNull())
-    return keep_first(feed).join(symbols, [SYMBOL], "left_anti").select(SYMBOL, DATE, RATE)
+    return unseen_rows(keep_first(feed), currency, [SYMBOL]).select(SYMBOL, DATE, RATE)
 
 
 def ignored_corrections(feed: DataFrame, stored_rates: DataFrame) -> DataFrame:

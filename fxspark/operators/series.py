@@ -116,6 +116,21 @@ def streak_flags(rates: DataFrame, chunk_days: int = CHUNK_DAYS, keep_chunk: boo
     return out if keep_chunk else out.drop(CHUNK)
 
 
+def with_previous_rate(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Each observation with the previous observed rate of its series (null first)."""
+    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "prev_rate")
+
+
+def flag_increases(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Each observation with ``is_increase``: 1 for a strict rise, else 0."""
+    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "prev_rate", "is_increase")
+
+
+def streak_groups(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Each observation with its streak id (running count of non-rises)."""
+    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "is_increase", "streak_group")
+
+
 def daily_returns(rates: DataFrame, on_zero: str = "error", chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Percent return of each observation against the previous one of its series.
 
