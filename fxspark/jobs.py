@@ -89,6 +89,11 @@ def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.ignored_corrections(_feed(spark, tables_dir), read_rates(spark, tables_dir))
 
 
+def currency_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed spellings of stored currencies that differ from the stored name."""
+    return feed_ops.currency_name_changes(_feed(spark, tables_dir), read_currency(spark, tables_dir))
+
+
 # Series analytics.
 
 

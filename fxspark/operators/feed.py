@@ -116,6 +116,40 @@ def assert_no_violations(feed: DataFrame) -> None:
         )
 
 
+def currency_name_changes(feed: DataFrame, currency: DataFrame) -> DataFrame:
+    """Feed spellings of stored currencies that differ from the stored name.
+
+    Loading keeps the first name a symbol was stored with, so a provider's
+    renaming never reaches the dimension; this lists every other spelling the
+    feed delivers for a stored symbol (a missing name counts as one
+    spelling), with its first and last delivery and its number of lines.
+    Aggregated per (symbol, spelling) inside each task before the shuffle.
+    """
+    cells = feed_cells(feed).where(F.col("currency").isNotNull())
+    spellings = cells.groupBy(F.col("currency").alias(SYMBOL), F.col("currency_name").alias("feed_name")).agg(
+        F.min(delivery_order()).alias("_first"),
+        F.max(delivery_order()).alias("_last"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    stored = currency.where(F.col(SYMBOL).isNotNull()).groupBy(SYMBOL).agg(
+        F.min("currency_name").alias("stored_name")
+    )
+    return (
+        spellings.join(stored, [SYMBOL], "inner")
+        .where(~F.col("feed_name").eqNullSafe(F.col("stored_name")))
+        .select(
+            SYMBOL,
+            "stored_name",
+            "feed_name",
+            F.col("_first.source_file").alias("first_source_file"),
+            F.col("_first.landed_at").alias("first_landed_at"),
+            F.col("_last.source_file").alias("last_source_file"),
+            F.col("_last.landed_at").alias("last_landed_at"),
+            F.col("line_count").cast("long").alias("line_count"),
+        )
+    )
+
+
 def rate_candidates(feed: DataFrame) -> DataFrame:
     """Lines with a present symbol and rate and a valid date and rate."""
     return clean_rates(feed).where(F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
@@ -213,3 +247,23 @@ SELECT c.source_file, c.landed_at, c.line_no, c.currency_symbol, c.rate_date,
        s.stored_rate, c.exchange_rate AS feed_rate
 FROM candidates c JOIN stored s USING (currency_symbol, rate_date)
 WHERE c.rate_date IS NOT NULL AND c.exchange_rate IS NOT NULL AND c.exchange_rate <> s.stored_rate"""
+
+CURRENCY_NAME_CHANGES_SQL = q.with_ctes(q.FEED_CELLS) + """
+, spellings AS (
+  SELECT currency AS currency_symbol, currency_name AS feed_name,
+         arg_min(source_file, (landed_at, source_file, line_no)) AS first_source_file,
+         min(landed_at) AS first_landed_at,
+         arg_max(source_file, (landed_at, source_file, line_no)) AS last_source_file,
+         max(landed_at) AS last_landed_at,
+         count(*) AS line_count
+  FROM feed_cells WHERE currency IS NOT NULL
+  GROUP BY currency, currency_name
+),
+stored AS (
+  SELECT currency_symbol, min(currency_name) AS stored_name FROM currency
+  WHERE currency_symbol IS NOT NULL GROUP BY currency_symbol
+)
+SELECT s.currency_symbol, t.stored_name, s.feed_name, s.first_source_file, s.first_landed_at,
+       s.last_source_file, s.last_landed_at, s.line_count
+FROM spellings s JOIN stored t USING (currency_symbol)
+WHERE s.feed_name IS DISTINCT FROM t.stored_name"""

@@ -279,3 +279,21 @@ def test_store_over_base_tables_equals_copied_store(spark, tmp_path, feed):
     loading.replay_runs(spark, feed, store, runs_per_batch=3)
     assert store_state(spark, store) == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
     assert spark.read.parquet(str(tmp_path / "layered" / "exchange_rates")).where("load_batch = 0").count() == 0
+
+
+def test_currency_name_changes_against_plain_loop(spark, feed):
+    stored = {"AAA": "Alpha", "EVR": "Ever Old", "BBB": None}
+    currency = spark.createDataFrame(list(stored.items()), CURRENCY_SCHEMA)
+    got = sorted(tuple(r) for r in feed_ops.currency_name_changes(feed, currency).collect())
+    spellings = {}
+    for r in sorted(FEED_ROWS, key=lambda r: (r[1], r[0], r[2])):
+        symbol, name = r[4], None if missing(r[5]) else r[5]
+        if missing(symbol) or symbol not in stored or name == stored[symbol]:
+            continue
+        first, last, n = spellings.get((symbol, name), (r, r, 0))
+        spellings[(symbol, name)] = (first, r, n + 1)
+    want = sorted(
+        (s, stored[s], name, first[0], first[1], last[0], last[1], n) for (s, name), (first, last, n) in spellings.items()
+    )
+    assert got == want
+    assert ("AAA", "Alpha", "Alpha New", "f2.csv", t(2), "f2.csv", t(2), 1) in got
