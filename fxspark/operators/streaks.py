@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fxspark.operators.series import CHUNK_DAYS, DATE, RATE, SYMBOL, percent_change, streak_flags
 from fxspark.functions import sql_fragments as q
-from fxspark.schemas import METRIC4_TYPE
 
 COUNT_TYPE = "decimal(20,0)"
 
@@ -129,16 +128,6 @@ def gain_today_and_before(
     )
 
 
-__all__ = [
-    "gain_today_and_before",
-    "mean_of",
-    "metrics_from_streaks",
-    "momentum_metrics",
-    "positive_streaks",
-    "streaks_from_flags",
-    "METRIC4_TYPE",
-]
-
 
 # DuckDB statements stating the streak and metric results over ``exchange_rates``.
 POSITIVE_STREAKS_SQL = q.with_ctes(q.FLAGS, q.STREAKS) + """

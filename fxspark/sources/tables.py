@@ -188,10 +188,3 @@ def seed_store(spark: SparkSession, store: RateStore | str, currency: DataFrame,
     write_batch(symbols.select("*", *no_source), store, CURRENCY, 0)
     write_batch(series.select("*", *no_source), store, RATES, 0)
 
-
-def store_exists(spark: SparkSession, store: RateStore | str) -> bool:
-    try:
-        spark.read.parquet(store_path(store, RATES))
-        return True
-    except AnalysisException:
-        return False

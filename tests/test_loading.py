@@ -297,3 +297,9 @@ def test_currency_name_changes_against_plain_loop(spark, feed):
     )
     assert got == want
     assert ("AAA", "Alpha", "Alpha New", "f2.csv", t(2), "f2.csv", t(2), 1) in got
+
+
+def test_rule_check_aborts_a_load(spark, feed):
+    with pytest.raises(ValueError, match="breaks rule"):
+        feed_ops.assert_no_violations(feed)
+    feed_ops.assert_no_violations(feed.where("source_file = 'f0.csv'"))
