@@ -128,7 +128,6 @@ def gain_today_and_before(
     )
 
 
-
 # DuckDB statements stating the streak and metric results over ``exchange_rates``.
 POSITIVE_STREAKS_SQL = q.with_ctes(q.FLAGS, q.STREAKS) + """
 SELECT currency_symbol, streak_group, streak_length, start_date, end_date, start_rate, end_rate FROM streaks"""
