@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
-from fxspark.operators.series import daily_returns, streak_flags
+from fxspark.operators.series import daily_returns, rate_gaps, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
 from fxspark.plans import history, loading, momentum, publish, report
 from fxspark.plans.pipeline import run_daily
@@ -102,6 +102,11 @@ def streak_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streak_flags(read_rates(spark, tables_dir))
 
 
+def rate_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than four calendar days without a stored rate, per currency."""
+    return rate_gaps(read_rates(spark, tables_dir))
+
+
 def positive_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rising streak of every currency."""
     return positive_streaks(read_rates(spark, tables_dir))

@@ -145,6 +145,26 @@ def daily_returns(rates: DataFrame, on_zero: str = "error", chunk_days: int = CH
     )
 
 
+def rate_gaps(rates: DataFrame, max_step_days: int = 4, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Consecutive observations of a currency more than ``max_step_days`` apart.
+
+    One row per gap: the last observed date before it, the next observed
+    date, and the calendar days between them with no row. The default of 4
+    days passes ordinary weekends and one-day holidays of weekday-only series.
+    The next date comes from the chunked series scan, so a long series is
+    never handled by one task.
+    """
+    obs = observations(rates, chunk_days).select(SYMBOL, DATE, CHUNK)
+    nexts = scan_series(obs, nexts={"next_date": DATE})
+    step = F.datediff(F.col("next_date"), F.col(DATE))
+    return nexts.where(step > max_step_days).select(
+        SYMBOL,
+        F.col(DATE).alias("last_date"),
+        "next_date",
+        (step - 1).cast("int").alias("missing_days"),
+    )
+
+
 # DuckDB statements stating the kernel's results over the ``exchange_rates`` view.
 STREAK_FLAGS_SQL = q.with_ctes(q.FLAGS) + """
 SELECT currency_symbol, rate_date, exchange_rate, prev_rate, is_increase, streak_group FROM flags"""
@@ -207,3 +227,12 @@ def scan_series(
     outputs = [total(name) for name in sums]
     outputs += [F.coalesce(F.col(f"_n_{name}"), F.col(f"_c_{name}")).alias(name) for name in nexts]
     return joined.select(*df.columns, *outputs)
+
+RATE_GAPS_SQL = q.with_ctes(q.FLAGS) + """
+, steps AS (
+  SELECT currency_symbol, rate_date,
+         lead(rate_date) OVER (PARTITION BY currency_symbol ORDER BY rate_date) AS next_date
+  FROM flags
+)
+SELECT currency_symbol, rate_date AS last_date, next_date, CAST(next_date - rate_date - 1 AS INTEGER) AS missing_days
+FROM steps WHERE next_date - rate_date > 4"""

@@ -172,3 +172,18 @@ def test_streaks_and_metrics_match_plain_loop(spark, series, chunk_days):
     assert metrics == model_metrics(rows)
     based = {r[0]: (r[1], r[2]) for r in momentum_metrics(rates_df(spark, rows), True, chunk_days).collect()}
     assert based == model_metrics(rows, from_base=True)
+
+
+@pytest.mark.parametrize("chunk_days", [1024, 3])
+def test_rate_gaps(spark, chunk_days):
+    from fxspark.operators.series import rate_gaps
+
+    d = dt.date(2024, 1, 1)
+    offsets = {"A": [0, 1, 4, 5, 20, 21], "B": [0, 7], "C": [3]}
+    rows = [(s, d + dt.timedelta(days=o), D("1")) for s, offs in offsets.items() for o in offs]
+    got = sorted(tuple(r) for r in rate_gaps(rates_df(spark, rows), max_step_days=2, chunk_days=chunk_days).collect())
+    assert got == [
+        ("A", d + dt.timedelta(days=1), d + dt.timedelta(days=4), 2),
+        ("A", d + dt.timedelta(days=5), d + dt.timedelta(days=20), 14),
+        ("B", d, d + dt.timedelta(days=7), 6),
+    ]
