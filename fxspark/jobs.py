@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
-from fxspark.operators.series import daily_returns, rate_gaps, streak_flags
+from fxspark.operators.series import daily_returns, rate_gaps, stale_currencies, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
 from fxspark.plans import history, loading, momentum, publish, report
 from fxspark.plans.pipeline import run_daily
@@ -107,6 +107,11 @@ def rate_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_gaps(read_rates(spark, tables_dir))
 
 
+def stale_currencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currencies whose series stopped more than a week before the table's last date."""
+    return stale_currencies(read_rates(spark, tables_dir))
+
+
 def positive_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rising streak of every currency."""
     return positive_streaks(read_rates(spark, tables_dir))

@@ -165,6 +165,22 @@ def rate_gaps(rates: DataFrame, max_step_days: int = 4, chunk_days: int = CHUNK_
     )
 
 
+def stale_currencies(rates: DataFrame, max_age_days: int = 7) -> DataFrame:
+    """Currencies whose last stored rate is more than ``max_age_days`` before the table's last date.
+
+    One partial aggregate gives each currency's last date; the table's last
+    date is one value, fetched once and applied as a literal, so no row is
+    joined against a global aggregate.
+    """
+    valid = rates.where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
+    last_day = valid.agg(F.max(DATE)).first()[0]
+    latest = valid.groupBy(SYMBOL).agg(F.max(DATE).alias("last_date"))
+    if last_day is None:
+        return latest.select(SYMBOL, "last_date", F.lit(0).alias("days_behind")).where(F.lit(False))
+    behind = F.datediff(F.lit(last_day), F.col("last_date"))
+    return latest.where(behind > max_age_days).select(SYMBOL, "last_date", behind.cast("int").alias("days_behind"))
+
+
 # DuckDB statements stating the kernel's results over the ``exchange_rates`` view.
 STREAK_FLAGS_SQL = q.with_ctes(q.FLAGS) + """
 SELECT currency_symbol, rate_date, exchange_rate, prev_rate, is_increase, streak_group FROM flags"""
@@ -236,3 +252,12 @@ RATE_GAPS_SQL = q.with_ctes(q.FLAGS) + """
 )
 SELECT currency_symbol, rate_date AS last_date, next_date, CAST(next_date - rate_date - 1 AS INTEGER) AS missing_days
 FROM steps WHERE next_date - rate_date > 4"""
+
+STALE_CURRENCIES_SQL = """
+WITH valid AS (
+  SELECT * FROM exchange_rates
+  WHERE currency_symbol IS NOT NULL AND rate_date IS NOT NULL AND exchange_rate IS NOT NULL
+),
+latest AS (SELECT currency_symbol, max(rate_date) AS last_date FROM valid GROUP BY currency_symbol)
+SELECT currency_symbol, last_date, CAST((SELECT max(rate_date) FROM valid) - last_date AS INTEGER) AS days_behind
+FROM latest WHERE (SELECT max(rate_date) FROM valid) - last_date > 7"""

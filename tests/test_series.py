@@ -187,3 +187,12 @@ def test_rate_gaps(spark, chunk_days):
         ("A", d + dt.timedelta(days=5), d + dt.timedelta(days=20), 14),
         ("B", d, d + dt.timedelta(days=7), 6),
     ]
+
+
+def test_stale_currencies(spark):
+    from fxspark.operators.series import stale_currencies
+
+    rows = [("A", day(1), D("1")), ("A", dt.date(2024, 1, 20), D("1")), ("B", day(3), D("2")), ("C", dt.date(2024, 1, 13), D("3"))]
+    got = sorted(tuple(r) for r in stale_currencies(rates_df(spark, rows), max_age_days=7).collect())
+    assert got == [("B", day(3), 17)]
+    assert stale_currencies(rates_df(spark, [])).collect() == []
