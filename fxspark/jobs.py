@@ -315,3 +315,8 @@ def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     stream = incremental.read_rate_stream(spark, folder, glob)
     incremental.run_incremental_metrics(spark, stream, state, f"{state}/_stream_checkpoint")
     return incremental.current_ranking(spark, state)
+
+
+def report_rank_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currencies entering or leaving the daily top 10, over the table's date range."""
+    return history.report_rank_moves(read_rates(spark, tables_dir))

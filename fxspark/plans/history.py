@@ -211,6 +211,45 @@ def backfill_reports(
     return report
 
 
+def report_rank_moves(
+    rates: DataFrame,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    n: int = 10,
+    chunk_days: int = CHUNK_DAYS,
+) -> DataFrame:
+    """Currencies entering or leaving the published top ``n``, day over day.
+
+    For every report day D after the first of the range, compares D's report
+    with D-1's (both as their own runs would have published them): a
+    currency in D's report and not in D-1's has ``move = entered`` and its
+    rank on D; one in D-1's report and not in D's has ``move = left`` and its
+    rank on D-1. One full outer join of the backfilled reports on
+    (day, symbol), the earlier report shifted by one day.
+    """
+    lo, hi = _date_bounds(rates)
+    start = start_date or lo
+    end = end_date or hi
+    if start is None or end is None or start >= end:
+        start = end = dt.date(1970, 1, 1)
+    reports = backfill_reports(rates, start, end, n, chunk_days).select(
+        "report_date", SYMBOL, "avg_cons_perc_change_rank"
+    )
+    today = reports.where(F.col("report_date") > F.lit(start)).withColumnRenamed("avg_cons_perc_change_rank", "_now")
+    before = reports.where(F.col("report_date") < F.lit(end)).select(
+        F.date_add("report_date", 1).alias("report_date"), SYMBOL, F.col("avg_cons_perc_change_rank").alias("_before")
+    )
+    moves = today.join(before, ["report_date", SYMBOL], "full_outer").where(
+        F.col("_now").isNull() | F.col("_before").isNull()
+    )
+    return moves.select(
+        "report_date",
+        SYMBOL,
+        F.when(F.col("_before").isNull(), F.lit("entered")).otherwise(F.lit("left")).alias("move"),
+        F.coalesce("_now", "_before").alias("rank"),
+    )
+
+
 def write_backfill(report: DataFrame, path: str) -> DataFrame:
     """Write one report per day into a table partitioned by report date.
 
@@ -305,3 +344,27 @@ FROM ranked t
 LEFT JOIN ranked y ON y.as_of_date = t.as_of_date - 1 AND y.currency_symbol = t.currency_symbol
 WHERE t.avg_cons_perc_change_rank <= 10 AND t.as_of_date >= (SELECT lo FROM bounds)"""
 )
+
+REPORT_RANK_MOVES_SQL = (
+    "WITH "
+    + _as_of_sql(
+        "SELECT CAST(unnest(generate_series(min(rate_date) - 1, max(rate_date), INTERVAL 1 DAY)) AS DATE)"
+        " AS as_of_date FROM series",
+        "<=",
+    )
+    + """
+, bounds AS (SELECT min(rate_date) AS lo, max(rate_date) AS hi FROM series),
+top AS (
+  SELECT as_of_date AS report_date, currency_symbol, avg_cons_perc_change_rank AS r
+  FROM ranked WHERE avg_cons_perc_change_rank <= 10 AND as_of_date >= (SELECT lo FROM bounds)
+)
+SELECT t.report_date, t.currency_symbol, 'entered' AS move, t.r AS rank
+FROM top t
+WHERE t.report_date > (SELECT lo FROM bounds)
+  AND NOT EXISTS (SELECT 1 FROM top p WHERE p.report_date = t.report_date - 1 AND p.currency_symbol = t.currency_symbol)
+UNION ALL
+SELECT CAST(p.report_date + 1 AS DATE), p.currency_symbol, 'left', p.r
+FROM top p
+WHERE p.report_date < (SELECT hi FROM bounds)
+  AND NOT EXISTS (SELECT 1 FROM top t WHERE t.report_date = p.report_date + 1 AND t.currency_symbol = p.currency_symbol)"""
+)

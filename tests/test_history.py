@@ -82,3 +82,24 @@ def test_large_gain_keeps_full_scale(spark):
     got = history.metrics_history(rates_df(spark, series), chunk_days=1).collect()
     last = [r for r in got if r.as_of_date == dt.date(2024, 1, 3)][0]
     assert last.avg_cons_perc_change == Decimal("99900.0000")
+
+
+def test_rank_moves_compare_consecutive_reports(spark):
+    moves = {
+        (r.report_date, r.currency_symbol): (r.move, r.rank)
+        for r in history.report_rank_moves(rates_df(spark, rows()), day(1), day(6), n=3, chunk_days=2).collect()
+    }
+    want = {}
+    previous = None
+    for i in range(1, 7):
+        cut = [r for r in rows() if r[1] <= day(i)]
+        current = {r.currency_symbol: r.avg_cons_perc_change_rank for r in daily_report(rates_df(spark, cut), day(i), n=3).collect()}
+        if previous is not None:
+            for s, rank in current.items():
+                if s not in previous:
+                    want[(day(i), s)] = ("entered", rank)
+            for s, rank in previous.items():
+                if s not in current:
+                    want[(day(i), s)] = ("left", rank)
+        previous = current
+    assert moves == want
