@@ -37,10 +37,15 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, FEED))
 
 
+# Layout version of kept job state; a new layout starts from a new folder
+# instead of reading state written in an older one.
+STATE_LAYOUT = "v2"
+
+
 def state_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
     """A stable state folder for a resumable job over ``tables_dir``."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{purpose}-{digest}"
+    return f"{checkpoint_root(spark)}/{purpose}-{STATE_LAYOUT}-{digest}"
 
 
 # Feed reading and rule checks.
