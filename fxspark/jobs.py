@@ -30,6 +30,10 @@ from fxspark.streaming import feed_stream, incremental
 # restart redoes.
 RESUME_LINES_PER_BATCH = 200_000_000
 
+# Layout version of kept job state; a new layout starts from a new folder
+# instead of reading state written in an older one.
+STATE_LAYOUT = "v2"
+
 FEED = "rate_feed"
 
 
@@ -37,11 +41,6 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, FEED))
 
 
-# Layout version of kept job state; a new layout starts from a new folder
-# instead of reading state written in an older one.
-STATE_LAYOUT = "v2"
-
-
 def state_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
     """A stable state folder for a resumable job over ``tables_dir``."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
@@ -202,20 +201,20 @@ def create_rate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.table_summary(spark, database)
 
 
-def _seeded_store(spark: SparkSession, tables_dir: str, path: str) -> loading.RateStore:
+def _layered_store(spark: SparkSession, tables_dir: str, path: str) -> loading.RateStore:
     """A store at ``path`` layered over the stored tables of ``tables_dir``."""
     return loading.attach_store(spark, path, read_currency(spark, tables_dir), read_rates(spark, tables_dir))
 
 
 def load_feed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the most recently landed copy as one daily run; return the rates it added."""
-    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "load"))
+    store = _layered_store(spark, tables_dir, fresh_folder(spark, "load"))
     _outcome, added = loading.load_run(spark, loading.latest_copy(_feed(spark, tables_dir)), store)
     return added
 
 
 def _replayed_store(spark: SparkSession, tables_dir: str) -> loading.RateStore:
-    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "replay"))
+    store = _layered_store(spark, tables_dir, fresh_folder(spark, "replay"))
     loading.replay_runs(spark, _feed(spark, tables_dir), store)
     return store
 
@@ -243,14 +242,14 @@ def resume_feed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     calling this again after a stop continues where the last committed batch
     ended and redoes at most the batch that was interrupted.
     """
-    store = _seeded_store(spark, tables_dir, state_folder(spark, "resume", tables_dir))
+    store = _layered_store(spark, tables_dir, state_folder(spark, "resume", tables_dir))
     loading.replay_runs(spark, _feed(spark, tables_dir), store, lines_per_batch=RESUME_LINES_PER_BATCH)
     return loading.final_rates(spark, store)
 
 
 def daily_load_and_report(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
     """The daily job on the most recently landed copy; returns the published report."""
-    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "daily-store"))
+    store = _layered_store(spark, tables_dir, fresh_folder(spark, "daily-store"))
     feed_copy = loading.latest_copy(_feed(spark, tables_dir))
     return run_daily(
         spark,
@@ -287,6 +286,11 @@ def backfill_daily_reports(
     return history.write_backfill(history.backfill_reports(read_rates(spark, tables_dir), start_date, end_date), path)
 
 
+def report_rank_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currencies entering or leaving the daily top 10, over the table's date range."""
+    return history.report_rank_moves(read_rates(spark, tables_dir))
+
+
 # Streams.
 
 
@@ -305,8 +309,8 @@ def _stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[s
 
 
 def streaming_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed feed as a stream into seeded stored tables; return the rate table."""
-    store = _seeded_store(spark, tables_dir, fresh_folder(spark, "stream-store"))
+    """Load the landed feed as a stream into a store over the stored tables; return the rate table."""
+    store = _layered_store(spark, tables_dir, fresh_folder(spark, "stream-store"))
     folder, glob = _stream_location(spark, tables_dir, FEED)
     stream = feed_stream.read_feed_stream(spark, folder, glob)
     feed_stream.run_feed_stream(spark, stream, store, f"{store.path}/_stream_checkpoint")
@@ -320,8 +324,3 @@ def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     stream = incremental.read_rate_stream(spark, folder, glob)
     incremental.run_incremental_metrics(spark, stream, state, f"{state}/_stream_checkpoint")
     return incremental.current_ranking(spark, state)
-
-
-def report_rank_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Currencies entering or leaving the daily top 10, over the table's date range."""
-    return history.report_rank_moves(read_rates(spark, tables_dir))
