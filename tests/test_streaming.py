@@ -54,3 +54,29 @@ def test_incremental_metrics_with_late_rows(spark, tmp_path):
     # A restart with nothing new changes nothing.
     incremental.run_incremental_metrics(spark, incremental.read_rate_stream(spark, str(landing) + "/*"), state, checkpoint)
     assert {tuple(r) for r in incremental.current_ranking(spark, state).collect()} == want
+
+
+def test_reexecuted_micro_batches_change_nothing(spark, tmp_path):
+    store = loading.attach_store(
+        spark,
+        str(tmp_path / "store"),
+        spark.createDataFrame(STORED_CURRENCY, CURRENCY_SCHEMA),
+        spark.createDataFrame(STORED_RATES, RATES_SCHEMA),
+    )
+    load = feed_stream.load_micro_batch(spark, store)
+    feed = spark.createDataFrame(FEED_ROWS, FEED_SCHEMA)
+    first, rest = feed.where("landed_at < '2024-03-04'"), feed.where("landed_at >= '2024-03-04'")
+    load(first, 0)
+    load(rest, 1)
+    want = store_state(spark, store)
+    # A failure after micro-batch 1 committed makes the stream run it again.
+    load(rest, 1)
+    assert store_state(spark, store) == want == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
+
+    state = str(tmp_path / "metrics")
+    rows = rate_rows()
+    incremental.update_metrics(spark, rates_df(spark, rows[:20]), state, 0)
+    incremental.update_metrics(spark, rates_df(spark, rows[20:]), state, 1)
+    incremental.update_metrics(spark, rates_df(spark, rows[20:]), state, 1)
+    want = {tuple(r) for r in momentum_ranking(rates_df(spark, rows)).collect()}
+    assert {tuple(r) for r in incremental.current_ranking(spark, state).collect()} == want
