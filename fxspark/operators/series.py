@@ -135,10 +135,13 @@ def daily_returns(rates: DataFrame, on_zero: str = "error", chunk_days: int = CH
     """Percent return of each observation against the previous one of its series.
 
     Each currency's first row has no return and is absent. A zero previous
-    rate fails the job; with ``on_zero="null"`` its return is null instead.
+    rate fails the job; with ``on_zero="null"`` its return is null instead,
+    and with ``on_zero="skip"`` that row is left out.
     """
-    flags = streak_flags(rates, chunk_days)
-    return flags.where(F.col("prev_rate").isNotNull()).select(
+    flags = streak_flags(rates, chunk_days).where(F.col("prev_rate").isNotNull())
+    if on_zero == "skip":
+        flags = flags.where(F.col("prev_rate") != 0)
+    return flags.select(
         SYMBOL,
         DATE,
         percent_change(F.col(RATE), F.col("prev_rate"), "previous rate", on_zero).alias("pct_change"),

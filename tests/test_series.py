@@ -196,3 +196,11 @@ def test_stale_currencies(spark):
     got = sorted(tuple(r) for r in stale_currencies(rates_df(spark, rows), max_age_days=7).collect())
     assert got == [("B", day(3), 17)]
     assert stale_currencies(rates_df(spark, [])).collect() == []
+
+
+def test_daily_returns_zero_options(spark):
+    rows = [("Z", day(1), D("0")), ("Z", day(2), D("2")), ("Z", day(3), D("3"))]
+    nulls = sorted((r.rate_date.day, r.pct_change) for r in daily_returns(rates_df(spark, rows), on_zero="null").collect())
+    assert nulls == [(2, None), (3, D("50.000000000000000"))]
+    skipped = [r.rate_date.day for r in daily_returns(rates_df(spark, rows), on_zero="skip").collect()]
+    assert skipped == [3]
