@@ -51,52 +51,81 @@ ALPHABETS = (
 )
 
 
+def _with(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with the value computed once."""
+    return F.transform(F.array(value), make)[0]
+
+
 def _moved(letter: Column, state: Column) -> Column:
     """The letter moved along its alphabet, in its own case; others stay."""
     low = F.lower(letter)
-    row = F.coalesce(*(F.when(F.instr(F.lit(a), low) > 0, F.lit(a)) for a in ALPHABETS))
-    new = F.substr(row, F.pmod(F.instr(row, low) - 1 + F.pmod(state, F.length(row)), F.length(row)).cast("int") + 1, F.lit(1))
-    return F.when(row.isNull(), letter).when(letter == low, new).otherwise(F.upper(new))
+    row = F.filter(F.array(*map(F.lit, ALPHABETS)), lambda a: F.instr(a, low) > 0)
+
+    def move(rows: Column) -> Column:
+        row = F.get(rows, F.lit(0))
+        new = F.substr(row, (F.pmod(F.instr(row, low) - 1 + state, F.length(row)) + 1).cast("int"), F.lit(1))
+        return F.coalesce(F.when(letter == low, new).otherwise(F.upper(new)), letter)
+
+    return _with(row, move)
 
 
 def _moved_octet(octet: Column, state: Column) -> Column:
-    return F.pmod(octet.cast("long") + F.pmod(state, F.lit(256)), F.lit(256)).cast("string")
+    return F.pmod(octet.cast("long") + state, F.lit(256)).cast("string")
 
 
-def _mapped(symbols: Column, key: int, move: Callable[[Column, Column], Column] = _moved) -> Column:
+def _mapped(symbols: Column, key: Column, move: Callable[[Column, Column], Column] = _moved) -> Column:
     """Symbols moved forwards, then backwards, each by the symbols before it."""
 
-    def once(values: Column, seed: int) -> Column:
-        start = F.struct(F.expr("cast(array() as array<string>)").alias("out"), F.lit(seed).alias("state"))
+    def once(values: Column, seed: Column) -> Column:
+        start = F.struct(F.expr("cast(array() as array<string>)").alias("out"), F.xxhash64(seed).alias("state"))
 
         def step(done: Column, x: Column) -> Column:
             return F.struct(
-                F.concat(done["out"], F.array(move(x, done["state"]))).alias("out"),
+                F.concat(done["out"], F.array(move(x, F.shiftright(done["state"], 8)))).alias("out"),
                 F.xxhash64(done["state"], F.lower(x)).alias("state"),
             )
 
         return F.aggregate(values, start, step, lambda done: done["out"])
 
-    return F.reverse(once(F.reverse(once(symbols, key)), key ^ 0x5DEECE66D))
-
+    return F.reverse(once(F.reverse(once(symbols, key)), -key))
 
-def _text(value: Column, key: int) -> Column:
-    return F.array_join(_mapped(F.split(value, ""), key), "")
 
+def _parts(value: Column, kind: Column, key: int) -> Column:
+    """The value cut into parts with a key each; parts without one stay as they are.
 
-def _email(value: Column, key: int) -> Column:
-    """Name and domain are mapped apart, so a domain stays the same for all its names."""
-    domain, top = F.regexp_extract(value, r"@(.*)\.", 1), F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    return F.concat(_text(F.substring_index(value, "@", 1), key + 1), F.lit("@"), _text(domain, key + 2), top)
-
-
-def _ip(value: Column, key: int) -> Column:
-    return F.array_join(_mapped(F.split(value, r"\."), key + 3, _moved_octet), ".")
+    Name and domain of an address have keys of their own, so a domain stays the
+    same for all its names. A family name has the same surrogate with and
+    without a given name. A card's last digit is left out.
+    """
 
+    def part(text: Column, number: int | None) -> Column:
+        return F.struct(text.alias("text"), F.lit(None if number is None else key + number).cast("long").alias("key"))
 
-def _phone(value: Column, key: int) -> Column:
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    return F.concat(code, _text(F.substr(value, F.length(code) + 1), key + 4))
+    given, family = F.regexp_extract(value, r"^\S+ (\S+) ", 1), F.regexp_extract(value, r"\S+$", 0)
+    return (
+        F.when(
+            kind == "email",
+            F.array(
+                part(F.substring_index(value, "@", 1), 1),
+                part(F.lit("@"), None),
+                part(F.regexp_extract(value, r"@(.*)\.", 1), 2),
+                part(F.regexp_extract(value, r"\.[A-Za-z]+$", 0), None),
+            ),
+        )
+        .when(kind == "phone", F.array(part(code, None), part(F.substr(value, F.length(code) + 1), 3)))
+        .when(kind == "card", F.array(part(F.substr(value, F.lit(1), F.length(value) - 1), 4)))
+        .when(
+            kind == "name",
+            F.array(
+                part(F.regexp_extract(value, r"^\S+ ", 0), None),
+                part(F.regexp_replace(given, ".$", ""), 5),
+                part(F.when(given == "", "").otherwise(F.concat(F.right(given, F.lit(1)), F.lit(" "))), None),
+                part(family, 6),
+            ),
+        )
+        .otherwise(F.array(part(value, 7)))
+    )
 
 
 def _checksum(digits: Column) -> Column:
@@ -108,23 +137,10 @@ def _checksum(digits: Column) -> Column:
     return F.pmod(F.aggregate(each, F.lit(0), lambda a, x: a + x), F.lit(10))
 
 
-def _card(value: Column, key: int) -> Column:
-    """All digits but the last are mapped; the last keeps a valid number valid."""
-    head = _text(F.substr(value, F.lit(1), F.length(value) - 1), key + 5)
-    rest = _checksum(F.regexp_replace(value, r"\D", "")) - _checksum(F.concat(F.regexp_replace(head, r"\D", ""), F.lit("0")))
-    return F.concat(head, F.pmod(rest, F.lit(10)).cast("string"))
-
-
-def _name(value: Column, key: int) -> Column:
-    """Title, given name but for its last letter, and family name.
-
-    A family name has the same surrogate with and without a given name.
-    """
-    title = F.regexp_extract(value, r"^\S+ ", 0)
-    words = F.split(F.substr(value, F.length(title) + 1), " ")
-    given, family = F.get(words, F.lit(0)), F.element_at(words, -1)
-    first = F.concat(_text(F.substr(given, F.lit(1), F.length(given) - 1), key + 6), F.right(given, F.lit(1)), F.lit(" "))
-    return F.concat(title, F.when(F.size(words) == 2, first).otherwise(""), _text(family, key + 7))
+def _last_digit(card: Column, head: Column) -> Column:
+    """The digit after ``head`` that keeps a valid number valid, and an invalid one invalid."""
+    rest = _checksum(F.regexp_replace(card, r"\D", "")) - _checksum(F.concat(F.regexp_replace(head, r"\D", ""), F.lit("0")))
+    return F.pmod(rest, F.lit(10)).cast("string")
 
 
 def may_hold(text: Column) -> Column:
@@ -140,15 +156,20 @@ def kind_of(value: Column) -> Column:
 
 def surrogate(value: Column, key: int = KEY) -> Column:
     """The replacement of a found value."""
-    kind = kind_of(value)
-    return (
-        F.when(kind == "email", _email(value, key))
-        .when(kind == "ip", _ip(value, key))
-        .when(kind == "phone", _phone(value, key))
-        .when(kind == "card", _card(value, key))
-        .when(kind == "name", _name(value, key))
-        .otherwise(_text(value, key + 8))
-    )
+
+    def of_kind(kind: Column) -> Column:
+        address = F.array_join(_mapped(F.split(value, r"\."), F.lit(key), _moved_octet), ".")
+        parts = F.transform(
+            _parts(value, kind, key),
+            lambda p: F.when(p["key"].isNull() | (p["text"] == ""), p["text"]).otherwise(F.array_join(_mapped(F.split(p["text"], ""), p["key"]), "")),
+        )
+        other = _with(
+            F.array_join(parts, ""),
+            lambda new: F.when(kind == "card", F.concat(new, _last_digit(value, new))).otherwise(new),
+        )
+        return F.when(kind == "ip", address).otherwise(other)
+
+    return _with(kind_of(value), of_kind)
 
 
 def replace_personal_data(text: Column, key: int = KEY) -> Column:
