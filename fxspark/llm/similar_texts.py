@@ -155,7 +155,8 @@ def similar_texts(
         "texts",
     )
     steps = texts.select("text_id", "paths", F.posexplode("paths").alias("run", "path"))
-    shared = steps.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that the join below can split a path that very many sets share.
+    shared = keep(steps.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1"), "shared-paths")
     met = keep(steps.join(shared, ["run", "path"]), "paths")
     blocks = F.ceil(F.col("n") / block)
     own = F.pmod(F.xxhash64("text_id"), blocks)
