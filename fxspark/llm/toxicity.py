@@ -24,6 +24,7 @@ from fxspark.llm.tables import keep, read_table
 LANDMARKS, MOST_TRAINING_ROWS = 160, 12_000
 LEAST_MATCH, REJECT = 0.35, 0.3
 LONGEST, DECAY = 24, 0.6
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 2_000, 4_000
 STEPS = ((1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 2))  # distances of the three characters, characters skipped
 LETTERS = set("abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
@@ -106,12 +107,16 @@ class Landmarks:
 
     def describe(self, texts: Iterable[str | None]) -> np.ndarray:
         """Best match of every text with every landmark."""
+        texts = list(texts)
+        if len(texts) > TEXTS_AT_ONCE:
+            parts = [texts[lo : lo + TEXTS_AT_ONCE] for lo in range(0, len(texts), TEXTS_AT_ONCE)]
+            return np.concatenate([self.describe(part) for part in parts])
         each = [tokens(t) for t in texts]
         out = np.zeros((len(each), len(self.words)))
         vocabulary = list(set().union(*each))
         close: dict[str, np.ndarray] = {}
-        for lo in range(0, len(vocabulary), 20_000):
-            said = [(token, word) for token in vocabulary[lo : lo + 20_000] for word in readings(token)]
+        for lo in range(0, len(vocabulary), WORDS_AT_ONCE):
+            said = [(token, word) for token in vocabulary[lo : lo + WORDS_AT_ONCE] for word in readings(token)]
             match = self.match([word for _, word in said])
             for i in np.flatnonzero(match.any(1)):
                 token = said[i][0]
