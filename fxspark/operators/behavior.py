@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions import sql_fragments as q
-from fxspark.operators.series import CHUNK_DAYS, RATE, SYMBOL, percent_change, streak_flags
+from fxspark.operators.series import RATE, SYMBOL, percent_change, streak_flags
 from fxspark.operators.streaks import COUNT_TYPE, mean_of
 from fxspark.schemas import METRIC5_TYPE
 
@@ -44,13 +44,13 @@ def trend_cluster(c: Column, up: float | Decimal = Decimal("0.6"), neutral: floa
     )
 
 
-def behavior_metrics(rates: DataFrame, on_zero: str = "error", chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def behavior_metrics(rates: DataFrame, on_zero: str = "error") -> DataFrame:
     """Per currency with at least one return: volatility and trend strength.
 
     With ``on_zero="skip"`` a currency whose series has a zero rate before its
     last row is left out instead of failing the job.
     """
-    flags = streak_flags(rates, chunk_days).where(F.col("prev_rate").isNotNull())
+    flags = streak_flags(rates).where(F.col("prev_rate").isNotNull())
     prev = F.col("prev_rate")
     pct = percent_change(F.col(RATE), prev, "previous rate", "null" if on_zero == "skip" else "error")
     agg = flags.groupBy(SYMBOL).agg(
@@ -74,10 +74,9 @@ def behavior_clusters(
     up: float | Decimal = Decimal("0.6"),
     neutral: float | Decimal = Decimal("0.5"),
     on_zero: str = "error",
-    chunk_days: int = CHUNK_DAYS,
 ) -> DataFrame:
     """Bucket each currency by volatility and trend, strongest trend first."""
-    m = behavior_metrics(rates, on_zero, chunk_days)
+    m = behavior_metrics(rates, on_zero)
     return m.select(
         SYMBOL,
         "avg_daily_volatility",

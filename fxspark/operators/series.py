@@ -1,30 +1,14 @@
 """The per-currency series kernel: previous rate, rise flag and streak id.
 
-A currency's series is its rows in ``rate_date`` order. The straightforward
-plan, one window partitioned by symbol, puts a whole series in one task, so a
-single currency holding a large share of the table would serialise the job.
-Instead every series is cut into chunks of ``chunk_days`` calendar days. Since
-(symbol, date) is unique, a chunk holds at most ``chunk_days`` rows, a bound
-that does not grow with the data. The kernel:
-
-1. shuffles rows once on (symbol, chunk) and runs the lag and running counts
-   inside each chunk;
-2. summarises every chunk in one row (first rate, last rate, local count of
-   non-rises) without another shuffle, because the rows are already clustered
-   by (symbol, chunk);
-3. scans the chunk summaries per symbol (a table ``chunk_days`` times smaller
-   than the input) to carry the last rate and the count of non-rises across
-   chunk boundaries;
-4. joins that carry back on (symbol, chunk).
-
-The result equals the single-window definition exactly.
+A currency's series is its rows in ``rate_date`` order. It holds at most one row
+for each calendar day, about 36,500 in a century, so one window partitioned by
+symbol is one shuffle of the table and never a hot task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fxspark.functions import sql_fragments as q
 from fxspark.schemas import RATE_TYPE, RETURN_TYPE
@@ -32,11 +16,16 @@ from fxspark.schemas import RATE_TYPE, RETURN_TYPE
 SYMBOL = "currency_symbol"
 DATE = "rate_date"
 RATE = "exchange_rate"
-CHUNK = "_chunk"
 
-# Calendar days per chunk: the most rows of one series that one task sorts at once.
-CHUNK_DAYS = 1024
 
+def by_date() -> WindowSpec:
+    """Each series in date order."""
+    return Window.partitionBy(SYMBOL).orderBy(DATE)
+
+
+def up_to_date() -> WindowSpec:
+    """Each series up to and including the row."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def percent_change(new: Column, base: Column, what: str, on_zero: str = "error") -> Column:
@@ -51,24 +40,22 @@ def percent_change(new: Column, base: Column, what: str, on_zero: str = "error")
     return F.when(base == 0, F.raise_error(F.lit(f"zero {what} in percent change"))).otherwise(value)
 
 
-def observations(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
-    """Key the stored series for the kernel: one row per (symbol, date).
+def observations(rates: DataFrame) -> DataFrame:
+    """The stored series as one row per (symbol, date), clustered by symbol.
 
     Rows missing a key or rate are dropped. Rows repeated on (symbol, date) are
-    copies, so one is kept; the de-duplication reuses the kernel's shuffle.
+    copies, so one is kept.
     """
-    day = F.datediff(F.col(DATE), F.lit("1970-01-01").cast("date"))
     return (
         rates.where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
         .select(SYMBOL, DATE, F.col(RATE).cast(RATE_TYPE).alias(RATE))
-        .withColumn(CHUNK, F.floor(day / F.lit(chunk_days)).cast("int"))
-        .repartition(SYMBOL, CHUNK)
-        .groupBy(SYMBOL, CHUNK, DATE)
+        .repartition(SYMBOL)
+        .groupBy(SYMBOL, DATE)
         .agg(F.min(RATE).alias(RATE))
     )
 
 
-def streak_flags(rates: DataFrame, chunk_days: int = CHUNK_DAYS, keep_chunk: bool = False) -> DataFrame:
+def streak_flags(rates: DataFrame) -> DataFrame:
     """Mark each observation with ``prev_rate``, ``is_increase`` and ``streak_group``.
 
     ``is_increase`` is 1 when the rate is strictly above the previous
@@ -76,69 +63,38 @@ def streak_flags(rates: DataFrame, chunk_days: int = CHUNK_DAYS, keep_chunk: boo
     not matter. ``streak_group`` counts the non-rise rows up to and including
     the row, so a streak's rises share the id of the row just before them.
     """
-    obs = observations(rates, chunk_days)
-    w = Window.partitionBy(SYMBOL, CHUNK).orderBy(DATE)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_prev = F.lag(RATE).over(w)
-    local = obs.withColumn("_lprev", local_prev).withColumn(
-        "_step",
-        F.when(F.col("_lprev").isNull() | (F.col(RATE) > F.col("_lprev")), 0).otherwise(1),
-    )
-    local = local.withColumn("_lsteps", F.sum("_step").over(running))
-
-    chunks = local.groupBy(SYMBOL, CHUNK).agg(
-        F.min_by(RATE, DATE).alias("_first_rate"),
-        F.max_by(RATE, DATE).alias("_last_rate"),
-        F.sum("_step").alias("_steps"),
-    )
-    ws = Window.partitionBy(SYMBOL).orderBy(CHUNK)
-    carry = F.lag("_last_rate").over(ws)
-    chunks = chunks.withColumn("_carry", carry)
-    first_rise = F.when(F.col("_carry").isNotNull() & (F.col("_first_rate") > F.col("_carry")), 1).otherwise(0)
-    chunks = chunks.withColumn("_first_rise", first_rise).withColumn(
-        "_chunk_steps", 1 - F.col("_first_rise") + F.col("_steps")
-    )
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_base", F.coalesce(F.sum("_chunk_steps").over(before), F.lit(0)))
-    chunks = chunks.select(SYMBOL, CHUNK, "_carry", "_first_rise", "_base")
-
-    joined = local.join(chunks, [SYMBOL, CHUNK], "inner")
-    prev = F.coalesce(F.col("_lprev"), F.col("_carry"))
-    out = joined.select(
-        SYMBOL,
-        DATE,
-        RATE,
-        prev.alias("prev_rate"),
-        F.when(prev.isNotNull() & (F.col(RATE) > prev), 1).otherwise(0).cast("int").alias("is_increase"),
-        (F.col("_base") + 1 - F.col("_first_rise") + F.col("_lsteps")).cast("long").alias("streak_group"),
-        CHUNK,
+    rose = F.coalesce(F.col(RATE) > F.col("prev_rate"), F.lit(False)).cast("int")
+    return (
+        observations(rates)
+        .withColumn("prev_rate", F.lag(RATE).over(by_date()))
+        .withColumn("is_increase", rose)
+        .withColumn("streak_group", F.sum(1 - F.col("is_increase")).over(up_to_date()))
     )
-    return out if keep_chunk else out.drop(CHUNK)
 
 
-def with_previous_rate(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def with_previous_rate(rates: DataFrame) -> DataFrame:
     """Each observation with the previous observed rate of its series (null first)."""
-    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "prev_rate")
+    return streak_flags(rates).select(SYMBOL, DATE, RATE, "prev_rate")
 
 
-def flag_increases(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def flag_increases(rates: DataFrame) -> DataFrame:
     """Each observation with ``is_increase``: 1 for a strict rise, else 0."""
-    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "prev_rate", "is_increase")
+    return streak_flags(rates).select(SYMBOL, DATE, RATE, "prev_rate", "is_increase")
 
 
-def streak_groups(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def streak_groups(rates: DataFrame) -> DataFrame:
     """Each observation with its streak id (running count of non-rises)."""
-    return streak_flags(rates, chunk_days).select(SYMBOL, DATE, RATE, "is_increase", "streak_group")
+    return streak_flags(rates).select(SYMBOL, DATE, RATE, "is_increase", "streak_group")
 
 
-def daily_returns(rates: DataFrame, on_zero: str = "error", chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def daily_returns(rates: DataFrame, on_zero: str = "error") -> DataFrame:
     """Percent return of each observation against the previous one of its series.
 
     Each currency's first row has no return and is absent. A zero previous
     rate fails the job; with ``on_zero="null"`` its return is null instead,
     and with ``on_zero="skip"`` that row is left out.
     """
-    flags = streak_flags(rates, chunk_days).where(F.col("prev_rate").isNotNull())
+    flags = streak_flags(rates).where(F.col("prev_rate").isNotNull())
     if on_zero == "skip":
         flags = flags.where(F.col("prev_rate") != 0)
     return flags.select(
@@ -148,17 +104,14 @@ def daily_returns(rates: DataFrame, on_zero: str = "error", chunk_days: int = CH
     )
 
 
-def rate_gaps(rates: DataFrame, max_step_days: int = 4, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def rate_gaps(rates: DataFrame, max_step_days: int = 4) -> DataFrame:
     """Consecutive observations of a currency more than ``max_step_days`` apart.
 
     One row per gap: the last observed date before it, the next observed
     date, and the calendar days between them with no row. The default of 4
     days passes ordinary weekends and one-day holidays of weekday-only series.
-    The next date comes from the chunked series scan, so a long series is
-    never handled by one task.
     """
-    obs = observations(rates, chunk_days).select(SYMBOL, DATE, CHUNK)
-    nexts = scan_series(obs, nexts={"next_date": DATE})
+    nexts = observations(rates).withColumn("next_date", F.lead(DATE).over(by_date()))
     step = F.datediff(F.col("next_date"), F.col(DATE))
     return nexts.where(step > max_step_days).select(
         SYMBOL,
@@ -194,59 +147,6 @@ SELECT currency_symbol, rate_date,
             ELSE {q.to_decimal(q.pct_scaled('exchange_rate', 'prev_rate'), 15)} END AS pct_change
 FROM flags WHERE prev_rate IS NOT NULL"""
 
-
-def scan_series(
-    df: DataFrame,
-    sums: dict[str, Column] | None = None,
-    nexts: dict[str, str] | None = None,
-) -> DataFrame:
-    """Running sums and next-row values along each series, across chunks.
-
-    ``df`` must carry the kernel's chunk column. For every row, ``sums`` maps
-    an output name to a column whose running total (this row included, in
-    date order within the symbol) is wanted; ``nexts`` maps an output name to
-    a column whose value on the next row of the same symbol is wanted (null
-    on the last row). Like the kernel, the work is done inside
-    (symbol, chunk) groups, and one small per-chunk summary carries totals
-    and next values across chunk boundaries.
-    """
-    sums = sums or {}
-    nexts = nexts or {}
-    w = Window.partitionBy(SYMBOL, CHUNK).orderBy(DATE)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df
-    for name, c in sums.items():
-        local = local.withColumn(f"_v_{name}", c).withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(running))
-    for name, c in nexts.items():
-        local = local.withColumn(f"_n_{name}", F.lead(c).over(w))
-
-    aggs = [F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
-    aggs += [F.min_by(c, DATE).alias(f"_f_{name}") for name, c in nexts.items()]
-    chunks = local.groupBy(SYMBOL, CHUNK).agg(*aggs)
-    ws = Window.partitionBy(SYMBOL).orderBy(CHUNK)
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [SYMBOL, CHUNK]
-    for name in sums:
-        chunks = chunks.withColumn(f"_p_{name}", F.sum(f"_t_{name}").over(before))
-        carried.append(f"_p_{name}")
-    for name in nexts:
-        chunks = chunks.withColumn(f"_c_{name}", F.lead(f"_f_{name}").over(ws))
-        carried.append(f"_c_{name}")
-    joined = local.join(chunks.select(*carried), [SYMBOL, CHUNK], "inner")
-
-    def total(name: str) -> Column:
-        prefix, part = F.coalesce(F.col(f"_p_{name}"), F.lit(0)), F.col(f"_l_{name}")
-        kind = local.schema[f"_l_{name}"].dataType
-        if isinstance(kind, T.DecimalType):
-            # One digit of headroom keeps the sum of two partial totals at full scale.
-            exact = T.DecimalType(37, kind.scale)
-            prefix, part = prefix.cast(exact), part.cast(exact)
-        return (prefix + part).alias(name)
-
-    outputs = [total(name) for name in sums]
-    outputs += [F.coalesce(F.col(f"_n_{name}"), F.col(f"_c_{name}")).alias(name) for name in nexts]
-    return joined.select(*df.columns, *outputs)
-
 RATE_GAPS_SQL = q.with_ctes(q.FLAGS) + """
 , steps AS (
   SELECT currency_symbol, rate_date,

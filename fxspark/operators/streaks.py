@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.series import CHUNK_DAYS, DATE, RATE, SYMBOL, percent_change, streak_flags
+from fxspark.operators.series import DATE, RATE, SYMBOL, percent_change, streak_flags
 from fxspark.functions import sql_fragments as q
 
 COUNT_TYPE = "decimal(20,0)"
@@ -45,9 +45,9 @@ def streaks_from_flags(flags: DataFrame, min_increases: int = 1) -> DataFrame:
     )
 
 
-def positive_streaks(rates: DataFrame, min_increases: int = 1, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def positive_streaks(rates: DataFrame, min_increases: int = 1) -> DataFrame:
     """List every rising streak with its length, first and last risen day and rates."""
-    streaks = streaks_from_flags(streak_flags(rates, chunk_days), min_increases)
+    streaks = streaks_from_flags(streak_flags(rates), min_increases)
     return streaks.drop("base_rate")
 
 
@@ -80,18 +80,18 @@ def metrics_from_streaks(streaks: DataFrame, from_base: bool = False) -> DataFra
     )
 
 
-def momentum_metrics(rates: DataFrame, from_base: bool = False, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def momentum_metrics(rates: DataFrame, from_base: bool = False) -> DataFrame:
     """Per currency with a rise: mean streak length and mean streak gain.
 
     With ``from_base=True`` a streak's gain is measured from the row before
     its first rise instead of from the first rise.
     """
-    streaks = streaks_from_flags(streak_flags(rates, chunk_days))
+    streaks = streaks_from_flags(streak_flags(rates))
     return metrics_from_streaks(streaks, from_base)
 
 
 def gain_today_and_before(
-    rates: DataFrame, cutoff: dt.date | Column, chunk_days: int = CHUNK_DAYS
+    rates: DataFrame, cutoff: dt.date | Column
 ) -> DataFrame:
     """Mean streak gain on all rows and on rows dated before ``cutoff``, in one pass.
 
@@ -103,7 +103,7 @@ def gain_today_and_before(
     before the cutoff).
     """
     cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("date")
-    flags = streak_flags(rates, chunk_days)
+    flags = streak_flags(rates)
     rises = flags.where(F.col("is_increase") == 1)
     early = F.col(DATE) < cut
     streaks = rises.groupBy(SYMBOL, "streak_group").agg(

@@ -11,7 +11,7 @@ as-of totals by a fixed step:
   gain (gain to this row minus gain to the row before).
 
 Running sums of those steps give the totals as of every rise row, in one
-ordered scan per series (chunked, like the kernel). Between two rise rows
+ordered scan per series. Between two rise rows
 the totals stay put, so each state row is spread over the days until the
 next one. The spread is the size of the output itself: one row per
 (day, currency with a rise by that day).
@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fxspark.functions import sql_fragments as q
 from fxspark.operators.ranking import rank_desc
-from fxspark.operators.series import CHUNK, CHUNK_DAYS, DATE, RATE, SYMBOL, percent_change, scan_series, streak_flags
+from fxspark.operators.series import DATE, RATE, SYMBOL, by_date, percent_change, streak_flags, up_to_date
 from fxspark.operators.streaks import mean_of
 from fxspark.plans.report import YESTERDAY_RANK
 from fxspark.session import checkpoint_root
@@ -47,13 +47,13 @@ HISTORY_COLUMNS = (
 )
 
 
-def momentum_states(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def momentum_states(rates: DataFrame) -> DataFrame:
     """Streak totals as of every rise row, with the date of the next rise row.
 
     Columns: symbol, ``rate_date``, ``_streaks``, ``_length``, ``_gain`` and
     ``_next_date`` (null on a currency's last rise).
     """
-    rises = streak_flags(rates, chunk_days, keep_chunk=True).where(F.col("is_increase") == 1)
+    rises = streak_flags(rates).where(F.col("is_increase") == 1)
     starts = rises.groupBy(SYMBOL, "streak_group").agg(F.min_by(RATE, DATE).alias("_start"))
     rows = rises.join(starts, [SYMBOL, "streak_group"])
     first = F.col(RATE) == F.col("_start")
@@ -62,17 +62,12 @@ def momentum_states(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame
     steps = rows.select(
         SYMBOL,
         DATE,
-        CHUNK,
         F.when(first, 1).otherwise(0).cast("long").alias("_d_streaks"),
         F.when(first, 2).otherwise(1).cast("long").alias("_d_length"),
         F.when(first, F.lit(0).cast(GAIN_TYPE)).otherwise(gain_here - gain_before).alias("_d_gain"),
     )
-    scanned = scan_series(
-        steps,
-        sums={"_streaks": F.col("_d_streaks"), "_length": F.col("_d_length"), "_gain": F.col("_d_gain")},
-        nexts={"_next_date": DATE},
-    )
-    return scanned.select(SYMBOL, DATE, "_streaks", "_length", "_gain", "_next_date")
+    totals = {name: F.sum(f"_d{name}").over(up_to_date()).alias(name) for name in ("_streaks", "_length", "_gain")}
+    return steps.select(SYMBOL, DATE, *totals.values(), F.lead(DATE).over(by_date()).alias("_next_date"))
 
 
 def metrics_as_of(states: DataFrame, last_day: dt.date, days: DataFrame | None = None) -> DataFrame:
@@ -111,14 +106,14 @@ def _date_bounds(rates: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return row["lo"], row["hi"]
 
 
-def metrics_history(rates: DataFrame, days: DataFrame | None = None, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def metrics_history(rates: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Momentum metrics and ranks as of every distinct ``rate_date`` (or of ``days``).
 
     A row for day D never depends on rows dated after D.
     """
     _, last = _date_bounds(rates)
     wanted = days if days is not None else rates.select(F.col(DATE).alias(AS_OF)).distinct()
-    metrics = metrics_as_of(momentum_states(rates, chunk_days), last or dt.date(1970, 1, 1), wanted)
+    metrics = metrics_as_of(momentum_states(rates), last or dt.date(1970, 1, 1), wanted)
     return rank_by_day(metrics).select(*HISTORY_COLUMNS)
 
 
@@ -148,7 +143,7 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*REPORT_COLUMNS)
 
 
-def append_history(spark: SparkSession, rates: DataFrame, path: str, chunk_days: int = CHUNK_DAYS) -> int:
+def append_history(spark: SparkSession, rates: DataFrame, path: str) -> int:
     """Append metrics for every rate date not yet in the history table at ``path``.
 
     Days already stored are never recomputed. Returns the number of days added.
@@ -160,7 +155,7 @@ def append_history(spark: SparkSession, rates: DataFrame, path: str, chunk_days:
     count = wanted.count()
     if count == 0:
         return 0
-    rows = metrics_history(rates, wanted, chunk_days)
+    rows = metrics_history(rates, wanted)
     # One append writes a few files ordered by day; the table is not
     # partitioned by day, which would leave one small file per day.
     (
@@ -177,7 +172,6 @@ def backfill_reports(
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
     n: int = 10,
-    chunk_days: int = CHUNK_DAYS,
 ) -> DataFrame:
     """The daily top-``n`` report for every calendar day from start to end.
 
@@ -193,7 +187,7 @@ def backfill_reports(
         start = end = dt.date(1970, 1, 1)
     first_day = start - dt.timedelta(days=1)
     ranked = rank_by_day(
-        metrics_as_of(momentum_states(rates, chunk_days), end).where(F.col(AS_OF) >= F.lit(first_day))
+        metrics_as_of(momentum_states(rates), end).where(F.col(AS_OF) >= F.lit(first_day))
     )
     today = ranked.where(
         (F.col("avg_cons_perc_change_rank") <= n) & (F.col(AS_OF) >= F.lit(start))
@@ -216,7 +210,6 @@ def report_rank_moves(
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
     n: int = 10,
-    chunk_days: int = CHUNK_DAYS,
 ) -> DataFrame:
     """Currencies entering or leaving the published top ``n``, day over day.
 
@@ -232,7 +225,7 @@ def report_rank_moves(
     end = end_date or hi
     if start is None or end is None or start >= end:
         start = end = dt.date(1970, 1, 1)
-    reports = backfill_reports(rates, start, end, n, chunk_days).select(
+    reports = backfill_reports(rates, start, end, n).select(
         "report_date", SYMBOL, "avg_cons_perc_change_rank"
     )
     today = reports.where(F.col("report_date") > F.lit(start)).withColumnRenamed("avg_cons_perc_change_rank", "_now")

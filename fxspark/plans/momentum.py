@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions import sql_fragments as q
 from fxspark.operators.ranking import rank_momentum
-from fxspark.operators.series import CHUNK_DAYS, SYMBOL
+from fxspark.operators.series import SYMBOL
 from fxspark.operators.streaks import momentum_metrics
 
 RANKING_COLUMNS = (
@@ -19,9 +19,9 @@ RANKING_COLUMNS = (
 )
 
 
-def momentum_ranking(rates: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def momentum_ranking(rates: DataFrame) -> DataFrame:
     """Rank every currency with a rise by mean streak length and by mean streak gain."""
-    return rank_momentum(momentum_metrics(rates, chunk_days=chunk_days)).select(*RANKING_COLUMNS)
+    return rank_momentum(momentum_metrics(rates)).select(*RANKING_COLUMNS)
 
 
 def leaderboard_from_ranking(ranking: DataFrame, n: int = 5) -> DataFrame:
@@ -39,9 +39,9 @@ def leaderboard_from_ranking(ranking: DataFrame, n: int = 5) -> DataFrame:
     return slots.where(keep).select(*RANKING_COLUMNS)
 
 
-def momentum_leaderboard(rates: DataFrame, n: int = 5, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+def momentum_leaderboard(rates: DataFrame, n: int = 5) -> DataFrame:
     """Leading currencies by mean streak length and by mean streak gain, ties included."""
-    return leaderboard_from_ranking(momentum_ranking(rates, chunk_days), n)
+    return leaderboard_from_ranking(momentum_ranking(rates), n)
 
 
 # DuckDB statements stating the ranking and leaderboard over ``exchange_rates``.

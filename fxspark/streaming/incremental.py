@@ -6,7 +6,7 @@ micro-batch therefore:
 
 1. appends its rows to the kept series (partition ``batch=k`` of the state);
 2. recomputes the metrics of the currencies it touched, over their whole
-   kept series, with the chunked series kernel;
+   kept series, with the series kernel;
 3. writes those currencies' metrics as partition ``batch=k`` of the metrics
    state (a currency without a rise gets an empty row, so it is dropped).
 

@@ -10,7 +10,7 @@ from fxspark.plans.report import daily_report
 from series_cases import SERIES, day, rate_rows, rates_df
 
 # The fixture series plus a currency with a long streak interrupted by a
-# calendar gap, so that as-of states span several days and chunks.
+# calendar gap, so that as-of states span several days.
 EXTRA = {"JJJ": ["1", "1.5", None, "2", "2", "2.5"]}
 
 
@@ -23,9 +23,8 @@ def ranking_on_cut(spark, cut_day):
     return {tuple(r) for r in momentum_ranking(rates_df(spark, cut)).collect()}
 
 
-@pytest.mark.parametrize("chunk_days", [1024, 2])
-def test_history_equals_ranking_on_each_cut(spark, chunk_days):
-    got = history.metrics_history(rates_df(spark, rows()), chunk_days=chunk_days).collect()
+def test_history_equals_ranking_on_each_cut(spark):
+    got = history.metrics_history(rates_df(spark, rows())).collect()
     by_day = {}
     for r in got:
         by_day.setdefault(r.as_of_date, set()).add(tuple(r)[1:])
@@ -36,9 +35,8 @@ def test_history_equals_ranking_on_each_cut(spark, chunk_days):
     assert day(1) not in by_day
 
 
-@pytest.mark.parametrize("chunk_days", [1024, 3])
-def test_backfill_equals_daily_report_on_each_cut(spark, chunk_days):
-    report = history.backfill_reports(rates_df(spark, rows()), day(1), day(7), n=3, chunk_days=chunk_days).collect()
+def test_backfill_equals_daily_report_on_each_cut(spark):
+    report = history.backfill_reports(rates_df(spark, rows()), day(1), day(7), n=3).collect()
     for i in range(1, 8):
         cut = [r for r in rows() if r[1] <= day(i)]
         want = {tuple(r) for r in daily_report(rates_df(spark, cut), day(i), n=3).collect()}
@@ -77,9 +75,9 @@ def test_backfill_of_empty_table(spark):
 
 def test_large_gain_keeps_full_scale(spark):
     # A rate that rises a million-fold: totals keep 15 places when partial
-    # sums from different chunks are added.
+    # sums of many steps are added.
     series = [("BIG", dt.date(2024, 1, i + 1), Decimal(v)) for i, v in enumerate(["0.000001", "1", "1000"])]
-    got = history.metrics_history(rates_df(spark, series), chunk_days=1).collect()
+    got = history.metrics_history(rates_df(spark, series)).collect()
     last = [r for r in got if r.as_of_date == dt.date(2024, 1, 3)][0]
     assert last.avg_cons_perc_change == Decimal("99900.0000")
 
@@ -87,7 +85,7 @@ def test_large_gain_keeps_full_scale(spark):
 def test_rank_moves_compare_consecutive_reports(spark):
     moves = {
         (r.report_date, r.currency_symbol): (r.move, r.rank)
-        for r in history.report_rank_moves(rates_df(spark, rows()), day(1), day(6), n=3, chunk_days=2).collect()
+        for r in history.report_rank_moves(rates_df(spark, rows()), day(1), day(6), n=3).collect()
     }
     want = {}
     previous = None

@@ -59,10 +59,8 @@ def test_first_wins_is_aggregated_before_its_shuffle(spark, tables, capsys):
 
 def test_metrics_shuffle_the_rates_once(spark, tables, capsys):
     text = plan_text(momentum_metrics(read_rates(spark, tables)), capsys)
-    # One shuffle of the rows (kept for the chunk summary via exchange reuse)
-    # is keyed by symbol and chunk; every other exchange carries summaries.
-    keyed = [line for line in text.splitlines() if "hashpartitioning(currency_symbol" in line and "_chunk" in line]
-    assert keyed, text
+    assert text.count("Exchange (") == 1, text
+    assert text.count("ReadSchema:") == 1, text
     assert "ReadSchema: struct<currency_symbol:string,rate_date:date,exchange_rate:decimal(18,6)>" in text
 
 

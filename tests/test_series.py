@@ -15,16 +15,11 @@ from series_cases import day, model_metrics, model_streaks, rate_rows, rates_df
 
 D = Decimal
 
-# Every check runs with one chunk per series and with two-day chunks, which
-# cuts the series at many boundaries.
-CHUNKS = [1024, 2]
 
-
-@pytest.mark.parametrize("chunk_days", CHUNKS)
-def test_streaks(spark, chunk_days):
+def test_streaks(spark):
     got = {
         (r.currency_symbol, r.streak_group): (r.streak_length, r.start_date.day, r.end_date.day, r.start_rate, r.end_rate)
-        for r in positive_streaks(rates_df(spark), chunk_days=chunk_days).collect()
+        for r in positive_streaks(rates_df(spark)).collect()
     }
     assert got == {
         ("AAA", 1): (3, 2, 3, D("1.1"), D("1.21")),
@@ -40,10 +35,9 @@ def test_streaks(spark, chunk_days):
     }
 
 
-@pytest.mark.parametrize("chunk_days", CHUNKS)
-def test_streak_flags_match_single_window(spark, chunk_days):
+def test_streak_flags_match_single_window(spark):
     rows = rate_rows()
-    flags = {(r.currency_symbol, r.rate_date): r for r in streak_flags(rates_df(spark, rows), chunk_days).collect()}
+    flags = {(r.currency_symbol, r.rate_date): r for r in streak_flags(rates_df(spark, rows)).collect()}
     assert len(flags) == len(rows)
     aaa = [flags[("AAA", day(i))] for i in range(1, 7)]
     assert [r.is_increase for r in aaa] == [0, 1, 1, 0, 1, 0]
@@ -51,11 +45,10 @@ def test_streak_flags_match_single_window(spark, chunk_days):
     assert aaa[0].prev_rate is None and aaa[3].prev_rate == D("1.21")
 
 
-@pytest.mark.parametrize("chunk_days", CHUNKS)
-def test_momentum_metrics(spark, chunk_days):
+def test_momentum_metrics(spark):
     got = {
         r.currency_symbol: (r.avg_cons_pos_days, r.avg_cons_perc_change)
-        for r in momentum_metrics(rates_df(spark), chunk_days=chunk_days).collect()
+        for r in momentum_metrics(rates_df(spark)).collect()
     }
     assert got == {
         "AAA": (D("2.5000"), D("5.0000")),
@@ -84,11 +77,10 @@ def test_momentum_ranks_and_leaderboard(spark):
     ]
 
 
-@pytest.mark.parametrize("chunk_days", CHUNKS)
-def test_behavior_clusters_in_order(spark, chunk_days):
+def test_behavior_clusters_in_order(spark):
     rows = [
         (r.currency_symbol, r.avg_daily_volatility, r.net_trend_strength, r.volatility_cluster, r.trend_cluster)
-        for r in behavior_clusters(rates_df(spark), chunk_days=chunk_days).collect()
+        for r in behavior_clusters(rates_df(spark)).collect()
     ]
     assert rows == [
         ("BBB", D("0.09980"), D("1.00000"), "Stable", "Trending Up"),
@@ -115,11 +107,10 @@ def test_zero_previous_rate_fails_or_is_skipped(spark):
     assert len(behavior_clusters(rates_df(spark, last_zero), on_zero="skip").collect()) == 9
 
 
-@pytest.mark.parametrize("chunk_days", CHUNKS)
-def test_daily_report(spark, chunk_days):
+def test_daily_report(spark):
     rows = [
         (r.currency_symbol, r.avg_cons_perc_change, r.avg_cons_perc_change_rank, r.yesterday_avg_cons_perc_change_rank)
-        for r in daily_report(rates_df(spark), day(6), chunk_days=chunk_days).collect()
+        for r in daily_report(rates_df(spark), day(6)).collect()
     ]
     assert rows == [
         ("GGG", D("50.0000"), 1, 4),
@@ -130,7 +121,7 @@ def test_daily_report(spark, chunk_days):
         ("FFF", D("0.0000"), 5, 4),
         ("III", D("0.0000"), 5, 4),
     ]
-    later = daily_report(rates_df(spark), day(7), chunk_days=chunk_days).collect()
+    later = daily_report(rates_df(spark), day(7)).collect()
     assert all(r.avg_cons_perc_change_rank == r.yesterday_avg_cons_perc_change_rank for r in later)
     assert all(r.report_date == day(7) for r in later)
 
@@ -154,34 +145,33 @@ series_strategy = st.dictionaries(
 
 
 @settings(max_examples=15, deadline=None)
-@given(series=series_strategy, chunk_days=st.sampled_from([1, 3, 1024]))
-def test_streaks_and_metrics_match_plain_loop(spark, series, chunk_days):
+@given(series=series_strategy)
+def test_streaks_and_metrics_match_plain_loop(spark, series):
     rows = []
     for symbol, values in series.items():
         for i, v in enumerate(values):
             if v is not None:
                 rows.append((symbol, dt.date(2023, 1, 1) + dt.timedelta(days=i * 2), D(v) / 4))
     got = sorted(
-        tuple(r) for r in positive_streaks(rates_df(spark, rows), chunk_days=chunk_days).collect()
+        tuple(r) for r in positive_streaks(rates_df(spark, rows)).collect()
     )
     want = sorted(s[:7] for s in model_streaks(rows))
     assert got == [tuple(w) for w in want]
-    rises = sum(1 for r in streak_flags(rates_df(spark, rows), chunk_days).collect() if r.is_increase == 1)
+    rises = sum(1 for r in streak_flags(rates_df(spark, rows)).collect() if r.is_increase == 1)
     assert sum(s[2] - 1 for s in want) == rises
-    metrics = {r[0]: (r[1], r[2]) for r in momentum_metrics(rates_df(spark, rows), chunk_days=chunk_days).collect()}
+    metrics = {r[0]: (r[1], r[2]) for r in momentum_metrics(rates_df(spark, rows)).collect()}
     assert metrics == model_metrics(rows)
-    based = {r[0]: (r[1], r[2]) for r in momentum_metrics(rates_df(spark, rows), True, chunk_days).collect()}
+    based = {r[0]: (r[1], r[2]) for r in momentum_metrics(rates_df(spark, rows), True).collect()}
     assert based == model_metrics(rows, from_base=True)
 
 
-@pytest.mark.parametrize("chunk_days", [1024, 3])
-def test_rate_gaps(spark, chunk_days):
+def test_rate_gaps(spark):
     from fxspark.operators.series import rate_gaps
 
     d = dt.date(2024, 1, 1)
     offsets = {"A": [0, 1, 4, 5, 20, 21], "B": [0, 7], "C": [3]}
     rows = [(s, d + dt.timedelta(days=o), D("1")) for s, offs in offsets.items() for o in offs]
-    got = sorted(tuple(r) for r in rate_gaps(rates_df(spark, rows), max_step_days=2, chunk_days=chunk_days).collect())
+    got = sorted(tuple(r) for r in rate_gaps(rates_df(spark, rows), max_step_days=2).collect())
     assert got == [
         ("A", d + dt.timedelta(days=1), d + dt.timedelta(days=4), 2),
         ("A", d + dt.timedelta(days=5), d + dt.timedelta(days=20), 14),
