@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--zone", required=True, help="raw zone folder")
     daily.add_argument("--store", required=True, help="store folder for loaded rows")
     daily.add_argument("--out", required=True, help="report CSV folder")
+    daily.add_argument("--csv", help="delivered CSV file or folder to load instead of the tables' rate_feed")
     daily.add_argument("--date", type=_parse_date)
     return parser
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     from fxspark.plans import loading
     from fxspark.plans.pipeline import run_daily
     from fxspark.session import build_session
-    from fxspark.sources.feed import read_feed
+    from fxspark.sources.feed import read_csv_files, read_feed
     from fxspark.sources.tables import read_currency, read_rates, table_path
 
     spark = build_session(args.master)
@@ -78,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     store = loading.attach_store(spark, args.store, read_currency(spark, args.tables), read_rates(spark, args.tables))
-    feed_copy = loading.latest_copy(read_feed(spark, table_path(args.tables, "rate_feed")))
+    feed = read_csv_files(spark, args.csv) if args.csv else read_feed(spark, table_path(args.tables, "rate_feed"))
+    feed_copy = loading.latest_copy(feed)
     try:
         report = run_daily(spark, feed_copy, args.zone, store, args.out, args.date)
     except loading.RunFailed as failure:

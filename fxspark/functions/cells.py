@@ -38,10 +38,13 @@ NULL_TOKENS = (
 
 # An ISO date, optionally followed by a time of day that is validated and
 # then dropped.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Decimal text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# Decimal text for zero, whatever its exponent.
+ZERO_TEXT = r"^[+-]?[0.]*0[0.]*([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -78,4 +81,5 @@ def parse_feed_rate(c: Column | str) -> Column:
     rounded value is 10^12 or more in absolute value.
     """
     c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast(RATE_TYPE))
+    zero = F.when(c.rlike(ZERO_TEXT), F.lit(0).cast(RATE_TYPE))
+    return F.when(is_decimal_text(c), F.coalesce(zero, c.try_cast(RATE_TYPE)))

@@ -45,12 +45,13 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     bind by position). An empty unquoted cell is null, as in the landing log.
     ``source_file`` is the file name, ``landed_at`` the file's modification
     time and ``line_no`` the data line number, from 1.
-    Files with different column orders must be read separately and combined
-    with ``unionByName``, because one read uses one header.
+    A folder whose files have different headers fails to read: such files must
+    be read separately and combined with ``unionByName``.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", False)
         .csv(path)

@@ -91,3 +91,9 @@ def test_csv_files_bind_columns_by_name(spark, tmp_path):
         ("fx_rates_20240103_s000.csv", 1, "2024-01-03", "CCC", "Gamma", "3.5"),
     ]
     assert all(r.landed_at is not None for r in rows)
+
+
+def test_line_ends_are_not_part_of_a_value(spark):
+    df = spark.createDataFrame([("2024-01-01\n", "1.5\n"), ("2024-01-01", "0e50"), ("2024-01-01", "-0.0E-9")], "d string, r string")
+    got = [tuple(r) for r in df.select(parse_feed_date("d").isNull(), parse_feed_rate("r").cast("double")).collect()]
+    assert got == [(True, None), (False, 0.0), (False, 0.0)]
