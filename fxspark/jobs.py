@@ -13,11 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark.operators import comovement
 from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, rate_gaps, stale_currencies, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
-from fxspark.plans import history, loading, momentum, publish, report
+from fxspark.plans import backtest, history, loading, momentum, publish, report, restatement
 from fxspark.plans.pipeline import run_daily
 from fxspark.session import checkpoint_root, fresh_folder
 from fxspark.sources import catalog
@@ -32,7 +33,7 @@ RESUME_LINES_PER_BATCH = 200_000_000
 
 # Layout version of kept job state; a new layout starts from a new folder
 # instead of reading state written in an older one.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 FEED = "rate_feed"
 
@@ -156,6 +157,11 @@ def behavior_clusters_skip_zero(spark: SparkSession, tables_dir: str) -> DataFra
     return behavior_clusters(read_rates(spark, tables_dir), on_zero="skip")
 
 
+def co_moving_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each currency the five others whose daily returns correlate most with its own."""
+    return comovement.co_moving_currencies(read_rates(spark, tables_dir))
+
+
 def yesterday_ranks(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
     """Ranks by mean streak gain on history before the report date (default today)."""
     return report.yesterday_ranks(read_rates(spark, tables_dir), report_date or report.job_date(spark))
@@ -166,6 +172,11 @@ def daily_report(spark: SparkSession, tables_dir: str, report_date: dt.date | No
     return report.daily_report(read_rates(spark, tables_dir), report_date or report.job_date(spark))
 
 
+def daily_report_as_of(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
+    """The report as the run of a past date (default: the last stored date) would have shown it."""
+    return report.daily_report_as_of(read_rates(spark, tables_dir), report_date)
+
+
 def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the report views and read the report view back."""
     publish.register_views(read_rates(spark, tables_dir))
@@ -291,6 +302,19 @@ def report_rank_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.report_rank_moves(read_rates(spark, tables_dir))
 
 
+def correct_rates_and_restate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the series with corrected and late rates, and list the past report rows that it changes."""
+    rates = read_rates(spark, tables_dir)
+    path = fresh_folder(spark, "corrected-rates")
+    restatement.corrected_rates(_feed(spark, tables_dir), rates).write.parquet(path)
+    return restatement.restated_reports(rates, spark.read.parquet(path))
+
+
+def leaderboard_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns in the week after each daily report: its top 10 against all other currencies."""
+    return backtest.leaderboard_backtest(read_rates(spark, tables_dir))
+
+
 # Streams.
 
 

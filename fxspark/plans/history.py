@@ -20,8 +20,9 @@ next one. The spread is the size of the output itself: one row per
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -32,11 +33,18 @@ from fxspark.operators.series import DATE, RATE, SYMBOL, by_date, percent_change
 from fxspark.operators.streaks import mean_of
 from fxspark.plans.report import YESTERDAY_RANK
 from fxspark.session import checkpoint_root
-from fxspark.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from fxspark.schemas import RATE_TYPE, REPORT_COLUMNS, REPORT_SCHEMA
 
 AS_OF = "as_of_date"
 GAIN_TYPE = T.DecimalType(36, 15)
 
+# Stands for the date range of a table without rows.
+NO_DAY = dt.date(1970, 1, 1)
+
+# Each append to the history table has its own folder and sorts after the ones before it.
+APPEND = "append"
+DAYS_SCHEMA = f"{AS_OF} date, checksum decimal(38,0), {APPEND} string"
+
 HISTORY_COLUMNS = (
     AS_OF,
     SYMBOL,
@@ -53,9 +61,8 @@ def momentum_states(rates: DataFrame) -> DataFrame:
     Columns: symbol, ``rate_date``, ``_streaks``, ``_length``, ``_gain`` and
     ``_next_date`` (null on a currency's last rise).
     """
-    rises = streak_flags(rates).where(F.col("is_increase") == 1)
-    starts = rises.groupBy(SYMBOL, "streak_group").agg(F.min_by(RATE, DATE).alias("_start"))
-    rows = rises.join(starts, [SYMBOL, "streak_group"])
+    in_streak = Window.partitionBy(SYMBOL, "streak_group").orderBy(DATE)
+    rows = streak_flags(rates).where(F.col("is_increase") == 1).withColumn("_start", F.first(RATE).over(in_streak))
     first = F.col(RATE) == F.col("_start")
     gain_here = percent_change(F.col(RATE), F.col("_start"), "streak start rate").cast(GAIN_TYPE)
     gain_before = percent_change(F.col("prev_rate"), F.col("_start"), "streak start rate").cast(GAIN_TYPE)
@@ -64,25 +71,30 @@ def momentum_states(rates: DataFrame) -> DataFrame:
         DATE,
         F.when(first, 1).otherwise(0).cast("long").alias("_d_streaks"),
         F.when(first, 2).otherwise(1).cast("long").alias("_d_length"),
-        F.when(first, F.lit(0).cast(GAIN_TYPE)).otherwise(gain_here - gain_before).alias("_d_gain"),
+        F.when(first, gain_here).otherwise(gain_here - gain_before).alias("_d_gain"),
     )
     totals = {name: F.sum(f"_d{name}").over(up_to_date()).alias(name) for name in ("_streaks", "_length", "_gain")}
     return steps.select(SYMBOL, DATE, *totals.values(), F.lead(DATE).over(by_date()).alias("_next_date"))
 
 
-def metrics_as_of(states: DataFrame, last_day: dt.date, days: DataFrame | None = None) -> DataFrame:
-    """Spread state rows over the days they hold, up to ``last_day``, and round.
+def metrics_as_of(
+    states: DataFrame, first_day: dt.date, last_day: dt.date, days: DataFrame | None = None
+) -> DataFrame:
+    """Spread state rows over the days they hold, from ``first_day`` to ``last_day``, and round.
 
     With ``days`` (one ``as_of_date`` column), only those days are kept.
     Columns: ``as_of_date``, symbol and the two rounded metrics.
     """
-    until = F.coalesce(F.date_sub(F.col("_next_date"), 1), F.lit(last_day))
-    spread = states.where(F.col(DATE) <= F.lit(last_day)).select(
+    held = states.select(
         SYMBOL,
-        F.explode(F.sequence(F.col(DATE), F.least(until, F.lit(last_day)))).alias(AS_OF),
+        F.greatest(F.col(DATE), F.lit(first_day)).alias("_from"),
+        F.least(F.date_sub("_next_date", 1), F.lit(last_day)).alias("_until"),
         "_streaks",
         "_length",
         "_gain",
+    ).where(F.col("_from") <= F.col("_until"))
+    spread = held.select(
+        SYMBOL, F.explode(F.sequence("_from", "_until")).alias(AS_OF), "_streaks", "_length", "_gain"
     )
     if days is not None:
         spread = spread.join(days, [AS_OF], "left_semi")
@@ -101,9 +113,9 @@ def rank_by_day(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _date_bounds(rates: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    row = rates.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi")).first()
-    return row["lo"], row["hi"]
+def _date_bounds(rows: DataFrame, column: str = DATE) -> tuple[dt.date, dt.date] | None:
+    row = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
 
 
 def metrics_history(rates: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -111,9 +123,9 @@ def metrics_history(rates: DataFrame, days: DataFrame | None = None) -> DataFram
 
     A row for day D never depends on rows dated after D.
     """
-    _, last = _date_bounds(rates)
     wanted = days if days is not None else rates.select(F.col(DATE).alias(AS_OF)).distinct()
-    metrics = metrics_as_of(momentum_states(rates), last or dt.date(1970, 1, 1), wanted)
+    first, last = _date_bounds(wanted, AS_OF) or (NO_DAY, NO_DAY)
+    metrics = metrics_as_of(momentum_states(rates), first, last, wanted)
     return rank_by_day(metrics).select(*HISTORY_COLUMNS)
 
 
@@ -129,12 +141,26 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored history table, or None when it does not exist yet."""
+def _finished_days(spark: SparkSession, path: str) -> DataFrame:
+    """The append that last computed each day, with the checksum of that day's rates.
+
+    The checksum is null for a day that the rates no longer hold.
+    """
     try:
-        return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+        days = spark.read.schema(DAYS_SCHEMA).parquet(f"{path}/days")
     except AnalysisException:
-        return None
+        days = spark.createDataFrame([], DAYS_SCHEMA)
+    return days.groupBy(AS_OF).agg(F.max_by("checksum", APPEND).alias("checksum"), F.max(APPEND).alias(APPEND))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history: for each day the rows of the append that last computed it."""
+    try:
+        rows = spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField(APPEND, T.StringType())])).parquet(f"{path}/metrics")
+    except AnalysisException:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    valid = _finished_days(spark, path).where(F.col("checksum").isNotNull())
+    return rows.join(valid, [AS_OF, APPEND], "left_semi").select(*HISTORY_COLUMNS)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
@@ -144,29 +170,60 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, rates: DataFrame, path: str) -> int:
-    """Append metrics for every rate date not yet in the history table at ``path``.
+    """Bring the history table at ``path`` up to date with ``rates``.
 
-    Days already stored are never recomputed. Returns the number of days added.
+    A finished day is computed again only if rates dated on or before it have
+    changed since, which a checksum of each day's rates shows. The metrics are
+    written first and the finished days after them, in one file; what a
+    stopped append leaves behind is never read. Returns the number of days
+    computed.
     """
-    stored = read_history(spark, path)
-    wanted = rates.select(F.col(DATE).alias(AS_OF)).where(F.col(AS_OF).isNotNull()).distinct()
-    if stored is not None:
-        wanted = wanted.join(stored.select(AS_OF).distinct(), [AS_OF], "left_anti")
-    count = wanted.count()
-    if count == 0:
+    stored = rates.where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull() & F.col(RATE).isNotNull())
+    row_hash = F.xxhash64(SYMBOL, F.col(RATE).cast(RATE_TYPE)).cast("decimal(20,0)")
+    current = stored.groupBy(F.col(DATE).alias(AS_OF)).agg(F.sum(row_hash).cast("decimal(38,0)").alias("checksum"))
+    finished = _finished_days(spark, path)
+    both = current.join(finished.withColumnRenamed("checksum", "_known"), [AS_OF], "full_outer")
+    found = both.agg(
+        F.min(F.when(~F.col("checksum").eqNullSafe(F.col("_known")), F.col(AS_OF))).alias("day"),
+        F.max(APPEND).alias("last"),
+    ).first()
+    if found["day"] is None:
         return 0
-    rows = metrics_history(rates, wanted)
-    # One append writes a few files ordered by day; the table is not
-    # partitioned by day, which would leave one small file per day.
+    number = int(found["last"].split("-")[0]) + 1 if found["last"] else 1
+    append = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+    changed = both.where(F.col(AS_OF) >= F.lit(found["day"])).select(AS_OF, "checksum", F.lit(append).alias(APPEND))
+    days = changed.where(F.col("checksum").isNotNull()).select(AS_OF)
+    # A few files ordered by day, not one small file for each day.
     (
-        rows.repartitionByRange(AS_OF, SYMBOL)
+        metrics_history(rates, days)
+        .repartitionByRange(AS_OF, SYMBOL)
         .sortWithinPartitions(AS_OF, SYMBOL)
-        .write.mode("append")
-        .parquet(path)
+        .write.parquet(f"{path}/metrics/{APPEND}={append}")
     )
+    count = days.count()
+    changed.repartition(1).write.mode("append").parquet(f"{path}/days")
     return count
 
 
+def daily_ranks(rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every ranked currency on each day from ``start`` to ``end``, with its gain rank the day before.
+
+    A currency that has risen once is ranked on every later day, so the row
+    before in its own series is yesterday's.
+    """
+    ranked = rank_by_day(metrics_as_of(momentum_states(rates), start - dt.timedelta(days=1), end))
+    before = F.lag("avg_cons_perc_change_rank").over(Window.partitionBy(SYMBOL).orderBy(AS_OF))
+    return ranked.withColumn(YESTERDAY_RANK, before).where(F.col(AS_OF) >= F.lit(start))
+
+
+def _report_days(rates: DataFrame, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The given range, with the table's first and last date as defaults."""
+    if start is None or end is None:
+        first, last = _date_bounds(rates) or (NO_DAY, NO_DAY)
+        start, end = start or first, end or last
+    return start, end
+
+
 def backfill_reports(
     rates: DataFrame,
     start_date: dt.date | None = None,
@@ -179,30 +236,12 @@ def backfill_reports(
     before D, exactly as that day's run would have published it. Defaults:
     the table's first and last ``rate_date``.
     """
-    lo, hi = _date_bounds(rates)
-    start = start_date or lo
-    end = end_date or hi
-    schema_only = start is None or end is None or start > end
-    if schema_only:
-        start = end = dt.date(1970, 1, 1)
-    first_day = start - dt.timedelta(days=1)
-    ranked = rank_by_day(
-        metrics_as_of(momentum_states(rates), end).where(F.col(AS_OF) >= F.lit(first_day))
-    )
-    today = ranked.where(
-        (F.col("avg_cons_perc_change_rank") <= n) & (F.col(AS_OF) >= F.lit(start))
-    ).select(
-        F.col(AS_OF).alias("report_date"), SYMBOL, "avg_cons_perc_change", "avg_cons_perc_change_rank"
+    ranks = daily_ranks(rates, *_report_days(rates, start_date, end_date))
+    return (
+        ranks.where(F.col("avg_cons_perc_change_rank") <= n)
+        .withColumnRenamed(AS_OF, "report_date")
+        .select(*REPORT_COLUMNS)
     )
-    yesterday = ranked.select(
-        F.date_add(F.col(AS_OF), 1).alias("report_date"),
-        SYMBOL,
-        F.col("avg_cons_perc_change_rank").alias(YESTERDAY_RANK),
-    )
-    report = today.join(yesterday, ["report_date", SYMBOL], "left").select(*REPORT_COLUMNS)
-    if schema_only:
-        report = report.where(F.lit(False))
-    return report
 
 
 def report_rank_moves(
@@ -217,29 +256,17 @@ def report_rank_moves(
     with D-1's (both as their own runs would have published them): a
     currency in D's report and not in D-1's has ``move = entered`` and its
     rank on D; one in D-1's report and not in D's has ``move = left`` and its
-    rank on D-1. One full outer join of the backfilled reports on
-    (day, symbol), the earlier report shifted by one day.
+    rank on D-1.
     """
-    lo, hi = _date_bounds(rates)
-    start = start_date or lo
-    end = end_date or hi
-    if start is None or end is None or start >= end:
-        start = end = dt.date(1970, 1, 1)
-    reports = backfill_reports(rates, start, end, n).select(
-        "report_date", SYMBOL, "avg_cons_perc_change_rank"
-    )
-    today = reports.where(F.col("report_date") > F.lit(start)).withColumnRenamed("avg_cons_perc_change_rank", "_now")
-    before = reports.where(F.col("report_date") < F.lit(end)).select(
-        F.date_add("report_date", 1).alias("report_date"), SYMBOL, F.col("avg_cons_perc_change_rank").alias("_before")
-    )
-    moves = today.join(before, ["report_date", SYMBOL], "full_outer").where(
-        F.col("_now").isNull() | F.col("_before").isNull()
-    )
+    start, end = _report_days(rates, start_date, end_date)
+    listed = F.col("avg_cons_perc_change_rank") <= n
+    was_listed = F.coalesce(F.col(YESTERDAY_RANK) <= n, F.lit(False))
+    moves = daily_ranks(rates, start, end).where((F.col(AS_OF) > F.lit(start)) & (listed != was_listed))
     return moves.select(
-        "report_date",
+        F.col(AS_OF).alias("report_date"),
         SYMBOL,
-        F.when(F.col("_before").isNull(), F.lit("entered")).otherwise(F.lit("left")).alias("move"),
-        F.coalesce("_now", "_before").alias("rank"),
+        F.when(listed, F.lit("entered")).otherwise(F.lit("left")).alias("move"),
+        F.when(listed, F.col("avg_cons_perc_change_rank")).otherwise(F.col(YESTERDAY_RANK)).alias("rank"),
     )
 
 

@@ -58,6 +58,40 @@ def test_history_append_adds_only_new_days(spark, tmp_path):
     assert sorted(tuple(r) for r in history.read_history(spark, path).collect()) == full
 
 
+def test_history_follows_replaced_rates(spark, tmp_path):
+    path = str(tmp_path / "history")
+    days = len({r[1] for r in rows()})
+    assert history.append_history(spark, rates_df(spark, rows()), path) == days
+    assert history.append_history(spark, rates_df(spark, rows()), path) == 0
+    # A rate of day 4 changes and the last day disappears: earlier days are kept.
+    other = [(s, d, r + (d == day(4))) for s, d, r in rows() if d < max(r[1] for r in rows())]
+    assert history.append_history(spark, rates_df(spark, other), path) == len({r[1] for r in other if r[1] >= day(4)})
+    want = {tuple(r) for r in history.metrics_history(rates_df(spark, other)).collect()}
+    assert {tuple(r) for r in history.read_history(spark, path).collect()} == want
+    assert history.append_history(spark, rates_df(spark, []), path) == 0
+    assert history.read_history(spark, path).count() == 0
+
+
+def test_stopped_append_leaves_nothing_visible(spark, tmp_path):
+    path = str(tmp_path / "history")
+    history.append_history(spark, rates_df(spark, [r for r in rows() if r[1] <= day(3)]), path)
+    before = sorted(tuple(r) for r in history.read_history(spark, path).collect())
+    # The metrics of an append that stopped before it recorded its days.
+    part = history.metrics_history(rates_df(spark, rows())).where(f"as_of_date > '{day(3)}'").limit(1)
+    part.write.parquet(f"{path}/metrics/append=00000002-stopped")
+    assert sorted(tuple(r) for r in history.read_history(spark, path).collect()) == before
+    history.append_history(spark, rates_df(spark, rows()), path)
+    want = {tuple(r) for r in history.metrics_history(rates_df(spark, rows())).collect()}
+    got = [tuple(r) for r in history.read_history(spark, path).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_first_rise_to_zero_fails(spark):
+    series = rates_df(spark, [("NEG", day(1), Decimal(-1)), ("NEG", day(2), Decimal(0))])
+    with pytest.raises(Exception, match="zero streak start rate"):
+        history.metrics_history(series).collect()
+
+
 def test_backfill_write_is_partitioned_by_day(spark, tmp_path):
     path = str(tmp_path / "backfill")
     written = history.write_backfill(history.backfill_reports(rates_df(spark, rows()), day(5), day(6)), path)
