@@ -24,12 +24,13 @@ from fxspark.session import checkpoint_root, fresh_folder
 from fxspark.sources import catalog
 from fxspark.sources.feed import feed_cells, read_feed
 from fxspark.sources.raw_zone import land_raw, read_raw_zone
-from fxspark.sources.tables import read_currency, read_rates, table_path
+from fxspark.sources.kept_state import matching_state
+from fxspark.sources.tables import read_currency, read_rates, read_table, table_path
 from fxspark.streaming import feed_stream, incremental
 
-# Feed lines per committed batch of the resumable replay: the most work a
-# restart redoes.
-RESUME_LINES_PER_BATCH = 200_000_000
+# Landings of one such period are committed together by the resumable replay:
+# the most work that a restart redoes.
+RESUME_PERIOD = "year"
 
 # Layout version of kept job state; a new layout starts from a new folder
 # instead of reading state written in an older one.
@@ -251,10 +252,18 @@ def resume_feed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The replay's state lives in a stable folder under the checkpoint root, so
     calling this again after a stop continues where the last committed batch
-    ended and redoes at most the batch that was interrupted.
+    ended and redoes at most the batch that was interrupted. New feed files
+    continue it as well; if stored tables or known feed files have changed, it
+    starts afresh.
     """
-    store = _layered_store(spark, tables_dir, state_folder(spark, "resume", tables_dir))
-    loading.replay_runs(spark, _feed(spark, tables_dir), store, lines_per_batch=RESUME_LINES_PER_BATCH)
+    state = matching_state(
+        spark,
+        state_folder(spark, "resume", tables_dir),
+        fixed=[read_table(spark, tables_dir, name) for name in ("currency", "exchange_rates")],
+        growing=[read_table(spark, tables_dir, FEED)],
+    )
+    store = _layered_store(spark, tables_dir, state)
+    loading.replay_runs(spark, _feed(spark, tables_dir), store, period=RESUME_PERIOD)
     return loading.final_rates(spark, store)
 
 

@@ -13,6 +13,7 @@ from fxspark.plans.report import daily_report
 from fxspark.schemas import CURRENCY_SCHEMA, FEED_SCHEMA, RATES_SCHEMA
 from fxspark.sources import catalog
 from fxspark.sources.raw_zone import land_raw, read_raw_zone
+from fxspark.sources.kept_state import matching_state
 from fxspark.sources.tables import BATCH, CURRENCY, write_batch
 
 from series_cases import rates_df
@@ -139,7 +140,7 @@ def store_state(spark, store):
     return cur, rates, runs
 
 
-@pytest.mark.parametrize("batching", [{}, {"runs_per_batch": 1}, {"runs_per_batch": 3}, {"lines_per_batch": 4}])
+@pytest.mark.parametrize("batching", [{}, {"period": "day"}, {"period": "week"}])
 def test_replay_equals_sequential_runs(spark, tmp_path, feed, batching):
     store = new_store(spark, tmp_path)
     loading.replay_runs(spark, feed, store, **batching)
@@ -163,16 +164,52 @@ def test_replay_details(spark, tmp_path, feed):
 def test_resume_after_stop_and_partial_batch(spark, tmp_path, feed):
     want = sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
     store = new_store(spark, tmp_path)
-    assert loading.replay_runs(spark, feed, store, runs_per_batch=2, max_batches=2) == 2
+    assert loading.replay_runs(spark, feed, store, period="day", max_batches=2) == 2
     # A stop inside the third batch: its currencies were committed, its
     # rates and ledger entries were not.
     write_batch(spark.createDataFrame([("QQQ", "partial")], CURRENCY_SCHEMA), store, CURRENCY, 3)
-    loading.replay_runs(spark, feed, store, runs_per_batch=2)
+    loading.replay_runs(spark, feed, store, period="day")
     assert store_state(spark, store) == want
-    assert loading.replay_runs(spark, feed, store, runs_per_batch=2) == 0
+    assert loading.replay_runs(spark, feed, store, period="day") == 0
     assert store_state(spark, store) == want
 
 
+def test_kept_state_follows_its_input_files(spark, tmp_path):
+    def table(name, *values):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(v,) for v in values], "v int").coalesce(1).write.mode("append").parquet(path)
+        return lambda: spark.read.parquet(path)
+
+    stored, feed = table("stored", 1), table("feed", 1)
+
+    def state():
+        return matching_state(spark, str(tmp_path / "state"), fixed=[stored()], growing=[feed()])
+
+    first = state()
+    assert state() == first
+    table("feed", 2)
+    assert state() == first
+    table("stored", 2)
+    second = state()
+    assert second != first and state() == second
+    spark.createDataFrame([(3,)], "v int").write.mode("overwrite").parquet(str(tmp_path / "feed"))
+    assert state() not in (first, second)
+
+
+def test_replay_batches_read_only_their_period(spark, tmp_path, feed, monkeypatch):
+    path = str(tmp_path / "feed")
+    feed.write.parquet(path)
+    plans = []
+
+    def record(spark, batch, store, number):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(loading, "load_batch", record)
+    days = loading.replay_runs(spark, spark.read.parquet(path), new_store(spark, tmp_path), period="day")
+    assert len(plans) == days > 2
+    assert all("GreaterThanOrEqual(landed_at" in plan and "LessThan(landed_at" in plan for plan in plans)
+
+
 def test_load_run_once(spark, tmp_path, feed):
     store = new_store(spark, tmp_path)
     copy = feed.where("source_file = 'f1.csv' AND landed_at = '2024-03-01 06:00:00'")
@@ -276,7 +313,7 @@ def test_store_over_base_tables_equals_copied_store(spark, tmp_path, feed):
         spark.createDataFrame(STORED_CURRENCY, CURRENCY_SCHEMA),
         spark.createDataFrame(STORED_RATES + STORED_RATES, RATES_SCHEMA),
     )
-    loading.replay_runs(spark, feed, store, runs_per_batch=3)
+    loading.replay_runs(spark, feed, store, period="week")
     assert store_state(spark, store) == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
     assert spark.read.parquet(str(tmp_path / "layered" / "exchange_rates")).where("load_batch = 0").count() == 0
 
