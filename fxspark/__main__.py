@@ -2,7 +2,7 @@
 
     python -m fxspark jobs
     python -m fxspark run daily_report --tables /data/fx [--date 2024-06-01] [--out /path/result]
-    python -m fxspark daily --tables /data/fx --zone /lake/raw --store /lake/store --out /lake/export
+    python -m fxspark daily --tables /data/fx --zone /lake/raw --store /lake/store --out /lake/exports/daily_report.csv
 
 ``run`` prints up to ``--show`` rows, or writes the whole result as Parquet
 with ``--out``. ``daily`` archives the most recently landed copy, loads it and
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--tables", required=True)
     daily.add_argument("--zone", required=True, help="raw zone folder")
     daily.add_argument("--store", required=True, help="store folder for loaded rows")
-    daily.add_argument("--out", required=True, help="report CSV folder")
+    daily.add_argument("--out", required=True, help="report file, such as exports/daily_report.csv")
     daily.add_argument("--csv", help="delivered CSV file or folder to load instead of the tables' rate_feed")
     daily.add_argument("--date", type=_parse_date)
     return parser

@@ -25,7 +25,7 @@ from fxspark.sources import catalog
 from fxspark.sources.feed import feed_cells, read_feed
 from fxspark.sources.raw_zone import land_raw, read_raw_zone
 from fxspark.sources.kept_state import matching_state
-from fxspark.sources.tables import read_currency, read_rates, read_table, table_path
+from fxspark.sources.tables import read_currency, read_rates, read_table, store_path, table_path
 from fxspark.streaming import feed_stream, incremental
 
 # Landings of one such period are committed together by the resumable replay:
@@ -184,9 +184,18 @@ def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.read_report(spark)
 
 
+def lasting_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the report views for all sessions, load the feed, and read the report in another session."""
+    store = fresh_folder(spark, "viewed-store")
+    loading.prepare_store(spark, store, read_currency(spark, tables_dir), read_rates(spark, tables_dir))
+    publish.publish_lasting_views(spark, store_path(store, "exchange_rates"))
+    loading.replay_runs(spark, _feed(spark, tables_dir), store)
+    return spark.newSession().table(f"default.{publish.REPORT_VIEW}")
+
+
 def export_daily_report(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
     """Write today's report as one headed CSV and return the file read back."""
-    out = fresh_folder(spark, "daily-report")
+    out = fresh_folder(spark, "exports") + "/daily_report.csv"
     rates = read_rates(spark, tables_dir)
     publish.export_report(report.daily_report(rates, report_date or report.job_date(spark)), out)
     return publish.read_exported(spark, out)
@@ -276,7 +285,7 @@ def daily_load_and_report(spark: SparkSession, tables_dir: str, report_date: dt.
         feed_copy,
         fresh_folder(spark, "daily-raw"),
         store,
-        fresh_folder(spark, "daily-export"),
+        fresh_folder(spark, "exports") + "/daily_report.csv",
         report_date,
     )
 

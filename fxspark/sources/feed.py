@@ -8,7 +8,7 @@ shape, binding columns by header name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.functions.cells import present
@@ -39,47 +39,39 @@ def feed_cells(feed: DataFrame) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV deliveries into the landing-log shape.
+    """Read headed CSV deliveries under ``path`` into the landing-log shape.
 
-    Columns are bound by header name and read as text (a supplied schema would
-    bind by position). An empty unquoted cell is null, as in the landing log.
-    ``source_file`` is the file name, ``landed_at`` the file's modification
-    time and ``line_no`` the data line number, from 1.
-    A folder whose files have different headers fails to read: such files must
-    be read separately and combined with ``unionByName``.
+    Each file's columns are found by the names in its own header, so files may
+    order them differently; columns with other names are ignored and missing
+    ones are null. Cells are text as delivered, line breaks and blanks
+    included. ``source_file`` is the file name, ``landed_at`` the file's
+    modification time and ``line_no`` the record's number after the header,
+    from 1.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
+    reader = spark.read.option("recursiveFileLookup", True)
+    # A header has no more cells than its line has commas, plus one.
+    commas = reader.text(path).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
+    fields = [f"c{i}" for i in range(commas + 1)]
+    # A file with line breaks inside cells cannot be split, so its records are
+    # numbered in order within one task.
+    records = (
+        reader.schema(", ".join(f"{name} string" for name in fields))
+        .option("multiLine", True)
         .option("escape", '"')
-        .option("multiLine", False)
         .csv(path)
+        .select(
+            F.array(*fields).alias("_cells"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
     )
-    for name in CSV_COLUMNS:
-        if name not in raw.columns:
-            raw = raw.withColumn(name, F.lit(None).cast("string"))
-    raw = raw.select(
-        *CSV_COLUMNS,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+    headers = records.groupBy("_path").agg(
+        F.min("_pos").alias("_first"), F.min_by("_cells", "_pos").alias("_names")
     )
-    # Line numbers: position inside each file split, plus the lines of the
-    # earlier splits of the same file (a per-split summary, not a per-file sort).
-    w = Window.partitionBy("source_file", "_block").orderBy("_pos")
-    numbered = raw.withColumn("_local", F.row_number().over(w))
-    splits = numbered.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_lines"))
-    ws = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(ws), F.lit(0))).drop("_lines")
-    lines = numbered.join(splits, ["source_file", "_block"])
+    lines = records.join(headers, "_path").where(F.col("_pos") > F.col("_first"))
+    cells = [F.get("_cells", F.array_position("_names", name).cast("int") - 1).alias(name) for name in CSV_COLUMNS]
     return lines.select(
-        "source_file",
-        "landed_at",
-        (F.col("_offset") + F.col("_local")).cast("long").alias("line_no"),
-        "date",
-        "currency",
-        "currency_name",
-        "exchange_rate",
-    )
+        "source_file", "landed_at", (F.col("_pos") - F.col("_first")).alias("line_no"), *cells
+    ).select(*FEED_COLUMNS)

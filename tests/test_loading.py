@@ -4,11 +4,19 @@ import os
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from fxspark.functions.cells import NULL_TOKENS
 from fxspark.operators import feed as feed_ops
 from fxspark.plans import loading
-from fxspark.plans.publish import drop_views, export_report, read_exported, read_report, register_views
+from fxspark.plans.publish import (
+    drop_views,
+    export_report,
+    publish_lasting_views,
+    read_exported,
+    read_report,
+    register_views,
+)
 from fxspark.plans.report import daily_report
 from fxspark.schemas import CURRENCY_SCHEMA, FEED_SCHEMA, RATES_SCHEMA
 from fxspark.sources import catalog
@@ -256,19 +264,18 @@ def test_raw_zone_keeps_latest_copy(spark, tmp_path, feed):
 
 
 def test_export_one_csv_file(spark, tmp_path):
-    out = str(tmp_path / "report")
+    out = str(tmp_path / "exports" / "daily_report.csv")
     report = daily_report(rates_df(spark), dt.date(2024, 1, 6))
     export_report(report, out)
-    files = glob.glob(os.path.join(out, "*.csv"))
-    assert len(files) == 1
-    lines = open(files[0]).read().splitlines()
+    assert glob.glob(str(tmp_path / "exports" / "*")) == [out]
+    lines = open(out).read().splitlines()
     assert lines[0] == "report_date,currency_symbol,avg_cons_perc_change,avg_cons_perc_change_rank,yesterday_avg_cons_perc_change_rank"
     assert lines[1].startswith("2024-01-06,GGG,50.0000,1,4")
     assert lines[5] == "2024-01-06,EEE,0.0000,5,"
     assert [tuple(r) for r in read_exported(spark, out).collect()] == [tuple(r) for r in report.collect()]
     export_report(daily_report(rates_df(spark, []), dt.date(2024, 1, 6)), out)
-    files = glob.glob(os.path.join(out, "*.csv"))
-    assert len(files) == 1 and open(files[0]).read().splitlines() == lines[:1]
+    assert glob.glob(str(tmp_path / "exports" / "*")) == [out]
+    assert open(out).read().splitlines() == lines[:1]
 
 
 def test_views_recompute_and_drop(spark):
@@ -281,6 +288,19 @@ def test_views_recompute_and_drop(spark):
     assert not spark.catalog.tableExists("yesterday_report_view")
 
 
+def test_lasting_views_show_later_loads_in_other_sessions(spark, tmp_path, feed):
+    store = new_store(spark, tmp_path)
+    spark.sql("CREATE DATABASE fx_test_views")
+    publish_lasting_views(spark, f"{store}/exchange_rates", "fx_test_views")
+    other = spark.newSession()
+    assert other.table("fx_test_views.report_view").collect() == []
+    more = rates_df(spark).withColumns({"source_file": F.lit(None).cast("string"), "landed_at": F.lit(None).cast("timestamp")})
+    write_batch(more, store, "exchange_rates", 1)
+    want = daily_report(loading.final_rates(spark, store)).collect()
+    assert other.table("fx_test_views.report_view").collect() == want and want
+    spark.sql("DROP DATABASE fx_test_views CASCADE")
+
+
 def test_catalog_tables(spark, tmp_path):
     db = "fx_test_catalog"
     catalog.create_rate_tables(spark, db, str(tmp_path / "db"))
