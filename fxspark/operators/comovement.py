@@ -19,14 +19,14 @@ def return_correlations(rates: DataFrame, min_days: int = 30) -> DataFrame:
     in which one side's returns are all equal. The join is by date, where a
     currency has one row, and its rows are summed up within each task.
     """
+    change = F.col("pct_change").cast("double")
     returns = daily_returns(rates)
-    one = returns.select(DATE, SYMBOL, F.col("pct_change").alias("_x"))
-    other = returns.select(DATE, F.col(SYMBOL).alias(OTHER), F.col("pct_change").alias("_y"))
+    one = returns.select(DATE, SYMBOL, change.alias("_x"))
+    other = returns.select(DATE, F.col(SYMBOL).alias(OTHER), change.alias("_y"))
     pairs = one.join(other, DATE).where(F.col(SYMBOL) < F.col(OTHER))
-    x, y = F.col("_x").cast("double"), F.col("_y").cast("double")
     stats = pairs.groupBy(SYMBOL, OTHER).agg(
         F.count(F.lit(1)).alias("shared_days"),
-        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_corr"),
+        F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y")).alias("_corr"),
         (F.min("_x") < F.max("_x")).alias("_x_moves"),
         (F.min("_y") < F.max("_y")).alias("_y_moves"),
     )
