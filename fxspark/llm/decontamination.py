@@ -55,9 +55,10 @@ def index_words(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
                 at = np.flatnonzero(vocabulary[number] == words) if len(vocabulary) else np.zeros(0, np.int64)
                 counts.append(len(words))
                 postings.append(np.sort((number[at] << 32) | at))
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n_words": counts, "postings": postings})
+            yield batch[["doc_id", "text_hash"]].assign(n_words=counts, postings=postings)
 
-    return docs.select("doc_id", "text").mapInPandas(rows, "doc_id long, n_words long, postings array<long>")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInPandas(rows, "doc_id long, text_hash long, n_words long, postings array<long>")
 
 
 class Windows:
@@ -110,7 +111,7 @@ class Windows:
 def search(index: DataFrame, windows: Windows, slop: int = SLOP) -> DataFrame:
     """Matches in every indexed document.
 
-    Returns doc_id, n_words, ``spans`` (first word and end of each stretch that
+    Returns doc_id, text_hash, n_words, ``spans`` (first word and end of each stretch that
     phrase matches cover), ``items`` (ids with phrase matches) and
     ``near_items`` (ids with proximity matches only).
     """
@@ -124,11 +125,11 @@ def search(index: DataFrame, windows: Windows, slop: int = SLOP) -> DataFrame:
                 near = {windows.names[i] for i in windows.owner[window]} - items
                 out.append((merged(start[exact], windows.length[window[exact]]), sorted(items), sorted(near)))
             found = pd.DataFrame(out, columns=["spans", "items", "near_items"], index=batch.index)
-            yield pd.concat([batch[["doc_id", "n_words"]], found], axis=1)
+            yield pd.concat([batch[["doc_id", "text_hash", "n_words"]], found], axis=1)
 
     return index.mapInPandas(
         rows,
-        "doc_id long, n_words long, spans array<struct<start: long, end: long>>, "
+        "doc_id long, text_hash long, n_words long, spans array<struct<start: long, end: long>>, "
         "items array<string>, near_items array<string>",
     )
 
@@ -149,7 +150,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     An item shorter than ``window`` words is one window; items and documents
     without words match nothing. A benchmark beyond ``WORDS_PER_PART`` words is
-    searched in parts, whose matches are united by doc_id.
+    searched in parts, whose matches are united by doc_id and text, so rows
+    without a doc_id and repeated ones keep a result of their own.
     """
 
     def one(items: list[tuple[str, np.ndarray]]) -> DataFrame:
@@ -162,17 +164,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         return search(index, Windows(items, vocabulary, frequency, window), slop)
 
     def unite(a: DataFrame, b: DataFrame) -> DataFrame:
-        other = b.select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in ("spans", "items", "near_items")))
-        both = a.join(other, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-        return both.select(
+        other = b.dropDuplicates(["doc_id", "text_hash"]).select(*(F.col(c).alias(f"_{c}") for c in b.columns))
+        same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
+        return a.join(other, same, "left").select(
             "doc_id",
+            "text_hash",
             "n_words",
             F.expr(UNITED_SPANS).alias("spans"),
             F.array_sort(F.array_union("items", "_items")).alias("items"),
             F.array_sort(F.array_union("near_items", "_near_items")).alias("near_items"),
         )
 
-    return functools.reduce(unite, map(one, benchmark_parts(benchmark)))
+    return functools.reduce(unite, map(one, benchmark_parts(benchmark))).drop("text_hash")
 
 
 UNITED_SPANS = """

@@ -125,7 +125,8 @@ def similar_texts(
     by links of at least ``threshold``), ``n_links`` (different shingle sets
     linked with the document's own) and ``n_copies`` (documents with the same
     shingle set, itself included). Texts without words, null ones among them,
-    are alone in their class. A bucket of more than ``block`` sets is compared
+    are alone in their class. Repeated rows of a document are copies of it, and a
+    text that only rows without doc_id hold is linked with no other. A bucket of more than ``block`` sets is compared
     in pairs of blocks, each its own task.
     """
     count = runs_needed(threshold, depth, recall)
@@ -136,6 +137,7 @@ def similar_texts(
             yield pd.DataFrame(
                 {
                     "doc_id": batch.doc_id,
+                    "row": batch.row,
                     "digest": [_digest(s) for s in items],
                     "paths": [chosen_paths(s, count, depth) for s in items],
                     "shingles": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in items],
@@ -143,18 +145,23 @@ def similar_texts(
             )
 
     every = keep(
-        docs.select("doc_id", "text").mapInPandas(
-            sets, "doc_id long, digest binary, paths array<long>, shingles binary"
+        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInPandas(
+            sets, "doc_id long, row long, digest binary, paths array<long>, shingles binary"
         ),
         "shingle-sets",
     )
     texts = keep(
         every.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"), F.min("paths").alias("paths")),
+        .agg(
+            F.min("doc_id").alias("text_id"),
+            F.min_by("row", "doc_id").alias("row"),
+            F.count("*").alias("n_copies"),
+            F.min("paths").alias("paths"),
+        ),
         "texts",
     )
-    steps = texts.select("text_id", "paths", F.posexplode("paths").alias("run", "path"))
+    steps = texts.select("text_id", "row", "paths", F.posexplode("paths").alias("run", "path"))
     # Written first, so that the join below can split a path that very many sets share.
     shared = keep(steps.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1"), "shared-paths")
     met = keep(steps.join(shared, ["run", "path"]), "paths")
@@ -165,10 +172,10 @@ def similar_texts(
     )
     bucket = F.xxhash64("run", "path", F.least("own", "other"), F.greatest("own", "other"))
     members = dealt.select(
-        "text_id", "run", "paths", bucket.alias("bucket"), (F.col("own") > F.col("other")).cast("int").alias("side")
+        "text_id", "row", "run", "paths", bucket.alias("bucket"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
     # A block meets itself with side 0 only; of two different ones the later has side 1.
-    with_sets = members.join(every.select(F.col("doc_id").alias("text_id"), "shingles"), "text_id")
+    with_sets = members.join(every.select("row", "shingles"), "row")
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs(batches, "bucket"):

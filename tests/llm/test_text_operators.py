@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fxspark.llm import (
     decontamination,
@@ -126,6 +127,7 @@ def test_benchmark_windows_are_found(spark, odd):
 
 
 def test_benchmark_in_parts_gives_the_same(spark, odd, monkeypatch):
+    odd = odd.union(odd).union(odd.withColumn("doc_id", F.lit(None).cast("long")))
     words = prose(2, 4000).split()
     bench = spark.createDataFrame([(str(i), " ".join(words[i : i + 15])) for i in (5, 12, 900)], "item_id string, text string")
     whole = sorted(map(str, decontamination.find_benchmark(odd, bench).collect()))
@@ -151,6 +153,13 @@ def test_similar_texts_match_brute_force(spark, nothing):
     assert similar_texts.similar_texts(nothing).count() == 0
 
 
+def test_repeated_rows_are_copies_not_links(spark):
+    text = prose(3, 200)
+    df = docs_df(spark, [text, text + " more", prose(4, 200)])
+    rows = set(map(tuple, similar_texts.similar_texts(df.union(df).union(df)).collect()))
+    assert rows == {(0, 0, 1, 3), (1, 0, 1, 3), (2, 2, 0, 3)}
+
+
 @pytest.mark.parametrize("letters", ["a", "ab", "abc"])
 def test_suffix_array_matches_sorting(letters):
     chosen = random.Random(letters)
