@@ -22,9 +22,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least doc_id of every class of similar texts."""
-    classes = similar_texts.similar_texts(docs)
-    return _without(docs, classes.where("doc_id <> class_id"))
+    """The document with the least doc_id of every class of similar texts, once.
+
+    Rows without a doc_id all stay.
+    """
+    classes = similar_texts.similar_texts(docs).where("doc_id is not null").groupBy("doc_id")
+    rows = classes.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
+    known = keep(rows.where("doc_id <> class_id or n_rows > 1"), "copies")
+    repeated = docs.join(known.where("doc_id = class_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(known, "doc_id", "left_anti").union(repeated)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
