@@ -24,7 +24,7 @@ from fxspark.llm.tables import keep, read_table
 LANDMARKS, MOST_TRAINING_ROWS = 160, 12_000
 LEAST_MATCH, REJECT = 0.35, 0.3
 LONGEST, DECAY = 24, 0.6
-TEXTS_AT_ONCE, WORDS_AT_ONCE = 2_000, 4_000
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 1_000, 1_000
 STEPS = ((1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 2))  # distances of the three characters, characters skipped
 LETTERS = set("abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
