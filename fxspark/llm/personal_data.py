@@ -2,8 +2,12 @@
 
 A surrogate keeps what makes a value readable as its kind: the layout, case and
 script, vowels and consonants, a number's country code, a card's checksum
-state, an address's top-level domain, the title before a name and the last
-letter of a given name, which often marks its gender.
+state, an address's top-level domain, and the last letter of a name, which often
+marks its gender.
+
+Names are found by the title before them or because they are common ones. Every
+part of a name found in a document is then replaced wherever it stands there,
+and has one surrogate with and without title, given or family name.
 
 Each character moves along its alphabet by a keyed amount that depends on the
 characters before it, and then by one that depends on those after it. Both
@@ -14,19 +18,20 @@ whole corpus.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.llm.spans import find_all, replace_all
+from fxspark.llm.person_names import FAMILY, GIVEN
+from fxspark.llm.spans import replace_all
 from fxspark.llm.tables import read_table
 
 KEY = 7_046_029_254_386_353_131
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señora", "Señor", "Г-жа", "Г-н", "Κύριος", "Κυρία")
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -35,9 +40,22 @@ PATTERNS = {
     r"|(?<![\w(])\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
     "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?(?![\w-])",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\p{{L}})(?:{"|".join(TITLES)})\.? {NAME}(?: {NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
+#: A quick test that all texts with such data pass.
+SIGNS = r"@|\d[\d .()-]{6}"
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, grouped by first letter to fail early."""
+    groups = itertools.groupby(sorted(set(words)), lambda w: w[0])
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in same)})" for first, same in groups)
+
+
+TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+#: A name ends with its word, or before the s of a genitive.
+END = r"(?=s?(?!\p{L}))"
+NAMED = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{_one_of(GIVEN)})(?:-{NAME})?(?: {NAME}|{END})|(?:{_one_of(FAMILY)}){END})"
 
 #: Characters move within their own row.
 ALPHABETS = (
@@ -94,15 +112,16 @@ def _parts(value: Column, kind: Column, key: int) -> Column:
     """The value cut into parts with a key each; parts without one stay as they are.
 
     Name and domain of an address have keys of their own, so a domain stays the
-    same for all its names. A family name has the same surrogate with and
-    without a given name. A card's last digit is left out.
+    same for all its names. Each word of a name is mapped by itself; its last
+    letter stays if there are more than two. A card's last digit is left out.
     """
 
     def part(text: Column, number: int | None) -> Column:
         return F.struct(text.alias("text"), F.lit(None if number is None else key + number).cast("long").alias("key"))
 
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    given, family = F.regexp_extract(value, r"^\S+ (\S+) ", 1), F.regexp_extract(value, r"\S+$", 0)
+    words = F.regexp_extract_all(value, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    stem = r"^..+(?=.$)|^..?$"
     return (
         F.when(
             kind == "email",
@@ -117,11 +136,8 @@ def _parts(value: Column, kind: Column, key: int) -> Column:
         .when(kind == "card", F.array(part(F.substr(value, F.lit(1), F.length(value) - 1), 4)))
         .when(
             kind == "name",
-            F.array(
-                part(F.regexp_extract(value, r"^\S+ ", 0), None),
-                part(F.regexp_replace(given, ".$", ""), 5),
-                part(F.when(given == "", "").otherwise(F.concat(F.right(given, F.lit(1)), F.lit(" "))), None),
-                part(family, 6),
+            F.flatten(
+                F.transform(words, lambda w: F.array(part(F.regexp_extract(w, stem, 0), 5), part(F.regexp_replace(w, stem, ""), None)))
             ),
         )
         .otherwise(F.array(part(value, 7)))
@@ -143,15 +159,22 @@ def _last_digit(card: Column, head: Column) -> Column:
     return F.pmod(rest, F.lit(10)).cast("string")
 
 
-def may_hold(text: Column) -> Column:
-    """A quick test that all texts with personal data pass."""
-    signs = F.regexp_like(text, F.lit(r"@|\d[\d .()-]{6}"))
-    return functools.reduce(lambda found, title: found | F.contains(text, F.lit(title)), TITLES, signs)
+def pattern_for(text: Column) -> Column:
+    """The pattern of all personal data in this text, its own names included; null if it has none."""
+    names = F.regexp_extract_all(text, F.lit(NAMED), F.lit(0))
+    words = F.transform(names, lambda n: F.regexp_extract_all(F.regexp_replace(n, f"^{TITLE}", ""), F.lit(r"[\p{L}'’]+"), F.lit(0)))
+
+    def with_names(words: Column) -> Column:
+        word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(")"))
+        own = F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit(f")*{END}"))
+        return F.when(F.size(words) > 0, own).when(F.regexp_like(text, F.lit(SIGNS)), F.lit(ANY))
+
+    return _with(F.array_distinct(F.flatten(words)), with_names)
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a found value."""
-    return F.coalesce(*(F.when(F.regexp_like(value, F.lit(f"^(?:{p})$")), F.lit(k)) for k, p in PATTERNS.items()))
+    """The kind of a found value; what has no other form is a name."""
+    return F.coalesce(*(F.when(F.regexp_like(value, F.lit(f"^(?:{p})$")), F.lit(k)) for k, p in PATTERNS.items()), F.lit("name"))
 
 
 def surrogate(value: Column, key: int = KEY) -> Column:
@@ -174,12 +197,13 @@ def surrogate(value: Column, key: int = KEY) -> Column:
 
 def replace_personal_data(text: Column, key: int = KEY) -> Column:
     """The text with surrogates for all personal data; null stays null."""
-    return replace_all(text, ANY, lambda value: surrogate(value, key), may_hold(text))
+    return _with(pattern_for(text), lambda p: replace_all(text, p, lambda value: surrogate(value, key), p.isNotNull()))
 
 
 def collisions(docs: DataFrame, key: int = KEY) -> DataFrame:
     """Surrogates that stand for several values, upper and lower case aside."""
-    value = F.explode(F.transform(find_all(F.col("text"), ANY, likely=may_hold(F.col("text"))), lambda x: x["value"])).alias("value")
+    found = _with(pattern_for(F.col("text")), lambda p: F.when(p.isNotNull(), F.regexp_extract_all("text", p, F.lit(0))))
+    value = F.explode(found).alias("value")
     return (
         docs.select(value)
         .distinct()
@@ -204,5 +228,5 @@ def replace_in_documents(docs: DataFrame, key: int = KEY) -> DataFrame:
 def anonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with surrogates, and how many values were replaced."""
     docs = read_table(spark, tables_dir, "documents")
-    found = F.when(may_hold(F.col("text")), F.regexp_count("text", F.lit(ANY))).otherwise(0).cast("long")
+    found = F.coalesce(F.regexp_count("text", pattern_for(F.col("text"))), F.lit(0)).cast("long")
     return replace_in_documents(docs.select("doc_id", "text", found.alias("n_replaced")))

@@ -42,7 +42,7 @@ def find_all(text: Column, pattern: str, group: int = 0, likely: Column | None =
     )
 
 
-def replace_all(text: Column, pattern: str, new: Callable[[Column], Column], likely: Column) -> Column:
+def replace_all(text: Column, pattern: str | Column, new: Callable[[Column], Column], likely: Column) -> Column:
     """The text with every match replaced by ``new(match)``; ``likely`` as above."""
     parts = F.transform(
         F.arrays_zip(

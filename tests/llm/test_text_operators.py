@@ -224,6 +224,16 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert [rows[i] for i in (4, 5, 6)] == texts[4:]
 
 
+def test_names_are_replaced_with_and_without_title(spark):
+    texts = ["Mrs Oona Quispel came. Oona Quispel sat; Quispel's hat, Oonas Hut.", "Then Anna Smith met Jürgen.", "Smithy and Annapolis"]
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, texts)).collect()}
+    given, family = rows[0].split()[1:3]
+    assert given != "Oona" and family != "Quispel"
+    assert rows[0] == texts[0].replace("Oona", given).replace("Quispel", family)
+    assert not any(name in rows[1] for name in ("Anna", "Smith", "Jürgen")) and rows[1].startswith("Then ")
+    assert rows[2] == texts[2]
+
+
 def test_toxicity_is_learned_and_tolerates_inserted_signs(spark):
     # Made-up insults stand in for real ones.
     insults = ["grobnik", "fezzwort", "plomdug"]
