@@ -33,17 +33,24 @@ KEY = 7_046_029_254_386_353_131
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señora", "Señor", "Г-жа", "Г-н", "Κύριος", "Κυρία")
+#: Numbers without a country code: French pairs, German and British area codes, Spanish groups.
+NATIONAL = (
+    r"(?<![\w.,+/-])(?:0[1-9](?<pair>[ .-]?)\d{2}(?:\k<pair>\d{2}){3}(?!\d)"
+    r"|(?!\d{3}-\d\d-\d{4}(?!\d))(?=\(?0(?:[ ()/-]{0,3}\d){7})(?:\(0\d{1,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))\d{2,8}(?:[ -]\d{2,5})*(?!\d)|01[5-7]\d{8,9}(?!\d)"
+    r"|(?<!\d )(?:[6-9]\d{2}(?<three>[ -])\d{3}\k<three>\d{3}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})(?!\d|[ -]\d{3}))"
+)
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{M}0-9._%+-])[\p{L}\p{M}0-9._%+-]++@[\p{L}\p{M}0-9-]+(?:\.[\p{L}\p{M}0-9-]+)*\.[\p{L}\p{M}]{2,}",
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-    r"|(?<![\w(])\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?(?![\w-])",
+    r"|(?<![\w(])\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+    rf"|{NATIONAL}",
+    "card": r"(?<![\w.-])\d{4}(?<by>[ -]?)\d{4}\k<by>\d{4}\k<by>\d{4}(?:\k<by>\d{1,3})?(?![\w-])",
     "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
 ANY = "|".join(PATTERNS.values())
 #: A quick test that all texts with such data pass.
-SIGNS = r"@|\d[\d .()-]{6}"
+SIGNS = r"@|\d[\d .()/-]{6}"
 
 
 def _one_of(words: Iterable[str]) -> str:
@@ -119,7 +126,7 @@ def _parts(value: Column, kind: Column, key: int) -> Column:
     def part(text: Column, number: int | None) -> Column:
         return F.struct(text.alias("text"), F.lit(None if number is None else key + number).cast("long").alias("key"))
 
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\(?0)", 0)
     words = F.regexp_extract_all(value, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
     stem = r"^..+(?=.$)|^..?$"
     return (
@@ -129,7 +136,7 @@ def _parts(value: Column, kind: Column, key: int) -> Column:
                 part(F.substring_index(value, "@", 1), 1),
                 part(F.lit("@"), None),
                 part(F.regexp_extract(value, r"@(.*)\.", 1), 2),
-                part(F.regexp_extract(value, r"\.[A-Za-z]+$", 0), None),
+                part(F.regexp_extract(value, r"\.[^.]+$", 0), None),
             ),
         )
         .when(kind == "phone", F.array(part(code, None), part(F.substr(value, F.length(code) + 1), 3)))

@@ -234,6 +234,17 @@ def test_names_are_replaced_with_and_without_title(spark):
     assert rows[2] == texts[2]
 
 
+def test_addresses_and_numbers_of_other_countries(spark):
+    found = ["jürgen.müller@example.de", "info@müller.de", "030 1234567", "(030) 123 45 67", "030/1234567", "0171 2345678", "01712345678"]
+    found += ["06 12 34 56 78", "0612345678", "06.12.34.56.78", "912 345 678", "91 234 56 78", "612 34 56 78", "+49 30 1234567"]
+    others = ["1 912 345 678 901", "2024-01-02", "01-02-2024", "1.912.345.678", "0.12345678"]
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, [f"so {x}, ja" for x in found + others])).collect()}
+    for i, value in enumerate(found):
+        new = rows[i][3:-4]
+        assert len(new) == len(value) and new[:6] != value[:6], (value, new)
+    assert [rows[i][3:-4] for i in range(len(found), len(rows))] == others
+
+
 def test_toxicity_is_learned_and_tolerates_inserted_signs(spark):
     # Made-up insults stand in for real ones.
     insults = ["grobnik", "fezzwort", "plomdug"]
