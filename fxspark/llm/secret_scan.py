@@ -4,7 +4,9 @@ Known forms are found by pattern. Every other long string of letters, digits
 and the signs of base64 is given the smallest encoding that it fits, and a
 battery of tests asks whether its characters could be drawn at random from that
 alphabet: a chi-squared test of uniformity, a runs test around the alphabet's
-middle, and the correlation of neighbouring characters.
+middle, and the correlation of neighbouring characters. A string that mixes the
+signs of both forms of base64, as paths do, is cut at the signs of either form,
+and the parts are tested.
 
 The three p-values are combined into one. For random strings it is uniform
 between 0 and 1, for ordinary ones it is close to 0. Among strings of one
@@ -26,6 +28,8 @@ ASSIGN = r"""(?i)(?=[apst])(?:password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: Parts of a candidate that fit one form of base64.
+PARTS = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings from the smallest alphabet to the largest.
@@ -51,6 +55,32 @@ def encoding(value: Column) -> Column:
     return F.coalesce(*fits)
 
 
+def fitting(found: Column) -> Column:
+    """The found strings, with those that fit no encoding replaced by their parts that do."""
+
+    def parts(o: Column) -> Column:
+        every = F.concat(*(find_all(o["value"], pattern) for pattern in PARTS))
+        moved = F.transform(
+            every, lambda x: F.struct((o["start"] + x["start"]).alias("start"), (o["start"] + x["end"]).alias("end"), x["value"].alias("value"))
+        )
+        return F.when(encoding(o["value"]).isNotNull(), F.array(o)).otherwise(F.array_distinct(moved))
+
+    return F.flatten(F.transform(found, parts))
+
+
+def merged(spans: Column) -> Column:
+    """Spans of start and end in order, overlapping ones as one."""
+    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
+
+    def step(done: Column, x: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        both = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
+        joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(both))
+        return F.when(x["start"] < last["end"], joined).otherwise(F.concat(done, F.array(x)))
+
+    return F.aggregate(F.array_sort(spans), none, step)
+
+
 def above(z: Column) -> Column:
     """Upper tail of the normal distribution, within 0.0002."""
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
@@ -154,7 +184,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", accepted: float = ACCEPTE
     known = keep(known.withColumn("others", free).withColumn("row", F.monotonically_increasing_id()), "secret-spans")
     tested = keep(
         randomness(
-            known.select("row", F.explode("others").alias("o"))
+            known.select("row", F.explode(fitting(F.col("others"))).alias("o"))
             .select("row", "o.*", encoding(F.col("o.value")).alias("encoding"))
             .where("encoding is not null")
         ).withColumn("length_class", length_class(F.col("value"))),
@@ -166,7 +196,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", accepted: float = ACCEPTE
     more = (
         tested.where(random)
         .groupBy("row")
-        .agg(F.collect_list(F.struct(F.lit(3).alias("kind"), "start", "end")).alias("more"))
+        .agg(of_kind(3, merged(F.collect_list(F.struct("start", "end")))).alias("more"))
     )
     every = F.concat("known", F.coalesce("more", F.expr("cast(array() as array<struct<kind: int, start: int, end: int>>)")))
     ordered = F.array_sort(F.transform(every, lambda x: F.struct(x["start"], x["kind"], x["end"])))

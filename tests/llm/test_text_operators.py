@@ -201,6 +201,15 @@ def test_secrets_are_found(spark, nothing):
     assert not any(rows[i] for i in range(306, 356))
 
 
+def test_random_keys_in_paths_are_found(spark):
+    chosen = random.Random(5)
+    keys = ["".join(chosen.choice(secret_scan.ALPHABETS["base62"]) for _ in range(32)) for _ in range(200)]
+    texts = [f"see example.com/my-app/T0Zk3/{k} there" for k in keys] + ["example.com/my-app/some_page/of-many-words-in-a-row"]
+    rows = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(docs_df(spark, texts)).collect()}
+    assert sum(any(kind == "random" and start <= 29 and end == 61 for kind, start, end in rows[i]) for i in range(200)) > 180
+    assert all(len(rows[i]) <= 1 for i in range(200)) and not rows[200]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = [
         "ann.lee7@mail.example.com, ANN.LEE7@MAIL.EXAMPLE.COM; bob.lee7@mail.example.com",
