@@ -13,7 +13,9 @@ between 0 and 1, for ordinary ones it is close to 0. Among strings of one
 encoding and one length class, the density in the upper half therefore tells
 how many random strings to expect above any threshold, and what is found beyond
 that number is ordinary. The threshold of each class is the lowest one at which
-the estimated share of ordinary strings stays within the accepted rate.
+the estimated share of ordinary strings stays within the accepted rate. Where few
+strings are random, that share cannot be estimated: room is then left for
+``FEWEST`` random strings, none of them below ``LEAST_P``.
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ ALPHABETS = {
 }
 LEVELS = 50
 ACCEPTED = 0.05
+FEWEST, LEAST_P = 2, 0.06
 
 
 def encoding(value: Column) -> Column:
@@ -140,19 +143,21 @@ def length_class(value: Column) -> Column:
 def thresholds(tested: DataFrame, accepted: float = ACCEPTED) -> dict[tuple[str, int], float]:
     """The least p of each encoding and length class that counts as random.
 
-    Counts at most ``LEVELS`` rows for each class. Classes without any random
-    strings to be expected have no threshold.
+    Collects at most ``LEVELS`` rows for each class. Copies of a string count once,
+    so that a secret in many documents does not look like many ordinary strings.
     """
     level = F.least(F.lit(LEVELS - 1), F.floor(F.col("p") * LEVELS)).cast("int").alias("level")
+    strings = tested.select("encoding", "length_class", "value", level).distinct()
     counts: dict[tuple[str, int], list[int]] = {}
-    for row in tested.groupBy("encoding", "length_class", level).agg(F.count("*").alias("n")).collect():
+    for row in strings.groupBy("encoding", "length_class", "level").agg(F.count("*").alias("n")).collect():
         counts.setdefault((row.encoding, row.length_class), [0] * LEVELS)[row.level] = row.n
     found = {}
     for key, by_level in counts.items():
-        density = sum(by_level[LEVELS // 2 :]) / (LEVELS - LEVELS // 2)
-        for level in range(LEVELS):
+        density = max(FEWEST / LEVELS, sum(by_level[LEVELS // 2 :]) / (LEVELS - LEVELS // 2))
+        few = density * LEVELS * accepted < 1
+        for level in range(round(LEAST_P * LEVELS) if few else 0, LEVELS):
             seen = sum(by_level[level:])
-            if density and seen - density * (LEVELS - level) <= accepted * seen:
+            if seen - density * (LEVELS - level) <= accepted * seen:
                 found[key] = level / LEVELS
                 break
     return found
