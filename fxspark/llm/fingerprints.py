@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.hashing import gram_hashes, prefix_sums, span_hashes, window_minima
 from fxspark.llm.tables import read_table
 
-GRAM, WINDOW = 20, 81
+GRAM, WINDOW = 8, 8
 ROWS_PER_BLOCK, MOST_BLOCKS = 500, 20_000
 
 
@@ -41,9 +41,20 @@ def winnow(text: str, k: int = GRAM, w: int = WINDOW) -> tuple[np.ndarray, np.nd
     return (hashes[at] >> np.uint64(32)).astype(np.uint32), at
 
 
-def written(hashes: np.ndarray, at: np.ndarray) -> str:
-    """A fingerprint as text: 8 hex digits of hash and 8 of position each."""
-    return np.stack([hashes.astype(">u4"), at.astype(">u4")], axis=1).tobytes().hex()
+def written(hashes: np.ndarray, at: np.ndarray) -> bytes:
+    """A fingerprint in five bytes for each hash: the hash and the distance from the position before.
+
+    Neighbouring windows keep hashes at most ``WINDOW`` apart, so one byte holds the distance.
+    """
+    kept = np.zeros(len(at), [("hash", ">u4"), ("step", "u1")])
+    kept["hash"], kept["step"] = hashes, np.diff(at, prepend=0)
+    return kept.tobytes()
+
+
+def read(fingerprint: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of a written fingerprint."""
+    kept = np.frombuffer(fingerprint, [("hash", ">u4"), ("step", "u1")])
+    return kept["hash"].astype(np.uint32), np.cumsum(kept["step"], dtype=np.int64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -121,7 +132,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return beside_next(docs).mapInPandas(
         rows,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
         "near_edited double, near_next double",
     )
 

@@ -105,6 +105,15 @@ def test_shared_passages_share_a_fingerprint():
     assert len(fingerprints.winnow(None)[0]) == 0 and len(fingerprints.winnow("ab")[0]) == 1
 
 
+def test_short_texts_share_hashes_with_their_edited_form():
+    for i in range(200):
+        text, other = prose(i, 9)[:40], prose(i + 1000, 9)
+        own, edited = fingerprints.winnow(text), fingerprints.winnow(text[:20] + other[:20])
+        assert fingerprints.likeness(own[0], edited[0]) > 0
+        hashes, at = fingerprints.read(fingerprints.written(*own))
+        assert hashes.tolist() == own[0].tolist() and at.tolist() == own[1].tolist()
+
+
 def test_every_document_meets_the_next(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(fingerprints, "ROWS_PER_BLOCK", 3)
     texts = [None, "", *(prose(i, 30) for i in range(15)), "漢字"]
@@ -210,6 +219,18 @@ def test_random_keys_in_paths_are_found(spark):
     assert all(len(rows[i]) <= 1 for i in range(200)) and not rows[200]
 
 
+def test_a_secret_alone_in_its_class_is_found(spark):
+    chosen = random.Random(6)
+    keys = ["".join(chosen.choice(letters) for _ in range(n)) for letters in (secret_scan.ALPHABETS["base62"],) for n in (30, 60, 120, 240, 500) * 6]
+    strings = spark.createDataFrame([(k, "base62") for k in keys], "value string, encoding string")
+    tested = secret_scan.randomness(strings).withColumn("length_class", secret_scan.length_class(F.col("value"))).collect()
+    low = next(r for r in tested if 0.05 < r.p < 0.45)
+    alone = spark.createDataFrame([low] * 5)
+    assert secret_scan.thresholds(alone)[low.encoding, low.length_class] <= low.p
+    word = spark.createDataFrame([low.asDict() | {"p": 0.001}])
+    assert secret_scan.thresholds(word)[low.encoding, low.length_class] > 0.001
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = [
         "ann.lee7@mail.example.com, ANN.LEE7@MAIL.EXAMPLE.COM; bob.lee7@mail.example.com",
