@@ -1,8 +1,10 @@
 """Toxicity scores from a subsequence string kernel and a support vector machine.
 
 Two words are similar if they share subsequences of three characters; each
-character skipped inside a subsequence lowers its weight. The kernel therefore
-still sees an insult with inserted, dropped or swapped characters. Nyström
+character skipped inside a subsequence lowers its weight. A word's edges count as
+characters, so short words keep more in common when one letter changes. The kernel
+therefore still sees an insult with inserted, dropped or swapped characters; letters
+put between all others are also read past. Nyström
 landmarks are the words most typical of toxic training texts. A text is
 described by its best match with every landmark over all its sentences, and a
 linear support vector machine on these features is fitted to the labels.
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from fxspark.llm.tables import keep, read_table
 
 LANDMARKS, MOST_TRAINING_ROWS = 160, 12_000
-LEAST_MATCH, REJECT = 0.35, 0.3
+LEAST_MATCH, REJECT = 0.2, 0.3
 LONGEST, DECAY = 24, 0.6
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 1_000, 1_000
 STEPS = ((1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 2))  # distances of the three characters, characters skipped
+EDGE = "\x01"
 LETTERS = set("abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
 OUTSIDE = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
@@ -58,10 +61,17 @@ def readings(token: str) -> list[str]:
     return [x[at : at + LONGEST] for x in found for at in range(0, max(1, len(x) - half), half)]
 
 
+def between(token: str) -> list[str]:
+    """Every other character of a token, in case something stands between all its letters."""
+    return [token[::2]] if 7 <= len(token) <= LONGEST else []
+
+
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, subsequence number and weight of all weighted subsequences."""
-    codes = np.array(words, f"U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST).astype(np.int64)
-    codes = np.where(codes == 0, 0, np.where((codes > 96) & (codes < 123), codes - 96, 27 + codes % 37))
+    size = LONGEST + 2
+    codes = np.array([EDGE + w + EDGE for w in words], f"U{size}").view(np.uint32).reshape(len(words), size).astype(np.int64)
+    letters = np.where((codes > 96) & (codes < 123), codes - 96, 27 + codes % 36)
+    codes = np.where(codes == 0, 0, np.where(codes == ord(EDGE), 63, letters))
     parts = []
     for first, second, skipped in STEPS:
         last = codes[:, first + second :]
@@ -116,7 +126,7 @@ class Landmarks:
         vocabulary = list(set().union(*each))
         close: dict[str, np.ndarray] = {}
         for lo in range(0, len(vocabulary), WORDS_AT_ONCE):
-            said = [(token, word) for token in vocabulary[lo : lo + WORDS_AT_ONCE] for word in readings(token)]
+            said = [(token, word) for token in vocabulary[lo : lo + WORDS_AT_ONCE] for word in readings(token) + between(token)]
             match = self.match([word for _, word in said])
             for i in np.flatnonzero(match.any(1)):
                 token = said[i][0]

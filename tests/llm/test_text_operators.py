@@ -286,6 +286,14 @@ def test_toxicity_is_learned_and_tolerates_inserted_signs(spark):
     assert [rows[i] >= toxicity.REJECT for i in range(6)] == [True] * 3 + [False] * 3, rows
 
 
+def test_altered_short_words_still_match():
+    # Mild insults, altered for the test.
+    words = toxicity.Landmarks(["trash", "clown", "loser", "moron", "scum"])
+    texts = ["tr*sh", "cl*wn", "lo*er", "mo*on", "scxum"]
+    assert (np.diag(words.describe(texts)) > 0.15).all()
+    assert (np.diag(words.describe(["txrxaxsxh", "cxlxoxwxn", "lxoxsxexr", "mxoxrxoxn", "sxcxuxm"])) > 0.9).all()
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
     assert 0 <= model.score(["anything", None])[0] <= 1
