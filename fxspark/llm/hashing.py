@@ -44,6 +44,14 @@ def prefix_sums(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
+_SECOND = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def second_codes(codes: np.ndarray) -> np.ndarray:
+    """Other numbers for bytes, so that ``prefix_sums`` of them gives a second, independent hash."""
+    return _SECOND[codes]
+
+
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end); equal spans have equal hashes."""
     _, down = _Powers.of(len(sums))
