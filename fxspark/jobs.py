@@ -13,12 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxspark.operators import comovement
+from fxspark.operators import comovement, regimes, versions
 from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, rate_gaps, stale_currencies, streak_flags
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
-from fxspark.plans import backtest, history, loading, momentum, publish, report, restatement
+from fxspark.plans import backtest, history, loading, momentum, publish, report, restatement, screening
 from fxspark.plans.pipeline import run_daily
 from fxspark.session import checkpoint_root, fresh_folder
 from fxspark.sources import catalog
@@ -26,7 +26,7 @@ from fxspark.sources.feed import feed_cells, read_feed
 from fxspark.sources.raw_zone import land_raw, read_raw_zone
 from fxspark.sources.kept_state import matching_state
 from fxspark.sources.tables import read_currency, read_rates, read_table, store_path, table_path
-from fxspark.streaming import feed_stream, incremental
+from fxspark.streaming import alerts, feed_stream, incremental
 
 # Landings of one such period are committed together by the resumable replay:
 # the most work that a restart redoes.
@@ -100,6 +100,11 @@ def currency_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.currency_name_changes(_feed(spark, tables_dir), read_currency(spark, tables_dir))
 
 
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered or stored rate with the time span in which it was the latest known."""
+    return versions.rate_versions(_feed(spark, tables_dir), read_rates(spark, tables_dir))
+
+
 # Series analytics.
 
 
@@ -163,6 +168,11 @@ def co_moving_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comovement.co_moving_currencies(read_rates(spark, tables_dir))
 
 
+def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of each currency's history with their own level of volatility."""
+    return regimes.volatility_regimes(read_rates(spark, tables_dir))
+
+
 def yesterday_ranks(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
     """Ranks by mean streak gain on history before the report date (default today)."""
     return report.yesterday_ranks(read_rates(spark, tables_dir), report_date or report.job_date(spark))
@@ -276,6 +286,13 @@ def resume_feed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.final_rates(spark, store)
 
 
+def load_screened_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed copy, then repair or leave out wildly wrong rates; returns the screened series."""
+    series = loading.final_rates(spark, _replayed_store(spark, tables_dir))
+    screened, _quarantine = screening.write_screened(series, _feed(spark, tables_dir), fresh_folder(spark, "screened"))
+    return screened
+
+
 def daily_load_and_report(spark: SparkSession, tables_dir: str, report_date: dt.date | None = None) -> DataFrame:
     """The daily job on the most recently landed copy; returns the published report."""
     store = _layered_store(spark, tables_dir, fresh_folder(spark, "daily-store"))
@@ -333,6 +350,11 @@ def leaderboard_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.leaderboard_backtest(read_rates(spark, tables_dir))
 
 
+def leaderboard_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean lead of the daily top 10 over all others in the following week, with confidence limits."""
+    return backtest.mean_gap_confidence(leaderboard_backtest(spark, tables_dir))
+
+
 # Streams.
 
 
@@ -359,6 +381,15 @@ def streaming_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.final_rates(spark, store)
 
 
+def streak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed feed into a store and return the alerts on streaks of five days."""
+    store = _layered_store(spark, tables_dir, fresh_folder(spark, "alert-store"))
+    folder, glob = _stream_location(spark, tables_dir, FEED)
+    stream = feed_stream.read_feed_stream(spark, folder, glob)
+    alerts.run_alert_stream(spark, stream, store, f"{store.path}/_stream_checkpoint")
+    return alerts.read_alerts(spark, store).select(alerts.ALERT_COLUMNS)
+
+
 def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the rate table through the incremental metrics state; return the ranking."""
     state = fresh_folder(spark, "incremental-metrics")

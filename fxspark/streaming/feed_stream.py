@@ -15,6 +15,8 @@ store batch ``k + 1`` (batch 0 holds the seeded tables):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,14 @@ def load_micro_batch(spark: SparkSession, store: RateStore | str):
     return load
 
 
-def run_feed_stream(spark: SparkSession, stream: DataFrame, store: RateStore | str, checkpoint: str) -> None:
-    """Load everything available on ``stream`` into ``store``, then stop.
+def run_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Call ``step`` for each micro-batch of everything available on ``stream``, then stop.
 
-    Uses the ``availableNow`` trigger: all files present at start are loaded
-    in micro-batches, and the query ends. Running it again later loads only
-    files that arrived since, because progress is kept in ``checkpoint``.
+    Progress is kept in ``checkpoint``, so a later call takes only files that
+    arrived since.
     """
     query = (
-        stream.writeStream.foreachBatch(load_micro_batch(spark, store))
+        stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,3 +63,8 @@ def run_feed_stream(spark: SparkSession, stream: DataFrame, store: RateStore | s
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_feed_stream(spark: SparkSession, stream: DataFrame, store: RateStore | str, checkpoint: str) -> None:
+    """Load everything available on ``stream`` into ``store``, then stop."""
+    run_batches(stream, load_micro_batch(spark, store), checkpoint)

@@ -1,9 +1,13 @@
+import datetime as dt
 import random
+from decimal import Decimal
+
+import pytest
 
 from fxspark.plans import loading
 from fxspark.plans.momentum import momentum_ranking
 from fxspark.schemas import CURRENCY_SCHEMA, FEED_SCHEMA, RATES_SCHEMA
-from fxspark.streaming import feed_stream, incremental
+from fxspark.streaming import alerts, feed_stream, incremental
 
 from series_cases import SERIES, rate_rows, rates_df
 from test_loading import FEED_ROWS, STORED_CURRENCY, STORED_RATES, sequential_replay, store_state
@@ -80,3 +84,54 @@ def test_reexecuted_micro_batches_change_nothing(spark, tmp_path):
     incremental.update_metrics(spark, rates_df(spark, rows[20:]), state, 1)
     want = {tuple(r) for r in momentum_ranking(rates_df(spark, rows)).collect()}
     assert {tuple(r) for r in incremental.current_ranking(spark, state).collect()} == want
+
+
+def expected_alerts(rows, stored, days):
+    """Alerts by following the runs one after another over made-up feed rows."""
+    series, found = {}, {}
+    for symbol, date, rate in stored:
+        series.setdefault(symbol, {})[date] = rate
+    for landed_at, name in sorted({(r[1], r[0]) for r in rows}):
+        gained = set()
+        for _, _, _, date, symbol, _, rate in sorted(r for r in rows if r[:2] == (name, landed_at)):
+            date = dt.date.fromisoformat(date)
+            if date not in series.setdefault(symbol, {}):
+                series[symbol][date] = Decimal(rate)
+                gained.add(symbol)
+        for symbol in gained:
+            dates = sorted(series[symbol])
+            first = len(dates) - 1
+            while first and series[symbol][dates[first]] > series[symbol][dates[first - 1]]:
+                first -= 1
+            length = len(dates) - first
+            if length > 1 and length >= days:
+                found.setdefault((symbol, dates[first + 1]), (dates[-1], length, name, landed_at))
+    return {(*key, *value) for key, value in found.items()}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, 50])
+def test_alerts_do_not_depend_on_arrivals(spark, tmp_path, files_per_batch):
+    pick = random.Random(8)
+    start = dt.datetime(2024, 3, 1)
+    stored = [(s, start.date() - dt.timedelta(n), Decimal(5 - n)) for s in ("AAA", "BBB") for n in (1, 2)]
+    rows, late = [], []
+    for i in range(12):
+        landed_at = start + dt.timedelta(days=i)
+        for line, symbol in enumerate(("AAA", "BBB", "CCC")):
+            # Some days are delivered late, and then join or split streaks.
+            row = (str(landed_at.date()), symbol, None, str(i + 10 if pick.random() < 0.85 else 1))
+            late.append(row)
+            if pick.random() < 0.75:
+                rows.append((f"f{i}.csv", landed_at, line, *row))
+        rows.append((f"f{i}.csv", landed_at, 9, *pick.choice(late)))
+    for i in range(12):
+        lines = [r for r in rows if r[0] == f"f{i}.csv"]
+        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / f"copy-{i:02d}"))
+    store = loading.attach_store(
+        spark, str(tmp_path / "store"), spark.createDataFrame(STORED_CURRENCY, CURRENCY_SCHEMA), rates_df(spark, stored)
+    )
+    for _ in range(2):  # The second call finds nothing new.
+        stream = feed_stream.read_feed_stream(spark, str(tmp_path / "landing") + "/*", files_per_batch=files_per_batch)
+        alerts.run_alert_stream(spark, stream, store, str(tmp_path / "checkpoint"), days=4)
+    got = [tuple(r) for r in alerts.read_alerts(spark, store).select(alerts.ALERT_COLUMNS).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected_alerts(rows, stored, 4) and len(got) > 2
