@@ -1,18 +1,16 @@
 """Momentum metrics kept up to date as rate rows stream in, late rows included.
 
-Rows may arrive in any order: a late row can split a streak or join two, so
-the metrics of its currency must be recomputed, never patched. Each
-micro-batch therefore:
-
-1. appends its rows to the kept series (partition ``batch=k`` of the state);
-2. recomputes the metrics of the currencies it touched, over their whole
-   kept series, with the series kernel;
-3. writes those currencies' metrics as partition ``batch=k`` of the metrics
-   state (a currency without a rise gets an empty row, so it is dropped).
-
-The current metrics of a currency are those of the latest batch that touched
-it; ranks are taken over the current metrics when read. A re-executed
-micro-batch overwrites its own partitions, so a restart repeats nothing.
+The state is one streak summary per currency and year (see
+``operators.streak_summaries``) and the rates themselves, filed by year. Each
+micro-batch
+
+1. appends its rows to the years they belong to;
+2. summarises the currency years it touched again, reading those years only;
+3. writes their summaries as partition ``batch=k``.
+
+The latest summaries of all years merge into the current metrics, so a late row
+that splits or joins streaks is fully reflected at the cost of one year. A
+re-executed micro-batch overwrites its own partitions, so a restart repeats nothing.
 """
 
 from __future__ import annotations
@@ -23,36 +21,39 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fxspark.operators.ranking import rank_momentum
-from fxspark.operators.streaks import momentum_metrics
+from fxspark.operators.streak_summaries import (
+    PERIOD,
+    SUMMARY_TYPE,
+    metrics_from_summaries,
+    period_of,
+    summarise_periods,
+)
 from fxspark.plans.momentum import RANKING_COLUMNS
-from fxspark.schemas import METRIC4_TYPE, RATES_SCHEMA
+from fxspark.schemas import RATES_SCHEMA
+from fxspark.streaming.feed_stream import run_batches
 
 SYMBOL = "currency_symbol"
+DATE = "rate_date"
 BATCH = "batch"
 
-METRICS_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField(SYMBOL, T.StringType()),
-        T.StructField("avg_cons_pos_days", METRIC4_TYPE),
-        T.StructField("avg_cons_perc_change", METRIC4_TYPE),
-        T.StructField(BATCH, T.LongType()),
-    ]
+SERIES_STATE_SCHEMA = T.StructType(
+    [*RATES_SCHEMA.fields, T.StructField(PERIOD, T.IntegerType()), T.StructField(BATCH, T.LongType())]
 )
-SERIES_STATE_SCHEMA = T.StructType(list(RATES_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
+SUMMARIES_STATE_SCHEMA = f"{SYMBOL} string, {PERIOD} int, summary {SUMMARY_TYPE}, {BATCH} bigint"
 
 
-def _write_partition(df: DataFrame, path: str, batch: int) -> None:
+def _write_partition(df: DataFrame, path: str, batch: int, *by: str) -> None:
     (
         df.withColumn(BATCH, F.lit(batch).cast("long"))
-        .hint("rebalance", SYMBOL)
+        .hint("rebalance", *(by or [SYMBOL]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*by, BATCH)
         .parquet(path)
     )
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -60,27 +61,23 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def update_metrics(spark: SparkSession, rows: DataFrame, state: str, batch: int) -> None:
-    """Fold one batch of rate rows into the kept series and metrics."""
-    series_path, metrics_path = f"{state}/series", f"{state}/metrics"
-    _write_partition(rows.select(*RATES_SCHEMA.fieldNames()), series_path, batch)
-    series = _read(spark, series_path, SERIES_STATE_SCHEMA).where(F.col(BATCH) <= batch)
-    touched = rows.select(SYMBOL).where(F.col(SYMBOL).isNotNull()).distinct()
-    affected = series.join(touched, [SYMBOL], "left_semi")
-    metrics = momentum_metrics(affected.drop(BATCH))
-    current = touched.join(metrics, [SYMBOL], "left")
-    _write_partition(current, metrics_path, batch)
+    """Fold one batch of rate rows into the kept series and summaries."""
+    series_path = f"{state}/series"
+    known = rows.where(F.col(SYMBOL).isNotNull() & F.col(DATE).isNotNull()).withColumn(PERIOD, period_of(DATE))
+    _write_partition(known.select(*RATES_SCHEMA.fieldNames(), PERIOD), series_path, batch, PERIOD)
+    touched = known.select(SYMBOL, PERIOD).distinct()
+    # The few years of the batch choose the folders that are read.
+    years = [row[PERIOD] for row in touched.select(PERIOD).distinct().toLocalIterator()]
+    series = _read(spark, series_path, SERIES_STATE_SCHEMA).where(F.col(PERIOD).isin(years) & (F.col(BATCH) <= batch))
+    summaries = summarise_periods(series.join(touched, [SYMBOL, PERIOD], "left_semi").select(*RATES_SCHEMA.fieldNames()))
+    _write_partition(summaries, f"{state}/summaries", batch)
 
 
 def current_ranking(spark: SparkSession, state: str) -> DataFrame:
-    """Momentum ranking over every currency's latest metrics."""
-    kept = _read(spark, f"{state}/metrics", METRICS_STATE_SCHEMA)
-    latest = kept.groupBy(SYMBOL).agg(
-        F.max_by(F.struct("avg_cons_pos_days", "avg_cons_perc_change"), F.col(BATCH)).alias("_m")
-    )
-    metrics = latest.select(SYMBOL, "_m.avg_cons_pos_days", "_m.avg_cons_perc_change").where(
-        F.col("avg_cons_pos_days").isNotNull()
-    )
-    return rank_momentum(metrics).select(*RANKING_COLUMNS)
+    """Momentum ranking over the latest summaries of every currency."""
+    kept = _read(spark, f"{state}/summaries", SUMMARIES_STATE_SCHEMA)
+    latest = kept.groupBy(SYMBOL, PERIOD).agg(F.max_by("summary", BATCH).alias("summary"))
+    return rank_momentum(metrics_from_summaries(latest)).select(*RANKING_COLUMNS)
 
 
 def read_rate_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -99,12 +96,4 @@ def run_incremental_metrics(spark: SparkSession, stream: DataFrame, state: str,
     def fold(batch: DataFrame, batch_id: int) -> None:
         update_metrics(spark, batch, state, batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_batches(stream, fold, checkpoint)

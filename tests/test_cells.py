@@ -97,3 +97,21 @@ def test_line_ends_are_not_part_of_a_value(spark):
     df = spark.createDataFrame([("2024-01-01\n", "1.5\n"), ("2024-01-01", "0e50"), ("2024-01-01", "-0.0E-9")], "d string, r string")
     got = [tuple(r) for r in df.select(parse_feed_date("d").isNull(), parse_feed_rate("r").cast("double")).collect()]
     assert got == [(True, None), (False, 0.0), (False, 0.0)]
+
+
+def test_large_csv_files_are_split_with_the_same_line_numbers(spark, tmp_path):
+    """Made-up files: one without line breaks in cells, one with some, one with only a header."""
+    want = set()
+    for name, cell in (("plain+ file.csv", "Name"), ("broken.csv", "two\nlines"), ("empty.csv", None)):
+        lines = [(f"n{i} {cell}", i) for i in range(400)] if cell else []
+        want |= {(name, i + 1, text, str(rate)) for i, (text, rate) in enumerate(lines)}
+        rows = "".join(f'AAA,2024-01-01,"{text}",{rate}\n' for text, rate in lines)
+        (tmp_path / name).write_text("currency,date,currency_name,exchange_rate\n" + rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_csv_files(spark, str(tmp_path))
+        got = {(r.source_file, r.line_no, r.currency_name, r.exchange_rate) for r in rows.collect()}
+        assert spark.read.csv(str(tmp_path / "plain+ file.csv")).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want

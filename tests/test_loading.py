@@ -1,6 +1,7 @@
 import datetime as dt
 import glob
 import os
+import random
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
@@ -301,6 +302,27 @@ def test_lasting_views_show_later_loads_in_other_sessions(spark, tmp_path, feed)
     spark.sql("DROP DATABASE fx_test_views CASCADE")
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_lasting_views_equal_the_report(spark, tmp_path, seed):
+    """Made-up series with ties, flat days, negative rates, one date today and one to come."""
+    pick = random.Random(seed)
+    today = dt.date.today()
+    rows = [
+        (a + b, today - dt.timedelta(i), Decimal(pick.choice([-3, -2, -1, 1, 2, 4])))
+        for a in "ABCDEF"
+        for b in "XYZ"
+        for i in range(-1, 12)
+        if pick.random() > 0.2
+    ]
+    rates_df(spark, rows).write.parquet(str(tmp_path / "rates"))
+    database = f"fx_view_rules_{seed}"
+    spark.sql(f"CREATE DATABASE {database}")
+    publish_lasting_views(spark, str(tmp_path / "rates"), database)
+    want = daily_report(rates_df(spark, rows), today).collect()
+    assert sorted(spark.table(f"{database}.report_view").collect()) == sorted(want) and len(want) >= 10
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def test_catalog_tables(spark, tmp_path):
     db = "fx_test_catalog"
     catalog.create_rate_tables(spark, db, str(tmp_path / "db"))

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, streak_flags
+from fxspark.operators.streak_summaries import metrics_from_summaries, summarise_periods
 from fxspark.operators.streaks import momentum_metrics, positive_streaks
 from fxspark.plans.momentum import momentum_leaderboard, momentum_ranking
 from fxspark.plans.report import daily_report, yesterday_ranks
@@ -194,3 +196,19 @@ def test_daily_returns_zero_options(spark):
     assert nulls == [(2, None), (3, D("50.000000000000000"))]
     skipped = [r.rate_date.day for r in daily_returns(rates_df(spark, rows), on_zero="skip").collect()]
     assert skipped == [3]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_merged_summaries_equal_momentum_metrics(spark, seed):
+    """Made-up series over several years, with few rows a year so that streaks cross them."""
+    pick = random.Random(seed)
+    rows = [
+        (symbol, dt.date(year, month, 1), Decimal(pick.choice(rates)))
+        for symbol, rates in {"AAA": range(1, 9), "BBB": range(1, 4), "CCC": [-3, -2, 1, 2], "DDD": [5]}.items()
+        for year in range(2000, 2030)
+        for month in pick.sample(range(1, 13), pick.randint(0, 4))
+    ]
+    rows += [("EEE", dt.date(2000 + i, 1, 1), Decimal(i + 1)) for i in range(20)] + [("FFF", dt.date(2000, 1, 1), Decimal(1))]
+    rates = rates_df(spark, rows)
+    got = metrics_from_summaries(summarise_periods(rates)).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in momentum_metrics(rates).collect()} and len(got) == 4
