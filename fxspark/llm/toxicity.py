@@ -26,7 +26,7 @@ from fxspark.llm.tables import keep, read_table
 LANDMARKS, MOST_TRAINING_ROWS = 160, 12_000
 LEAST_MATCH, REJECT = 0.2, 0.3
 LONGEST, DECAY = 24, 0.6
-TEXTS_AT_ONCE, WORDS_AT_ONCE = 1_000, 1_000
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 250
 STEPS = ((1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 2))  # distances of the three characters, characters skipped
 EDGE = "\x01"
 LETTERS = set("abcdefghijklmnopqrstuvwxyz")
@@ -130,7 +130,8 @@ class Landmarks:
             match = self.match([word for _, word in said])
             for i in np.flatnonzero(match.any(1)):
                 token = said[i][0]
-                close[token] = np.maximum(match[i], close[token]) if token in close else match[i]
+                # A copy, as a view would keep the matches of all these words in memory.
+                close[token] = np.maximum(match[i], close[token]) if token in close else match[i].copy()
         for i, words in enumerate(each):
             for word in words & close.keys():
                 np.maximum(out[i], close[word], out=out[i])
