@@ -10,7 +10,8 @@ compared with those of the same anchor alone.
 Neighbourhoods that are equal as a whole repeat from end to end. The different
 ones of an anchor meet in one shard, whose suffix array and common prefixes tell
 which of their strings repeat. Anchors with too many different neighbourhoods
-for one shard have the hashes of their strings counted across all tasks instead.
+for one shard have two independent hashes of their strings counted across all
+tasks instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.grouping import runs
-from fxspark.llm.hashing import gram_hashes, prefix_sums, span_hashes, window_minima
+from fxspark.llm.hashing import gram_hashes, prefix_sums, second_codes, span_hashes, window_minima
 from fxspark.llm.suffix_arrays import common_prefixes, suffix_array
 from fxspark.llm.tables import keep, read_table
 
@@ -85,8 +86,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, sha
 
     columns = "id long, text_hash long, anchor long, start int, end int, content long"
     every = keep(texts.where(F.octet_length("text") >= length).mapInPandas(cut, columns), "neighbourhoods")
+    # As written tables, both sides of these joins are plain, so Spark can split an anchor that is very common.
     seen_twice = every.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
-    met = keep(every.join(seen_twice, "anchor"), "shared-anchors")
+    met = keep(every.join(keep(seen_twice, "anchors"), "anchor"), "shared-anchors")
     contents = keep(
         met.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*TEXT, "start", "end")).alias("one")),
         "contents",
@@ -141,7 +143,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, sha
             found = []
             for start, data in zip(batch.start, batch.bytes, strict=True):
                 codes = np.frombuffer(data, np.uint8)
-                one, other = (gram_hashes(prefix_sums(c), length).view(np.int64) for c in (codes, codes ^ 255))
+                one, other = (gram_hashes(prefix_sums(c), length).view(np.int64) for c in (codes, second_codes(codes)))
                 found.append((start + np.arange(len(one)), one, other))
             yield _spread(batch, found, ["start", "one", "other"])
 
