@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from fxspark.llm import decontamination, packing, personal_data, similar_texts, toxicity
 from fxspark.llm.tables import keep, read_table
 
+#: Stands for a column of the documents that is itself named score.
+OWN_SCORE = "_score_of_document"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model trained on the folder's labels does not reject."""
-    scored = toxicity.score_texts(docs, toxicity.trained_model(spark, tables_dir))
-    return scored.where(F.col("score") < toxicity.REJECT).select(docs.columns)
+    own = docs.withColumnsRenamed({"score": OWN_SCORE})
+    scored = toxicity.score_texts(own, toxicity.trained_model(spark, tables_dir))
+    kept = scored.where(F.col("score") < toxicity.REJECT).drop("score")
+    return kept.withColumnsRenamed({OWN_SCORE: "score"}).select(docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
