@@ -57,6 +57,7 @@ def test_each_stage_takes_out_its_own_documents(spark, tables):
     assert sorted((r.doc_id for r in rows), key=str) == sorted((clean - {102}) | {None}, key=str)
     text = {r.doc_id: r.text for r in rows}
     assert "ann.lee7" not in text[103] and "@" in text[103]
+    assert all(r.score == 0.5 for r in rows if r.doc_id is not None)
     assert text[1] == prose(1, 60) and text[104] == "" and text[105] is None
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
 
