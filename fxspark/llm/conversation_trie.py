@@ -68,7 +68,7 @@ def in_containers(found: DataFrame, most: int) -> DataFrame:
 
     A path that ends above its container's depth belongs to the burst node itself.
     """
-    placed = found.withColumns({"head": F.unhex(F.lit("")), "depth": F.lit(0)})
+    placed = found.withColumns({"head": _prefix(F.col("path"), F.lit(0)), "depth": F.lit(0)})
     turns = F.least(F.octet_length("low"), F.octet_length("high")) / ID
     same = F.filter(F.sequence(F.lit(0), turns.cast("int")), lambda d: _prefix(F.col("low"), d) == _prefix(F.col("high"), d))
     while True:

@@ -7,17 +7,15 @@ passage of at least ``w + k - 1`` characters therefore share a kept hash.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from base64 import b64decode, b64encode
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.hashing import gram_hashes, prefix_sums, span_hashes, window_minima
-from fxspark.llm.tables import read_table
 
 GRAM, WINDOW = 8, 8
 ROWS_PER_BLOCK, MOST_BLOCKS = 500, 20_000
@@ -41,22 +39,36 @@ def winnow(text: str, k: int = GRAM, w: int = WINDOW) -> tuple[np.ndarray, np.nd
     return (hashes[at] >> np.uint64(32)).astype(np.uint32), at
 
 
-def written(hashes: np.ndarray, at: np.ndarray) -> bytes:
-    """A fingerprint in five bytes for each hash: the hash and the distance from the position before.
+def written(hashes: np.ndarray, at: np.ndarray) -> str:
+    """A fingerprint as text: in base 64, five bytes for each hash and its distance from the one before.
 
     Neighbouring windows keep hashes at most ``WINDOW`` apart, so one byte holds the distance.
     """
     kept = np.zeros(len(at), [("hash", ">u4"), ("step", "u1")])
     kept["hash"], kept["step"] = hashes, np.diff(at, prepend=0)
-    return kept.tobytes()
+    return b64encode(kept.tobytes()).decode()
 
 
-def read(fingerprint: bytes) -> tuple[np.ndarray, np.ndarray]:
+def read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of a written fingerprint."""
-    kept = np.frombuffer(fingerprint, [("hash", ">u4"), ("step", "u1")])
+    kept = np.frombuffer(b64decode(fingerprint), [("hash", ">u4"), ("step", "u1")])
     return kept["hash"].astype(np.uint32), np.cumsum(kept["step"], dtype=np.int64)
 
 
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """Add ``fingerprint`` to documents: the text of their kept hashes and positions.
+
+    Null texts count as empty and have an empty fingerprint; repeated rows have
+    equal ones. A column of that name is replaced.
+    """
+
+    @F.pandas_udf("string")
+    def winnowed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: written(*winnow(text)))
+
+    return docs.withColumn("fingerprint", winnowed(F.coalesce("text", F.lit(""))))
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two fingerprints' distinct hashes; 1 if both are empty."""
     a, b = np.unique(a), np.unique(b)
@@ -95,59 +107,3 @@ def beside_next(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("place", "doc_id", "text")
         .drop("_block")
     )
-
-
-def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it.
-
-    The edited text has the document's second half replaced by the beginning of
-    the next document, which shows how the fingerprint follows an edit. Null
-    texts count as empty; the last document is followed by the first.
-    """
-
-    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        for batch in batches:
-            out = []
-            for doc_id, text, place in batch.itertuples(index=False):
-                text = text or ""
-                visiting = place % 2 == 1
-                if visiting and before is None:
-                    continue
-                now = (doc_id, text, winnow(text))
-                if before:
-                    out.append(_compare(before, now))
-                before = None if visiting else now
-            yield pd.DataFrame(out, columns=names)
-
-    names = [
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    ]
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return beside_next(docs).mapInPandas(
-        rows,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
-        "near_edited double, near_next double",
-    )
-
-
-def _compare(this: tuple, following: tuple) -> tuple:
-    doc_id, text, own = this
-    half = len(text) // 2
-    edited = text[: len(text) - half] + following[1][:half]
-    changed = winnow(edited)
-    return (
-        doc_id,
-        len(text),
-        hashlib.sha256(edited.encode()).hexdigest(),
-        written(*own),
-        written(*changed),
-        likeness(own[0], changed[0]),
-        likeness(own[0], following[2][0]),
-    )

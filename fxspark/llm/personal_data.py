@@ -5,30 +5,36 @@ script, vowels and consonants, a number's country code, a card's checksum
 state, an address's top-level domain, and the last letter of a name, which often
 marks its gender.
 
-Names are found by the title before them or because they are common ones. Every
-part of a name found in a document is then replaced wherever it stands there,
-and has one surrogate with and without title, given or family name.
-
-Each character moves along its alphabet by a keyed amount that depends on the
-characters before it, and then by one that depends on those after it. Both
-steps can be undone, so different values get different surrogates, and one value
-gets the same surrogate in every document. ``collisions`` checks this over a
-whole corpus.
+Names are found by the title before them or because they are common ones; a word
+after a name belongs to it only if it is itself a known name or a title stands
+before both. Every part of a name found in a document is then replaced
+wherever it stands there, and has one surrogate with and without title, given or
+family name.
+
+A value is first scrambled: each character moves along its alphabet by a keyed
+amount that depends on the characters before it, and then by one that depends on
+those after it. Then every character moves on by one, and the scrambling is undone.
+So no value is its own surrogate, different values get different surrogates, and
+one value gets the same surrogate in every document. ``collisions`` checks this over
+a whole corpus. Who has the key can find the values again, so keep it apart from
+the texts, or use a new one each time.
 """
 
 from __future__ import annotations
 
 import itertools
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.llm.person_names import FAMILY, GIVEN
+from fxspark.llm.person_names import CAPITALISED, FAMILY, GIVEN, OFFICES
 from fxspark.llm.spans import replace_all
 from fxspark.llm.tables import read_table
 
-KEY = 7_046_029_254_386_353_131
+#: Session setting with the key of the surrogates, a whole number.
+KEY_SETTING = "spark.fxspark.surrogateKey"
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
@@ -62,7 +68,18 @@ def _one_of(words: Iterable[str]) -> str:
 TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 #: A name ends with its word, or before the s of a genitive.
 END = r"(?=s?(?!\p{L}))"
-NAMED = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{_one_of(GIVEN)})(?:-{NAME})?(?: {NAME}|{END})|(?:{_one_of(FAMILY)}){END})"
+FIRST = rf"(?:{_one_of(GIVEN)})(?:-{NAME})?"
+KNOWN = rf"(?:{_one_of({*GIVEN, *FAMILY})})"
+#: A place can be named for a person, as San José.
+PLACE = r"(?<!\b(?:San|Santa|Santo|Saint|Sankt|St|St\.|Sainte|New|Port|Fort|Lake) )"
+SECOND = rf" (?!(?:{_one_of(CAPITALISED)})(?!\p{{L}})){NAME}"
+NO_NAME = rf"(?!(?:{_one_of(OFFICES)})(?!\p{{L}}))"
+#: German nouns have capitals too, so after a German title and one name the next must itself be known.
+TITLED = (
+    rf"{TITLE}{NO_NAME}{FIRST}(?:{SECOND}|{END})|(?:Herr|Frau) {NO_NAME}{NAME}(?: {KNOWN}{END})?"
+    rf"|(?!Herr|Frau){TITLE}{NO_NAME}{NAME}(?:{SECOND})?"
+)
+NAMED = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLED}|{PLACE}(?:{FIRST}(?: {KNOWN})*|(?:{_one_of(FAMILY)})){END})"
 
 #: Characters move within their own row.
 ALPHABETS = (
@@ -73,7 +90,13 @@ ALPHABETS = (
     "бвгджзклмнпрстфхцчшщ",
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
+    "áéíóúàèìòùâêîôûäëïöüãõåæøœ",
+    "çñšžčćńśźżłğşřďťňý",
+    "άέήίόύώ",
+    "ёіїєў",
 )
+#: First and last letter of scripts without case, which move among each other.
+SCRIPTS = ("一龥", "가힣", "اغ", "في", "את", "अह", "กฮ", "ぁゔ", "ァヴ", "აჰ", "অহ")
 
 
 def _with(value: Column, make: Callable[[Column], Column]) -> Column:
@@ -81,38 +104,48 @@ def _with(value: Column, make: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), make)[0]
 
 
-def _moved(letter: Column, state: Column) -> Column:
-    """The letter moved along its alphabet, in its own case; others stay."""
-    low = F.lower(letter)
+def _moved(letter: Column, by: Column) -> Column:
+    """The letter moved along its alphabet or script, in its own case; others stay."""
+    low, code = F.lower(letter), F.ascii(letter)
     row = F.filter(F.array(*map(F.lit, ALPHABETS)), lambda a: F.instr(a, low) > 0)
 
     def move(rows: Column) -> Column:
         row = F.get(rows, F.lit(0))
-        new = F.substr(row, (F.pmod(F.instr(row, low) - 1 + state, F.length(row)) + 1).cast("int"), F.lit(1))
-        return F.coalesce(F.when(letter == low, new).otherwise(F.upper(new)), letter)
+        new = F.substr(row, (F.pmod(F.instr(row, low) - 1 + by, F.length(row)) + 1).cast("int"), F.lit(1))
+        other = letter
+        for first, last in map(lambda pair: map(ord, pair), SCRIPTS):
+            moved = F.hex(F.pmod(code - first + by, F.lit(last - first + 1)) + first)
+            other = F.when(code.between(first, last), F.decode(F.unhex(F.lpad(moved, 8, "0")), "UTF-32")).otherwise(other)
+        return F.when(row.isNull(), F.when(code > 127, other).otherwise(letter)).when(letter == low, new).otherwise(F.upper(new))
 
     return _with(row, move)
 
 
-def _moved_octet(octet: Column, state: Column) -> Column:
-    return F.pmod(octet.cast("long") + state, F.lit(256)).cast("string")
+def _moved_octet(octet: Column, by: Column) -> Column:
+    return F.pmod(octet.cast("long") + by, F.lit(256)).cast("string")
 
 
 def _mapped(symbols: Column, key: Column, move: Callable[[Column, Column], Column] = _moved) -> Column:
-    """Symbols moved forwards, then backwards, each by the symbols before it."""
+    """Symbols scrambled, each moved on by one, and unscrambled."""
 
-    def once(values: Column, seed: Column) -> Column:
+    def once(values: Column, seed: Column, back: bool) -> Column:
+        """Each symbol moved by an amount that depends on the original ones before it, or moved back."""
         start = F.struct(F.expr("cast(array() as array<string>)").alias("out"), F.xxhash64(seed).alias("state"))
 
         def step(done: Column, x: Column) -> Column:
-            return F.struct(
-                F.concat(done["out"], F.array(move(x, F.shiftright(done["state"], 8)))).alias("out"),
-                F.xxhash64(done["state"], F.lower(x)).alias("state"),
-            )
+            by = F.shiftright(done["state"], 8)
+
+            def add(new: Column) -> Column:
+                return F.struct(
+                    F.concat(done["out"], F.array(new)).alias("out"), F.xxhash64(done["state"], F.lower(new if back else x)).alias("state")
+                )
+
+            return _with(move(x, -by if back else by), add)
 
         return F.aggregate(values, start, step, lambda done: done["out"])
 
-    return F.reverse(once(F.reverse(once(symbols, key)), -key))
+    scrambled = once(F.reverse(once(symbols, key, False)), -key, False)
+    return once(F.reverse(once(F.transform(scrambled, lambda x: move(x, F.lit(1))), -key, True)), key, True)
 
 
 def _parts(value: Column, kind: Column, key: int) -> Column:
@@ -184,7 +217,7 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(*(F.when(F.regexp_like(value, F.lit(f"^(?:{p})$")), F.lit(k)) for k, p in PATTERNS.items()), F.lit("name"))
 
 
-def surrogate(value: Column, key: int = KEY) -> Column:
+def surrogate(value: Column, key: int) -> Column:
     """The replacement of a found value."""
 
     def of_kind(kind: Column) -> Column:
@@ -199,15 +232,18 @@ def surrogate(value: Column, key: int = KEY) -> Column:
         )
         return F.when(kind == "ip", address).otherwise(other)
 
-    return _with(kind_of(value), of_kind)
+    # A value in letters of no known script cannot move; it gets a keyed name of its own.
+    token = F.concat(F.lit("x"), F.substring(F.sha2(F.concat(F.lit(f"{key}:"), value), 256), 1, 16))
+    hidden = F.when(F.contains(value, F.lit("@")), F.concat(token, F.regexp_extract(value, r"@.*", 0))).otherwise(token)
+    return _with(_with(kind_of(value), of_kind), lambda new: F.when(new == value, hidden).otherwise(new))
 
 
-def replace_personal_data(text: Column, key: int = KEY) -> Column:
+def replace_personal_data(text: Column, key: int) -> Column:
     """The text with surrogates for all personal data; null stays null."""
     return _with(pattern_for(text), lambda p: replace_all(text, p, lambda value: surrogate(value, key), p.isNotNull()))
 
 
-def collisions(docs: DataFrame, key: int = KEY) -> DataFrame:
+def collisions(docs: DataFrame, key: int) -> DataFrame:
     """Surrogates that stand for several values, upper and lower case aside."""
     found = _with(pattern_for(F.col("text")), lambda p: F.when(p.isNotNull(), F.regexp_extract_all("text", p, F.lit(0))))
     value = F.explode(found).alias("value")
@@ -222,7 +258,7 @@ def collisions(docs: DataFrame, key: int = KEY) -> DataFrame:
     )
 
 
-def replace_in_documents(docs: DataFrame, key: int = KEY) -> DataFrame:
+def replace_in_documents(docs: DataFrame, key: int) -> DataFrame:
     """Documents with surrogates in ``text`` and nothing else changed.
 
     Raises an error if two values of the corpus would get one surrogate.
@@ -232,8 +268,13 @@ def replace_in_documents(docs: DataFrame, key: int = KEY) -> DataFrame:
     return docs.withColumn("text", replace_personal_data(F.col("text"), key))
 
 
+def session_key(spark: SparkSession) -> int:
+    """The key set for the session, or a new one that nobody keeps."""
+    return int(spark.conf.get(KEY_SETTING, None) or secrets.randbits(62))
+
+
 def anonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with surrogates, and how many values were replaced."""
     docs = read_table(spark, tables_dir, "documents")
     found = F.coalesce(F.regexp_count("text", pattern_for(F.col("text"))), F.lit(0)).cast("long")
-    return replace_in_documents(docs.select("doc_id", "text", found.alias("n_replaced")))
+    return replace_in_documents(docs.select("doc_id", "text", found.alias("n_replaced")), session_key(spark))

@@ -3,7 +3,6 @@
 All texts, insults, credentials and personal data here are made up for the tests.
 """
 
-import hashlib
 import random
 
 import numpy as np
@@ -22,8 +21,10 @@ from fxspark.llm import (
     toxicity,
     url_rules,
 )
+from fxspark.llm.hashing import prefix_sums, span_hashes
 from fxspark.llm.suffix_arrays import common_prefixes, suffix_array
 
+KEY = 7
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("r", "st", "v") for c in ("an", "el", "o", "ish", "um")]
 
 
@@ -114,16 +115,25 @@ def test_short_texts_share_hashes_with_their_edited_form():
         assert hashes.tolist() == own[0].tolist() and at.tolist() == own[1].tolist()
 
 
-def test_every_document_meets_the_next(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(fingerprints, "ROWS_PER_BLOCK", 3)
-    texts = [None, "", *(prose(i, 30) for i in range(15)), "漢字"]
-    docs_df(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    texts = [t or "" for t in texts]
-    for r in fingerprints.fingerprint_documents(spark, str(tmp_path)).collect():
-        text, after = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
-        half = len(text) // 2
-        edited = text[: len(text) - half] + after[:half]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+@pytest.mark.parametrize("text", [prose(3, 60), "ab" * 40, "a" * 50, "漢字 ä" * 9, "short", "exactly8"])
+def test_kept_hashes_equal_a_plain_loop(text):
+    k, w = fingerprints.GRAM, fingerprints.WINDOW
+    codes = lambda gram: np.frombuffer(gram.encode("utf-32-le"), np.uint32)
+    whole = lambda gram: int(span_hashes(prefix_sums(codes(gram)), np.array([0]), np.array([len(gram)]))[0])
+    hashes = [whole(text[i : i + k]) for i in range(max(1, len(text) - k + 1))]
+    kept = {}
+    for start in range(max(1, len(hashes) - w + 1)):
+        # The least by its upper 40 bits, the rightmost of equal ones.
+        at = min(range(start, min(start + w, len(hashes))), key=lambda i: (hashes[i] >> 24, -i))
+        kept[at] = hashes[at] >> 32
+    got = fingerprints.winnow(text)
+    assert dict(zip(got[1].tolist(), got[0].tolist(), strict=True)) == kept
+
+
+def test_fingerprints_of_documents(spark, odd, nothing):
+    rows = fingerprints.fingerprints(odd).collect()
+    assert all(r.fingerprint == fingerprints.written(*fingerprints.winnow(r.text or "")) for r in rows)
+    assert rows[0].score == "x" and fingerprints.fingerprints(nothing).collect() == []
 
 
 def test_benchmark_windows_are_found(spark, odd):
@@ -241,7 +251,7 @@ def test_surrogates_keep_kind_and_identity(spark):
         None,
         "",
     ]
-    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, texts)).collect()}
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, texts), KEY).collect()}
     first, second, third = rows[0].replace(",", "").replace(";", "").split()
     assert first == second.lower() and first != third and first.split("@")[1] == third.split("@")[1]
     assert "lee7" not in rows[0].lower() and rows[0].count(".com") == 1 + 1
@@ -256,7 +266,7 @@ def test_surrogates_keep_kind_and_identity(spark):
 
 def test_names_are_replaced_with_and_without_title(spark):
     texts = ["Mrs Oona Quispel came. Oona Quispel sat; Quispel's hat, Oonas Hut.", "Then Anna Smith met Jürgen.", "Smithy and Annapolis"]
-    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, texts)).collect()}
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, texts), KEY).collect()}
     given, family = rows[0].split()[1:3]
     assert given != "Oona" and family != "Quispel"
     assert rows[0] == texts[0].replace("Oona", given).replace("Quispel", family)
@@ -268,13 +278,53 @@ def test_addresses_and_numbers_of_other_countries(spark):
     found = ["jürgen.müller@example.de", "info@müller.de", "030 1234567", "(030) 123 45 67", "030/1234567", "0171 2345678", "01712345678"]
     found += ["06 12 34 56 78", "0612345678", "06.12.34.56.78", "912 345 678", "91 234 56 78", "612 34 56 78", "+49 30 1234567"]
     others = ["1 912 345 678 901", "2024-01-02", "01-02-2024", "1.912.345.678", "0.12345678"]
-    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, [f"so {x}, ja" for x in found + others])).collect()}
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, [f"so {x}, ja" for x in found + others]), KEY).collect()}
     for i, value in enumerate(found):
         new = rows[i][3:-4]
         assert len(new) == len(value) and new[:6] != value[:6], (value, new)
     assert [rows[i][3:-4] for i in range(len(found), len(rows))] == others
 
 
+def plain_words():
+    """Made-up sentences in which a capitalised word that is no name follows a name."""
+    german = "Geld Zeit Brot Wasser Arbeit Urlaub Kuchen Blumen Post Montag Januar Berlin Kaffee Hilfe Obst Milch Karten Bücher Holz Salz".split()
+    english = "Monday Friday January March Paris London Christmas English French Easter".split()
+    people = ["Anna", "Jürgen", "Herr Quispel", "Frau Weber", "Peter Schmidt"]
+    said = [f"Gestern gab {people[i % 5]} {w} zurück. {w} war da." for i, w in enumerate(german)]
+    said += [f"Call {['Anna', 'Mr Quispel', 'Peter Schmidt'][i % 3]} {w}. On {w} we rest." for i, w in enumerate(english * 2)]
+    places = ["Virginia", "West Virginia", "Florence Italy", "Jan 5, 2024", "San José", "Mr President, the President spoke.", "Der Fuchs im Ernst",
+              "El Salvador", "Victoria Station", "Santa Barbara"]
+    return german + english * 2, said, places
+
+
+def test_ordinary_words_stay(spark):
+    words, said, places = plain_words()
+    rows = {r.doc_id: r.text for r in personal_data.replace_in_documents(docs_df(spark, said + places), KEY).collect()}
+    for i, word in enumerate(words):
+        assert rows[i].split().count(word) + rows[i].count(f"{word}.") == 2, rows[i]
+        assert not any(name in rows[i] for name in ("Anna", "Jürgen", "Quispel", "Weber", "Peter", "Schmidt"))
+    assert [rows[i] for i in range(len(said), len(rows))] == places
+
+
+def test_no_value_is_its_own_surrogate(spark):
+    """Made-up values in many scripts, under several keys."""
+    values = ["王小明@例子.中国", "أحمد@مثال.مصر", "한글@예시.한국", "தமிழ்@உதாரணம்.இந்தியா", "a@b.de", "10.0.0.1", "+49 30 1234567"]
+    names = ["Amy", "Raúl", "Mr Oé", "Mr Ng", "Eva", "Ute", "Léa", "Ян"]
+    for key in range(40, 46):
+        df = spark.createDataFrame([(v,) for v in values + [n.removeprefix("Mr ") for n in names]], "value string")
+        new = {r.value: r.new for r in df.select("value", personal_data.surrogate(F.col("value"), key).alias("new")).collect()}
+        assert all(value != surrogate for value, surrogate in new.items()) and len(set(new.values())) == len(new)
+
+
+def test_clashing_surrogates_are_found(spark, monkeypatch):
+    docs = docs_df(spark, ["10.1.2.3 and 10.1.2.4", "10.1.2.3", None])
+    assert personal_data.collisions(docs, KEY).collect() == []
+    monkeypatch.setattr(personal_data, "surrogate", lambda value, key: F.lit("same"))
+    assert [tuple(r) for r in personal_data.collisions(docs, KEY).collect()] == [("same", 2)]
+    with pytest.raises(ValueError, match="another key"):
+        personal_data.replace_in_documents(docs, KEY)
+
+
 def test_toxicity_is_learned_and_tolerates_inserted_signs(spark):
     # Made-up insults stand in for real ones.
     insults = ["grobnik", "fezzwort", "plomdug"]
