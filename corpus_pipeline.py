@@ -46,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data in their texts."""
-    changed = personal_data.replace_in_documents(docs)
+    changed = personal_data.replace_in_documents(docs, personal_data.session_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
