@@ -12,8 +12,9 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxspark.operators import comovement, regimes, versions
+from fxspark.operators import comovement, quantiles, regimes, similar_periods as periods, versions
 from fxspark.operators import feed as feed_ops
 from fxspark.operators.behavior import behavior_clusters
 from fxspark.operators.series import daily_returns, rate_gaps, stale_currencies, streak_flags
@@ -168,6 +169,29 @@ def co_moving_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comovement.co_moving_currencies(read_rates(spark, tables_dir))
 
 
+def currency_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest correlations that link all currencies without a circle."""
+    path = fresh_folder(spark, "correlations")
+    comovement.return_correlations(read_rates(spark, tables_dir)).write.parquet(path)
+    return comovement.currency_tree(spark.read.parquet(path))
+
+
+def similar_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier periods most like each currency's last 30 returns."""
+    return periods.similar_periods(read_rates(spark, tables_dir))
+
+
+def yearly_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily returns that mark each currency's worst and best 5 % of days, and its median, by year.
+
+    The monthly sketches are written first, as a table that serves any other period too.
+    """
+    path = fresh_folder(spark, "return-sketches")
+    quantiles.monthly_sketches(read_rates(spark, tables_dir)).write.parquet(path)
+    by = ["currency_symbol", F.year(quantiles.MONTH).alias("year")]
+    return quantiles.return_quantiles(spark.read.parquet(path), by, {"low": 0.05, "median": 0.5, "high": 0.95})
+
+
 def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of each currency's history with their own level of volatility."""
     return regimes.volatility_regimes(read_rates(spark, tables_dir))

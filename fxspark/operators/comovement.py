@@ -41,3 +41,37 @@ def co_moving_currencies(rates: DataFrame, n: int = 5, min_days: int = 30) -> Da
     swapped = pairs.select(F.col(OTHER).alias(SYMBOL), F.col(SYMBOL).alias(OTHER), "correlation", "shared_days")
     ranked = pairs.unionByName(swapped).withColumn("correlation_rank", rank_desc("correlation", [SYMBOL]))
     return ranked.where(F.col("correlation_rank") <= n)
+
+
+def currency_tree(pairs: DataFrame) -> DataFrame:
+    """The pairs that link all currencies with the highest correlations and without a circle.
+
+    ``pairs`` is the result of ``return_correlations``, best written before. In each
+    round every group of linked currencies takes its best pair with another group,
+    so there are at most as many rounds as a currency count has binary digits. Ties
+    go to the first pair by symbol. Only one pair per group comes to the driver, and
+    there are no more groups than symbols. Currencies without a common history stay
+    in trees of their own.
+    """
+    spark = pairs.sparkSession
+    both = pairs.select(F.explode(F.array(SYMBOL, OTHER)).alias(SYMBOL)).distinct()
+    group = {row[0]: row[0] for row in both.toLocalIterator()}
+    links: set[tuple[str, str]] = set()
+    while group:
+        groups = spark.createDataFrame(list(group.items()), "symbol string, part string")
+        one, other = (groups.select(F.col("symbol").alias(name), F.col("part").alias(part)) for name, part in ((SYMBOL, "_one"), (OTHER, "_other")))
+        between = pairs.join(one, SYMBOL).join(other, OTHER).where("_one <> _other")
+        best = (
+            between.select(F.explode(F.array("_one", "_other")).alias("_part"), F.struct(-F.col("correlation"), SYMBOL, OTHER).alias("_pair"))
+            .groupBy("_part")
+            .agg(F.min("_pair").alias("_pair"))
+        )
+        found = {(row[SYMBOL], row[OTHER]) for row in best.select(f"_pair.{SYMBOL}", f"_pair.{OTHER}").toLocalIterator()}
+        if not found:
+            break
+        links |= found
+        for a, b in found:
+            old, new = group[a], group[b]
+            group = {symbol: new if part == old else part for symbol, part in group.items()}
+    chosen = spark.createDataFrame(sorted(links), f"{SYMBOL} string, {OTHER} string")
+    return pairs.join(chosen, [SYMBOL, OTHER], "left_semi")

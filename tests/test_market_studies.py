@@ -8,8 +8,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fxspark.operators.comovement import co_moving_currencies
+from fxspark.operators.comovement import co_moving_currencies, currency_tree
+from fxspark.operators.quantiles import monthly_sketches, return_quantiles
+from fxspark.operators.similar_periods import similar_periods
 from fxspark.plans.backtest import leaderboard_backtest
 from fxspark.plans.history import backfill_reports
 from fxspark.plans.momentum import momentum_ranking
@@ -128,3 +131,68 @@ def test_report_as_of_ignores_later_rows(spark, date):
     want = daily_report(rates_df(spark, [r for r in rows if r[1] <= cut]), cut).collect()
     assert daily_report_as_of(rates_df(spark, rows), date).collect() == want and want
     assert daily_report_as_of(rates_df(spark, []), date).collect() == []
+
+
+def returns_of(rows):
+    """Dates and percent returns by symbol."""
+    found = defaultdict(list)
+    for (s, _, old), (symbol, date, new) in zip(rows, rows[1:]):
+        if s == symbol:
+            found[symbol].append((date, float((new - old) / old * 100)))
+    return found
+
+
+def long_rates(seed, symbols="ABCDE", days=400):
+    """Made-up daily series over more than a year."""
+    pick = random.Random(seed)
+    start = dt.date(2022, 11, 1)
+    return [(s * 3, start + dt.timedelta(i), Decimal(pick.randint(900, 1100)) / 100) for s in symbols for i in range(days)]
+
+
+def test_quantiles_of_merged_months(spark):
+    rows = long_rates(5)
+    sketches = monthly_sketches(rates_df(spark, rows))
+    got = return_quantiles(sketches, ["currency_symbol", F.year("month").alias("year")], {"low": 0.05, "median": 0.5}).collect()
+    want = defaultdict(list)
+    for symbol, series in returns_of(rows).items():
+        for date, change in series:
+            want[symbol, date.year].append(change)
+    assert {(r[0], r[1]) for r in got} == set(want)
+    for r in got:
+        changes = sorted(want[r[0], r.year])
+        assert r.returns == len(changes)
+        for share, value in ((0.05, r.low), (0.5, r.median)):
+            assert abs(sum(c <= value + 1e-9 for c in changes) - share * len(changes)) <= 0.01 * len(changes) + 1
+    assert return_quantiles(monthly_sketches(rates_df(spark, [])), ["currency_symbol"], {"low": 0.1}).collect() == []
+
+
+def test_similar_periods_equal_a_plain_search(spark):
+    rows = long_rates(6, "AB", 90) + [("CCC", day(i), Decimal(3)) for i in range(1, 29)]
+    want = set()
+    for symbol, series in returns_of(rows).items():
+        moves, n = [m for _, m in series], 7
+        if symbol == "CCC":
+            continue
+        likeness = {i: round(float(np.corrcoef(moves[i : i + n], moves[-n:])[0, 1]), 4) for i in range(len(moves) - 2 * n + 1)}
+        for rank in (1, 2, 3):
+            best = min(likeness, key=lambda i: (-likeness[i], i))
+            want.add((symbol, rank, series[best][0], series[best + n - 1][0], likeness[best]))
+            likeness = {i: v for i, v in likeness.items() if abs(i - best) >= n}
+    got = {tuple(r) for r in similar_periods(rates_df(spark, rows), days=7).collect()}
+    assert {(*r[:4], round(r[4], 3)) for r in got} == {(*r[:4], round(r[4], 3)) for r in want}
+
+
+def test_currency_tree_is_the_best_one(spark):
+    pick = random.Random(7)
+    # Two sets of made-up symbols without a pair between them, and many ties.
+    names = [["A1", "A2", "A3", "A4", "A5", "A6", "A7"], ["B1", "B2", "B3"]]
+    pairs = [(a, b, Decimal(pick.randint(-3, 3)) / 10, 30) for part in names for a in part for b in part if a < b]
+    df = spark.createDataFrame(pairs, "currency_symbol string, other_symbol string, correlation decimal(38,4), shared_days long")
+    group, want = {s: s for part in names for s in part}, set()
+    for a, b, _, _ in sorted(pairs, key=lambda p: (-p[2], p[0], p[1])):
+        if group[a] != group[b]:
+            want.add((a, b))
+            old, new = group[a], group[b]
+            group = {s: new if g == old else g for s, g in group.items()}
+    assert {(r[0], r[1]) for r in currency_tree(df).collect()} == want and len(want) == 8
+    assert currency_tree(df.limit(0)).collect() == []
