@@ -25,9 +25,10 @@ def best_cuts(values: np.ndarray, least: int) -> np.ndarray:
     if n < 2 * least or values.min() == values.max():
         return out
     centred = values.astype(np.longdouble) - values.mean()
-    sums, squares = (np.concatenate([[0], np.cumsum(x)]) for x in (centred, centred**2))
+    # Summed with more digits than are kept, so long series lose none.
+    sums, squares = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (centred, centred**2))
     price = 2 * math.log(n) * squares[-1] / n
-    total, start_of = np.full(n + 1, np.inf, np.longdouble), np.zeros(n + 1, np.int64)
+    total, start_of = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
     total[0] = 0
     starts, dropped_at = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for end in range(least, n + 1):
