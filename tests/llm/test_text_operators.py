@@ -145,14 +145,42 @@ def test_benchmark_windows_are_found(spark, odd):
     assert all(not rows[i]["items"] for i in (0, 1, 2, 3))
 
 
-def test_benchmark_in_parts_gives_the_same(spark, odd, monkeypatch):
-    odd = odd.union(odd).union(odd.withColumn("doc_id", F.lit(None).cast("long")))
-    words = prose(2, 4000).split()
-    bench = spark.createDataFrame([(str(i), " ".join(words[i : i + 15])) for i in (5, 12, 900)], "item_id string, text string")
-    whole = sorted(map(str, decontamination.find_benchmark(odd, bench).collect()))
-    parts = decontamination.benchmark_parts
-    monkeypatch.setattr(decontamination, "benchmark_parts", lambda b: parts(b, 10))
-    assert sorted(map(str, decontamination.find_benchmark(odd, bench).collect())) == whole
+def test_benchmark_windows_match_brute_force(spark, nothing):
+    """Few different words, so that windows repeat, overlap and almost match."""
+    chosen = random.Random(5)
+    line = lambda n: [chosen.choice("abc") for _ in range(n)]
+    texts = [*(line(n) for n in (0, 3, 4, 5, 40, 40, 200)), ["a"] * 30, ["x", *"abcab", "y"]]
+    items = {"one": ["b"], "copy": list("abcab"), "twin": list("abcab"), "long": line(9), "absent": list("abcz"), "": []}
+    docs = docs_df(spark, [" ".join(t) for t in texts])
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    bench = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string")
+
+    def expected(text):
+        hit, names = set(), set()
+        for name, item in items.items():
+            size = min(4, len(item))
+            runs = [item[i : i + size] for i in range(len(item) - size + 1)] if item else []
+            for at in range(len(text)):
+                if text[at : at + size] in runs:
+                    names.add(name)
+                    hit |= set(range(at, at + size))
+        return len(text), sorted(hit), sorted(names)
+
+    plain = sorted(str(expected(t)) for t in texts * 3)
+    for segment_words in (20, 100_000):
+        rows = decontamination.find_benchmark(docs, bench, window=4, segment_words=segment_words).collect()
+        covered = [[i for s in r.spans for i in range(s.start, s.end)] for r in rows]
+        assert sorted(str((r.n_words, c, r["items"])) for r, c in zip(rows, covered, strict=True)) == plain
+    assert decontamination.find_benchmark(nothing, bench).count() == 0
+    assert {len(r["items"]) for r in decontamination.find_benchmark(docs, bench.limit(0)).collect()} == {0}
+
+
+def test_benchmark_words_out_of_place_are_near_matches(spark):
+    docs = docs_df(spark, ["one two new three four five", "one two new old more three four five", "two three four five one"])
+    bench = spark.createDataFrame([("a", "one two three four five")], "item_id string, text string")
+    rows = {r.doc_id: r for r in decontamination.find_benchmark(docs, bench).collect()}
+    assert [rows[i].near_items for i in range(3)] == [["a"], [], []]
+    assert not any(r["items"] or r.spans for r in rows.values())
 
 
 def test_similar_texts_match_brute_force(spark, nothing):
