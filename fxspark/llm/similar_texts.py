@@ -1,13 +1,14 @@
 """Similar texts by a chosen-path join on word shingles.
 
-Each text is a set of shingles of five words. A run splits all sets into
-buckets by a path of sampled shingles: the set's shingle with the least hash,
-then the one with the least hash given the path so far, and so on. Sets of
-Jaccard similarity s share a path of ``depth`` steps with probability
-s ** depth, so a known number of runs reaches the target recall. Inside a
-bucket every pair is compared exactly. A pair that met in an earlier run is
-recognised by its paths and not counted again, so links are counted where they
-are found and no list of pairs is ever built.
+Each text is a set of shingles of five words. A run sends every set to the
+bucket of one sampled shingle: the set's shingle with the least hash in that
+run. Sets of Jaccard similarity s choose the same one with probability s, so a
+known number of runs reaches the target recall. Sets of a small bucket are all
+compared exactly. A larger bucket is split again in the same way, by as many
+runs of further sampled shingles, until its parts are small or so alike that
+splitting would not save comparisons. A pair that met in several buckets is
+counted in the least of them, so links are counted where they are found and no
+list of pairs is ever built.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from fxspark.llm.grouping import components, runs
 from fxspark.llm.hashing import mix, word_hashes
 from fxspark.llm.tables import keep, read_table
 
-SHINGLE, THRESHOLD, RECALL, DEPTH = 5, 0.8, 0.9995, 2
+SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.9995
 BLOCK = 768
 
 
@@ -43,28 +44,25 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(out)
 
 
-def chosen_paths(items: np.ndarray, count: int, depth: int) -> np.ndarray:
-    """The set's path in each of ``count`` runs; none for an empty set."""
+def next_buckets(items: np.ndarray, bucket: int, count: int) -> np.ndarray:
+    """The bucket that a set goes to from ``bucket`` in each of ``count`` runs; none for an empty set."""
     if not len(items):
         return np.zeros(0, np.int64)
-    path = mix(np.arange(1, count + 1, dtype=np.uint64))
-    for _ in range(depth):
-        ranks = mix(items[None, :] ^ path[:, None])
-        path = mix(path + items[ranks.argmin(1)])
-    return path.astype(np.int64)
+    runs_of_bucket = mix(np.arange(1, count + 1, dtype=np.uint64) + np.int64(bucket).astype(np.uint64))
+    sampled = mix(items[None, :] ^ runs_of_bucket[:, None]).argmin(1)
+    return mix(runs_of_bucket + items[sampled]).astype(np.int64)
 
 
-def runs_needed(threshold: float, depth: int, recall: float) -> int:
+def runs_needed(threshold: float, recall: float) -> int:
     """Runs after which a pair at the threshold has met with this probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**depth))
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold))
 
 
-def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Which sets of ``left`` have at least this similarity with which of ``right``."""
-    sizes = np.array([len(s) for s in left]), np.array([len(s) for s in right])
+def common_items(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many items each set of ``left`` has in common with each of ``right``."""
     items, number = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    row = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
-    split = sizes[0].sum()
+    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in [*left, *right]])
+    split = sum(len(s) for s in left)
     shared = np.bincount(number[:split], minlength=len(items)) * np.bincount(number[split:], minlength=len(items)) > 0
     column = np.where(shared, np.cumsum(shared) - 1, -1)[number]
     order = np.argsort(column, kind="stable")
@@ -75,7 +73,13 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: flo
         held = np.zeros((len(left) + len(right), 4096), np.float32)
         held[row[part], column[part] - lo] = 1
         common += held[: len(left)] @ held[len(left) :].T
-    union = sizes[0][:, None] + sizes[1][None, :] - common
+    return common
+
+
+def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets of ``left`` have at least this similarity with which of ``right``."""
+    common = common_items(left, right)
+    union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :] - common
     return common >= threshold * union - 1e-3
 
 
@@ -91,33 +95,76 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = now
 
 
-def compare_bucket(bucket: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def compare_bucket(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links inside one bucket, or between the two blocks of a pair of blocks.
 
-    Returns for each text its number of links not met in an earlier run, and
+    Returns for each text its number of links that no lesser bucket holds, and
     the text that it is connected with here.
     """
-    bucket = bucket.sort_values("text_id")
-    ids, run, side = bucket.text_id.to_numpy(), int(bucket.run.iloc[0]), bucket.side.to_numpy()
-    sets = [np.frombuffer(s, np.uint32) for s in bucket.shingles]
-    paths = np.stack(bucket.paths.to_list())
+    members = members.sort_values("text_id")
+    ids, side, bucket = members.text_id.to_numpy(), members.side.to_numpy(), members.bucket.iloc[0]
+    sets = [np.frombuffer(s, np.uint32) for s in members.shingles]
+    lesser = [np.asarray(held, np.int64) for held in members.buckets]
+    lesser = [held[held < bucket] for held in lesser]
     rows, columns = (np.flatnonzero(side == s) for s in (0, 1)) if side.any() else (np.arange(len(ids)),) * 2
-    links = np.zeros((len(ids), len(ids)), bool)
+    links, new = np.zeros((2, len(ids), len(ids)), bool)
     if len(rows) and len(columns):
         found = linked_pairs([sets[i] for i in rows], [sets[i] for i in columns], threshold)
+        met = common_items([lesser[i] for i in rows], [lesser[i] for i in columns]) > 0
         links[np.ix_(rows, columns)] = found
+        new[np.ix_(rows, columns)] = found & ~met
         links |= links.T
+        new |= new.T
     np.fill_diagonal(links, False)
-    new = links.copy()
-    for earlier in range(run):
-        new &= paths[:, earlier][:, None] != paths[:, earlier][None, :]
+    np.fill_diagonal(new, False)
     root = _roots(links)
     out = pd.DataFrame({"text_id": ids, "other": ids[root], "links": new.sum(1)})
     return out[(out.links > 0) | (out.other != out.text_id)]
 
 
+def small_buckets(first: DataFrame, sets: DataFrame, count: int, block: int) -> DataFrame:
+    """Split buckets of more than ``block`` texts until that saves no more comparisons.
+
+    ``first`` holds ``text_id``, ``row`` and ``bucket``, ``sets`` the shingles of
+    each row. The texts of a bucket are dealt anew by ``count`` runs. The split
+    counts if its parts hold at most half as many pairs as the bucket did. Texts
+    too alike for that stay together. Returns ``text_id``, ``row``, ``bucket``
+    and the bucket's size ``n``, without texts that are alone in a bucket.
+    """
+
+    def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            items = [np.frombuffer(s, np.uint32).astype(np.uint64) for s in batch.shingles]
+            parts = [next_buckets(s, b, count) for s, b in zip(items, batch.parent, strict=True)]
+            yield batch[["text_id", "row", "parent"]].assign(parts=parts)
+
+    # Written first, so that the join can split a bucket that very many texts share.
+    sizes = keep(first.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    level = keep(first.join(sizes, "bucket").select("text_id", "row", "bucket", "n"), "buckets")
+    done = level.where(F.col("n") <= block)
+    large = level.where(F.col("n") > block)
+    while not large.isEmpty():
+        dealt = large.select("text_id", "row", F.col("bucket").alias("parent")).join(sets, "row")
+        parts = keep(
+            dealt.select("text_id", "row", "parent", "shingles")
+            .mapInPandas(deal, "text_id long, row long, parent long, parts array<long>")
+            .select("text_id", "row", "parent", F.explode("parts").alias("bucket")),
+            "bucket-parts",
+        )
+        sizes = keep(parts.groupBy("parent", "bucket").agg(F.count("*").alias("n")), "part-sizes")
+        pairs = sizes.groupBy("parent").agg(F.sum(F.col("n").cast("double") ** 2).alias("pairs"))
+        before = large.groupBy(F.col("bucket").alias("parent")).agg(F.count("*").cast("double").alias("n_before"))
+        split = keep(pairs.join(before, "parent").where("2 * pairs <= n_before * n_before").select("parent"), "splits")
+        done = done.union(large.join(split, large.bucket == split.parent, "left_anti"))
+        kept = sizes.where("n > 1").join(split, "parent", "left_semi").drop("parent")
+        level = keep(parts.join(kept, "bucket").select("text_id", "row", "bucket", "n"), "buckets")
+        done = done.union(level.where(F.col("n") <= block))
+        large = level.where(F.col("n") > block)
+    return done
+
+
 def similar_texts(
-    docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, depth: int = DEPTH, block: int = BLOCK
+    docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, block: int = BLOCK
 ) -> DataFrame:
     """The class of similar texts that each document belongs to.
 
@@ -126,10 +173,10 @@ def similar_texts(
     linked with the document's own) and ``n_copies`` (documents with the same
     shingle set, itself included). Texts without words, null ones among them,
     are alone in their class. Repeated rows of a document are copies of it, and a
-    text that only rows without doc_id hold is linked with no other. A bucket of more than ``block`` sets is compared
-    in pairs of blocks, each its own task.
+    text that only rows without doc_id hold is linked with no other. A bucket of more than ``block`` sets is split
+    further; where its sets are too alike for that, it is compared in pairs of blocks, each its own task.
     """
-    count = runs_needed(threshold, depth, recall)
+    count = runs_needed(threshold, recall)
 
     def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,14 +186,14 @@ def similar_texts(
                     "doc_id": batch.doc_id,
                     "row": batch.row,
                     "digest": [_digest(s) for s in items],
-                    "paths": [chosen_paths(s, count, depth) for s in items],
+                    "buckets": [next_buckets(s, 0, count) for s in items],
                     "shingles": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in items],
                 }
             )
 
     every = keep(
         docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInPandas(
-            sets, "doc_id long, row long, digest binary, paths array<long>, shingles binary"
+            sets, "doc_id long, row long, digest binary, buckets array<long>, shingles binary"
         ),
         "shingle-sets",
     )
@@ -157,34 +204,38 @@ def similar_texts(
             F.min("doc_id").alias("text_id"),
             F.min_by("row", "doc_id").alias("row"),
             F.count("*").alias("n_copies"),
-            F.min("paths").alias("paths"),
+            F.min("buckets").alias("buckets"),
         ),
         "texts",
     )
-    steps = texts.select("text_id", "row", "paths", F.posexplode("paths").alias("run", "path"))
-    # Written first, so that the join below can split a path that very many sets share.
-    shared = keep(steps.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1"), "shared-paths")
-    met = keep(steps.join(shared, ["run", "path"]), "paths")
-    blocks = F.ceil(F.col("n") / block)
+    first = texts.where("row is not null").select("text_id", "row", F.explode("buckets").alias("bucket"))
+    found_in = small_buckets(first, every.select("row", "shingles"), count, block)
+    of_text = found_in.groupBy("text_id", "row").agg(F.collect_list(F.struct("bucket", "n")).alias("held"))
+    met = of_text.select("text_id", "row", F.col("held.bucket").alias("buckets"), F.explode("held").alias("in"))
+    blocks = F.ceil(F.col("in.n") / block)
     own = F.pmod(F.xxhash64("text_id"), blocks)
     dealt = met.withColumns({"blocks": blocks, "own": own}).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     )
-    bucket = F.xxhash64("run", "path", F.least("own", "other"), F.greatest("own", "other"))
     members = dealt.select(
-        "text_id", "row", "run", "paths", bucket.alias("bucket"), (F.col("own") > F.col("other")).cast("int").alias("side")
+        "text_id",
+        "row",
+        "buckets",
+        F.col("in.bucket").alias("bucket"),
+        F.xxhash64("in.bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
+        (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
     # A block meets itself with side 0 only; of two different ones the later has side 1.
     with_sets = members.join(every.select("row", "shingles"), "row")
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in runs(batches, "bucket"):
+        for group in runs(batches, "task"):
             if len(group) > 1:
                 yield compare_bucket(group, threshold)
 
     found = keep(
-        with_sets.repartition("bucket")
-        .sortWithinPartitions("bucket")
+        with_sets.repartition("task")
+        .sortWithinPartitions("task")
         .mapInPandas(compare, "text_id long, other long, links long"),
         "links",
     )

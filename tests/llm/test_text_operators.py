@@ -200,6 +200,32 @@ def test_similar_texts_match_brute_force(spark, nothing):
     assert similar_texts.similar_texts(nothing).count() == 0
 
 
+def test_texts_with_a_common_passage_are_split_and_keep_their_links(spark):
+    passage, texts = prose(5, 60), []
+    for i in range(60):
+        own = f"{passage} {prose(100 + i, 90)}"
+        texts += [own, f"{own} again", f"{own} once more"]
+    sets = [set(similar_texts.shingles(t).tolist()) for t in texts]
+    rows = {r.doc_id: r for r in similar_texts.similar_texts(docs_df(spark, texts), block=16).collect()}
+    for i, own in enumerate(sets):
+        assert rows[i].n_links == sum(len(own & s) >= 0.8 * len(own | s) for s in sets) - 1
+        assert rows[i].class_id == i - i % 3
+
+
+def test_only_alike_texts_stay_in_large_buckets(spark):
+    own = [np.arange(k, k + 60, dtype=np.uint32) for k in range(1000, 21000, 100)]
+    common = np.arange(5, dtype=np.uint32)
+    crowd = [np.concatenate([common, s]) for s in own]
+    alike = [np.append(np.arange(500, 600, dtype=np.uint32), np.uint32(90000 + i)) for i in range(40)]
+    sets = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(crowd + alike)], "row long, shingles binary")
+    bucket = F.when(F.col("row") < len(crowd), 1).otherwise(2).cast("long").alias("bucket")
+    first = sets.select(F.col("row").alias("text_id"), "row", bucket)
+    found = similar_texts.small_buckets(first, sets, count=5, block=30).collect()
+    assert {r.row for r in found if r.n > 30} == set(range(len(crowd), len(crowd) + len(alike)))
+    sizes = {r.bucket: r.n for r in found}
+    assert all(sum(r.bucket == b for r in found) == n for b, n in sizes.items())
+
+
 def test_repeated_rows_are_copies_not_links(spark):
     text = prose(3, 200)
     df = docs_df(spark, [text, text + " more", prose(4, 200)])
