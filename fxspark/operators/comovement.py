@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,36 +14,110 @@ from fxspark.operators.series import DATE, SYMBOL, daily_returns
 
 OTHER = "other_symbol"
 
+# Two groups of this size and what is computed of them take well under 1 GB of a task's memory.
+CELLS_IN_GROUP = 12_000_000
+SYMBOLS_IN_GROUP = 1_500
+# Every two groups are a task, so there is work for many of them on small tables too.
+LEAST_GROUPS = 6
+DATES_AT_ONCE = 2_048
+
+
+def correlations(one: np.ndarray, other: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and Pearson correlation of every row of ``one`` with every row of ``other``.
+
+    A row holds a currency's returns by date, NaN where it has none. The
+    correlation is NaN with fewer than ``min_days`` shared days, or if either
+    side's returns are all equal on them.
+    """
+    middles = [np.nanmedian(x, axis=1, keepdims=True) for x in (one, other)]
+    days, x, y, xx, yy, xy = np.zeros((6, len(one), len(other)))
+    for start in range(0, one.shape[1], DATES_AT_ONCE):
+        parts = [side[:, start : start + DATES_AT_ONCE] - middle for side, middle in zip((one, other), middles)]
+        (has_x, a), (has_y, b) = ((~np.isnan(part) * 1.0, np.nan_to_num(part)) for part in parts)
+        days += has_x @ has_y.T
+        x += a @ has_y.T
+        y += has_x @ b.T
+        xx += a**2 @ has_y.T
+        yy += has_x @ (b**2).T
+        xy += a @ b.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = xx - x * x / days, yy - y * y / days
+        found = (xy - x * y / days) / np.sqrt(spread_x * spread_y)
+    found[(days < min_days) | (xx == 0) | (yy == 0)] = np.nan
+    # Where little is left of the squares, the differences above have lost digits.
+    unsure = (days >= min_days) & (xx > 0) & (yy > 0) & ((spread_x < 1e-6 * xx) | (spread_y < 1e-6 * yy))
+    for i, j in np.argwhere(unsure):
+        shared = ~np.isnan(one[i]) & ~np.isnan(other[j])
+        a, b = one[i, shared], other[j, shared]
+        moves = a.min() < a.max() and b.min() < b.max()
+        a, b = a - a.mean(), b - b.mean()
+        found[i, j] = a @ b / math.sqrt(a @ a) / math.sqrt(b @ b) if moves else np.nan
+    return days, found
+
 
 def return_correlations(rates: DataFrame, min_days: int = 30) -> DataFrame:
     """Pearson correlation of the daily returns of every two currencies, 4 places.
 
     Each pair is computed once, over the dates on which both have a return.
     Pairs with fewer than ``min_days`` such dates are left out, as are pairs
-    in which one side's returns are all equal. The join is by date, where a
-    currency has one row, and its rows are summed up within each task.
+    in which one side's returns are all equal.
+
+    Currencies are dealt into groups, and each task compares two groups as
+    matrices of returns. A series is sent once per group, so what is shuffled
+    grows with the rates, not with the pairs of rates that share a date.
     """
-    change = F.col("pct_change").cast("double")
-    returns = daily_returns(rates)
-    one = returns.select(DATE, SYMBOL, change.alias("_x"))
-    other = returns.select(DATE, F.col(SYMBOL).alias(OTHER), change.alias("_y"))
-    pairs = one.join(other, DATE).where(F.col(SYMBOL) < F.col(OTHER))
-    stats = pairs.groupBy(SYMBOL, OTHER).agg(
-        F.count(F.lit(1)).alias("shared_days"),
-        F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y")).alias("_corr"),
-        (F.min("_x") < F.max("_x")).alias("_x_moves"),
-        (F.min("_y") < F.max("_y")).alias("_y_moves"),
+    size = rates.agg(F.approx_count_distinct(SYMBOL).alias("symbols"), F.approx_count_distinct(DATE).alias("dates")).first()
+    groups = max(LEAST_GROUPS, size["symbols"] // SYMBOLS_IN_GROUP, size["symbols"] * size["dates"] // CELLS_IN_GROUP)
+    series = daily_returns(rates).groupBy(SYMBOL).agg(
+        F.collect_list(F.struct(F.unix_date(DATE).alias("day"), F.col("pct_change").cast("double").alias("change"))).alias("_returns")
+    )
+    mine, group = F.pmod(F.xxhash64(SYMBOL), F.lit(groups)).cast("int"), F.col("_group")
+    sent = series.withColumn("_group", mine).select(
+        SYMBOL,
+        "_group",
+        F.col("_returns.day").alias("_days"),
+        F.col("_returns.change").alias("_changes"),
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_with"),
+    )
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        dates = np.unique(np.concatenate(part["_days"].to_list()))
+        sides = []
+        for _, side in part.groupby("_group"):
+            returns = np.full((len(side), len(dates)), np.nan)
+            for row, days, changes in zip(returns, side["_days"], side["_changes"]):
+                row[np.searchsorted(dates, days)] = changes
+            sides.append((side[SYMBOL].to_numpy(), returns))
+        (names, one), (others, other) = sides[0], sides[-1]
+        days, found = correlations(one, other, min_days)
+        if part["_one"].iat[0] == part["_two"].iat[0]:
+            found[np.tril_indices_from(found)] = np.nan
+        elif len(sides) == 1:
+            found[:] = np.nan
+        i, j = np.nonzero(~np.isnan(found))
+        return pd.DataFrame({SYMBOL: names[i], OTHER: others[j], "_corr": found[i, j], "shared_days": days[i, j].astype(int)})
+
+    pairs = (
+        sent.withColumns({"_one": F.least(group, "_with"), "_two": F.greatest(group, "_with")})
+        .drop("_with")
+        .groupBy("_one", "_two")
+        .applyInPandas(compare, f"{SYMBOL} string, {OTHER} string, _corr double, shared_days long")
     )
-    return stats.where((F.col("shared_days") >= min_days) & F.col("_x_moves") & F.col("_y_moves")).select(
-        SYMBOL, OTHER, F.round("_corr", 4).cast("decimal(38,4)").alias("correlation"), "shared_days"
+    return pairs.select(
+        F.least(SYMBOL, OTHER).alias(SYMBOL),
+        F.greatest(SYMBOL, OTHER).alias(OTHER),
+        F.round("_corr", 4).cast("decimal(38,4)").alias("correlation"),
+        "shared_days",
     )
 
 
 def co_moving_currencies(rates: DataFrame, n: int = 5, min_days: int = 30) -> DataFrame:
     """For each currency the ``n`` others with the highest correlation, ties included."""
     pairs = return_correlations(rates, min_days)
-    swapped = pairs.select(F.col(OTHER).alias(SYMBOL), F.col(SYMBOL).alias(OTHER), "correlation", "shared_days")
-    ranked = pairs.unionByName(swapped).withColumn("correlation_rank", rank_desc("correlation", [SYMBOL]))
+    # Both directions from one pass over the pairs.
+    ways = F.array(F.struct(SYMBOL, OTHER), F.struct(F.col(OTHER).alias(SYMBOL), F.col(SYMBOL).alias(OTHER)))
+    both = pairs.select(F.inline(ways), "correlation", "shared_days")
+    ranked = both.withColumn("correlation_rank", rank_desc("correlation", [SYMBOL]))
     return ranked.where(F.col("correlation_rank") <= n)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxspark.operators.comovement import co_moving_currencies, currency_tree
+from fxspark.operators.comovement import co_moving_currencies, correlations, currency_tree, return_correlations
 from fxspark.operators.quantiles import monthly_sketches, return_quantiles
 from fxspark.operators.similar_periods import similar_periods
 from fxspark.plans.backtest import leaderboard_backtest
@@ -90,6 +90,32 @@ def test_co_movement_equals_numpy(spark):
     assert {(r[0], r[1]): (float(r[2]), r[3], r[4]) for r in got} == want and want
 
 
+def test_correlations_make_no_row_for_two_rates_of_a_date(spark):
+    pairs = return_correlations(rates_df(spark, random_rates(2, days=31)))
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_correlations_keep_their_digits():
+    pick = np.random.default_rng(8)
+    one, other = pick.normal(size=(4, 5000)), pick.normal(size=(3, 5000))
+    one[pick.random(one.shape) < 0.2] = np.nan
+    other[0, 3000:] = np.nan
+    # Made-up extremes: small moves around a far level, equal returns on the shared days, and one huge return.
+    one[0, :3000] += 1e7
+    one[1, :3000] = 0.1
+    one[2, 7] = 1e12
+    days, got = correlations(one, other, 30)
+    for i, x in enumerate(one):
+        for j, y in enumerate(other):
+            shared = ~np.isnan(x + y)
+            assert days[i, j] == shared.sum()
+            if (i, j) == (1, 0):
+                assert np.isnan(got[i, j])
+            else:
+                assert abs(got[i, j] - np.corrcoef(x[shared], y[shared])[0, 1]) < 1e-6
+    assert np.isnan(correlations(one, other, 5001)[1]).all()
+
+
 def test_restated_reports_list_what_changed(spark):
     rows = random_rates(3, days=10)
     stored = rates_df(spark, rows)
