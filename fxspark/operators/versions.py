@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.operators.feed import rate_candidates
-from fxspark.operators.series import DATE, RATE, SYMBOL, observations
+from fxspark.operators.series import DATE, RATE, SYMBOL
+from fxspark.schemas import RATE_TYPE
 
 
 def rate_versions(feed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -20,18 +21,23 @@ def rate_versions(feed: DataFrame, rates: DataFrame) -> DataFrame:
     again starts no span; a return to an earlier rate does. ``known_until`` is
     null for the last span.
 
-    Lines that land together count as one delivery, which is settled inside each
-    task before the shuffle.
+    All steps read each key's lines in the order of delivery, so rates and lines
+    are shuffled and sorted once. Where a line or stored row is there in several
+    copies, one counts.
     """
     key = [SYMBOL, DATE]
-    last_line = F.max(F.struct("source_file", "line_no", RATE))
-    delivered = rate_candidates(feed).groupBy(*key, "landed_at").agg(last_line.alias("_last"))
-    known = delivered.select(*key, F.col("landed_at").alias("known_from"), f"_last.{RATE}").unionByName(
-        observations(rates).withColumn("known_from", F.lit(None).cast("timestamp"))
+    delivered = rate_candidates(feed).select(
+        *key, RATE, F.col("landed_at").alias("known_from"), F.lit(True).alias("_delivered"), "source_file", "line_no", F.col(RATE).alias("_copy")
     )
-    in_time = Window.partitionBy(*key).orderBy(F.col("known_from").asc_nulls_first())
-    changes = known.withColumn("_before", F.lag(RATE).over(in_time)).where(~F.col(RATE).eqNullSafe(F.col("_before")))
-    return changes.select(
+    stored = rates.dropna(subset=[*key, RATE]).select(
+        *key, F.col(RATE).cast(RATE_TYPE).alias(RATE), F.lit(False).alias("_delivered"), (-F.col(RATE)).cast(RATE_TYPE).alias("_copy")
+    )
+    in_time = Window.partitionBy(*key).orderBy("known_from", "_delivered", "source_file", "line_no", "_copy")
+    landing = F.struct("known_from", "_delivered")
+    known = delivered.unionByName(stored, allowMissingColumns=True).withColumn("_next", F.lead(landing).over(in_time))
+    # Lines that land together are one delivery, of which the last line counts.
+    last_lines = known.where(~landing.eqNullSafe(F.col("_next"))).withColumn("_before", F.lag(RATE).over(in_time))
+    return last_lines.where(~F.col(RATE).eqNullSafe(F.col("_before"))).select(
         *key,
         F.row_number().over(in_time).cast("long").alias("version"),
         RATE,

@@ -70,6 +70,12 @@ def test_versions_equal_a_plain_loop(spark):
         ]
 
 
+def test_versions_shuffle_the_lines_once(spark):
+    got = rate_versions(spark.createDataFrame(deliveries(1), FEED_SCHEMA), rates_df(spark, [("AAA", day(1), Decimal(2))]))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+
+
 def test_screening_equals_a_plain_loop(spark, tmp_path):
     pick = random.Random(2)
     rows = [("AAA", day(i), Decimal(pick.choice(["1", "1.1", "0.9", "70", "0", "5.5"]))) for i in range(1, 29)]
