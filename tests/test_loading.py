@@ -183,6 +183,13 @@ def test_resume_after_stop_and_partial_batch(spark, tmp_path, feed):
     assert store_state(spark, store) == want
 
 
+def test_longer_history_does_not_mean_more_batches(spark, tmp_path, feed):
+    store = new_store(spark, tmp_path)
+    assert feed.selectExpr("date(landed_at)").distinct().count() > 2
+    assert loading.replay_runs(spark, feed, store, period="day", parts=2) == 2
+    assert store_state(spark, store) == sequential_replay(FEED_ROWS, STORED_CURRENCY, STORED_RATES)
+
+
 def test_kept_state_follows_its_input_files(spark, tmp_path):
     def table(name, *values):
         path = str(tmp_path / name)
