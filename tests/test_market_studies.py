@@ -222,3 +222,10 @@ def test_currency_tree_is_the_best_one(spark):
             group = {s: new if g == old else g for s, g in group.items()}
     assert {(r[0], r[1]) for r in currency_tree(df).collect()} == want and len(want) == 8
     assert currency_tree(df.limit(0)).collect() == []
+
+
+def test_currency_tree_of_series_links_them_all(spark):
+    pairs = return_correlations(rates_df(spark, long_rates(9, "ABCDEFGH", 60)))
+    tree = currency_tree(pairs.cache())
+    links = [(r[0], r[1]) for r in tree.collect()]
+    assert len(links) == 7 and {s for link in links for s in link} == {s * 3 for s in "ABCDEFGH"}
