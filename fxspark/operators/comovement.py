@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.operators.ranking import rank_desc
-from fxspark.operators.series import DATE, SYMBOL, daily_returns
+from fxspark.operators.series import DATE, SYMBOL, by_date, daily_returns
 
 OTHER = "other_symbol"
 
 # Two groups of this size and what is computed of them take well under 1 GB of a task's memory.
 CELLS_IN_GROUP = 12_000_000
 SYMBOLS_IN_GROUP = 1_500
-# Every two groups are a task, so there is work for many of them on small tables too.
-LEAST_GROUPS = 6
+# Every two groups are a task and a series goes to all of its group's tasks, so few groups
+# mean little to shuffle. With three, no task sees more than two thirds of the series.
+LEAST_GROUPS = 3
 DATES_AT_ONCE = 2_048
 
 
@@ -63,39 +64,49 @@ def return_correlations(rates: DataFrame, min_days: int = 30) -> DataFrame:
     in which one side's returns are all equal.
 
     Currencies are dealt into groups, and each task compares two groups as
-    matrices of returns. A series is sent once per group, so what is shuffled
-    grows with the rates, not with the pairs of rates that share a date.
+    matrices of returns, and one of them with itself. A series is sent once per
+    other group, so what is shuffled grows with the rates, not with the pairs of
+    rates that share a date. Dates are sent as the days since the one before,
+    which are nearly all alike and so compress to almost nothing.
     """
     size = rates.agg(F.approx_count_distinct(SYMBOL).alias("symbols"), F.approx_count_distinct(DATE).alias("dates")).first()
     groups = max(LEAST_GROUPS, size["symbols"] // SYMBOLS_IN_GROUP, size["symbols"] * size["dates"] // CELLS_IN_GROUP)
-    series = daily_returns(rates).groupBy(SYMBOL).agg(
-        F.collect_list(F.struct(F.unix_date(DATE).alias("day"), F.col("pct_change").cast("double").alias("change"))).alias("_returns")
-    )
+    day = F.unix_date(DATE)
+    gap = day - F.coalesce(F.lag(day).over(by_date()), F.lit(0))
+    change = F.col("pct_change").cast("double")
+    returns = daily_returns(rates).select(SYMBOL, F.struct(day.alias("day"), gap.alias("gap"), change.alias("change")).alias("_return"))
+    series = returns.groupBy(SYMBOL).agg(F.array_sort(F.collect_list("_return")).alias("_returns"))
     mine, group = F.pmod(F.xxhash64(SYMBOL), F.lit(groups)).cast("int"), F.col("_group")
     sent = series.withColumn("_group", mine).select(
         SYMBOL,
         "_group",
-        F.col("_returns.day").alias("_days"),
+        F.col("_returns.gap").alias("_gaps"),
         F.col("_returns.change").alias("_changes"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_with"),
-    )
+    ).where("_with <> _group")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        dates = np.unique(np.concatenate(part["_days"].to_list()))
-        sides = []
-        for _, side in part.groupby("_group"):
-            returns = np.full((len(side), len(dates)), np.nan)
-            for row, days, changes in zip(returns, side["_days"], side["_changes"]):
-                row[np.searchsorted(dates, days)] = changes
-            sides.append((side[SYMBOL].to_numpy(), returns))
-        (names, one), (others, other) = sides[0], sides[-1]
-        days, found = correlations(one, other, min_days)
-        if part["_one"].iat[0] == part["_two"].iat[0]:
-            found[np.tril_indices_from(found)] = np.nan
-        elif len(sides) == 1:
-            found[:] = np.nan
-        i, j = np.nonzero(~np.isnan(found))
-        return pd.DataFrame({SYMBOL: names[i], OTHER: others[j], "_corr": found[i, j], "shared_days": days[i, j].astype(int)})
+        one, two = int(part["_one"].iat[0]), int(part["_two"].iat[0])
+        part = part.sort_values("_group")
+        days = [np.cumsum(gaps, dtype=np.int32) for gaps in part["_gaps"]]
+        dates = np.unique(np.concatenate(days))
+        returns = np.full((len(part), len(dates)), np.nan)
+        for row, at, changes in zip(returns, days, part["_changes"]):
+            row[np.searchsorted(dates, at)] = changes
+        names, own = part[SYMBOL].to_numpy(), part["_group"].to_numpy()
+        # Each group meets itself in its task with the next group, the last one in its task with the first.
+        meetings = [(one, two), *((g, g) for g, other in ((one, two), (two, one)) if (g + 1) % groups == other)]
+        found = [(names[:0], names[:0], np.zeros(0), np.zeros(0, int))]
+        for a, b in meetings:
+            rows, columns = (slice(*np.searchsorted(own, [g, g + 1])) for g in (a, b))
+            if not len(names[rows]) or not len(names[columns]):
+                continue
+            shared, corr = correlations(returns[rows], returns[columns], min_days)
+            if a == b:
+                corr[np.tril_indices_from(corr)] = np.nan
+            i, j = np.nonzero(~np.isnan(corr))
+            found.append((names[rows][i], names[columns][j], corr[i, j], shared[i, j].astype(int)))
+        return pd.DataFrame(dict(zip([SYMBOL, OTHER, "_corr", "shared_days"], map(np.concatenate, zip(*found)))))
 
     pairs = (
         sent.withColumns({"_one": F.least(group, "_with"), "_two": F.greatest(group, "_with")})
@@ -136,7 +147,8 @@ def currency_tree(pairs: DataFrame) -> DataFrame:
     group = {row[0]: row[0] for row in both.toLocalIterator()}
     links: set[tuple[str, str]] = set()
     while group:
-        groups = spark.createDataFrame(list(group.items()), "symbol string, part string")
+        # Broadcast, so that no round shuffles the pairs.
+        groups = F.broadcast(spark.createDataFrame(list(group.items()), "symbol string, part string"))
         one, other = (groups.select(F.col("symbol").alias(name), F.col("part").alias(part)) for name, part in ((SYMBOL, "_one"), (OTHER, "_other")))
         between = pairs.join(one, SYMBOL).join(other, OTHER).where("_one <> _other")
         best = (
@@ -152,4 +164,4 @@ def currency_tree(pairs: DataFrame) -> DataFrame:
             old, new = group[a], group[b]
             group = {symbol: new if part == old else part for symbol, part in group.items()}
     chosen = spark.createDataFrame(sorted(links), f"{SYMBOL} string, {OTHER} string")
-    return pairs.join(chosen, [SYMBOL, OTHER], "left_semi")
+    return pairs.join(F.broadcast(chosen), [SYMBOL, OTHER], "left_semi")

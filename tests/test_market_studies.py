@@ -1,6 +1,7 @@
 """Backtest, restated reports and co-movement against plain loops over small random series."""
 
 import datetime as dt
+import itertools
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fxspark.operators import comovement
 from fxspark.operators.comovement import co_moving_currencies, correlations, currency_tree, return_correlations
 from fxspark.operators.quantiles import monthly_sketches, return_quantiles
 from fxspark.operators.similar_periods import similar_periods
@@ -229,3 +231,25 @@ def test_currency_tree_of_series_links_them_all(spark):
     tree = currency_tree(pairs.cache())
     links = [(r[0], r[1]) for r in tree.collect()]
     assert len(links) == 7 and {s for link in links for s in link} == {s * 3 for s in "ABCDEFGH"}
+
+
+@pytest.mark.parametrize("groups", [3, 6])
+def test_every_two_currencies_are_compared_once(spark, monkeypatch, groups):
+    monkeypatch.setattr(comovement, "LEAST_GROUPS", groups)
+    rows = long_rates(9, "ABCDEFGHIJ", 60)
+    series = {s: dict(moves) for s, moves in returns_of(rows).items()}
+    want = {}
+    for a, b in itertools.combinations(sorted(series), 2):
+        shared = sorted(set(series[a]) & set(series[b]))
+        want[a, b] = round(float(np.corrcoef(*([series[s][d] for d in shared] for s in (a, b)))[0, 1]), 3), len(shared)
+    got = return_correlations(rates_df(spark, rows)).collect()
+    assert len(got) == len(want) == 45
+    assert all(abs(float(r[2]) - want[r[0], r[1]][0]) < 0.002 and r[3] == want[r[0], r[1]][1] for r in got)
+
+
+def test_currency_tree_shuffles_no_pairs(spark, capsys):
+    pairs = [("A1", "A2", Decimal(1), 30), ("A1", "A3", Decimal(0), 30), ("A2", "A3", Decimal(0), 30)]
+    df = spark.createDataFrame(pairs, "currency_symbol string, other_symbol string, correlation decimal(38,4), shared_days long")
+    currency_tree(df).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
