@@ -6,7 +6,12 @@ run. Sets of Jaccard similarity s choose the same one with probability s, so a
 known number of runs reaches the target recall. Sets of a small bucket are all
 compared exactly. A larger bucket is split again in the same way, by as many
 runs of further sampled shingles, until its parts are small or so alike that
-splitting would not save comparisons. A pair that met in several buckets is
+splitting would not save comparisons.
+
+Most texts of a bucket are not similar to any other there. Each set therefore
+has a sketch of about one bit an item, from which follows how many items two
+sets differ in at least. Only texts that may have a link by their sketches have
+their sets sent to the bucket's task. A pair that met in several buckets is
 counted in the least of them, so links are counted where they are found and no
 list of pairs is ever built.
 """
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fxspark.llm.grouping import components, runs
 from fxspark.llm.hashing import mix, word_hashes
-from fxspark.llm.tables import keep, read_table
+from fxspark.llm.tables import keep, probably_among, read_table
 
 SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.9995
 BLOCK = 768
@@ -95,6 +100,43 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = now
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """For every value of the items' last bits, whether an odd number of items has it.
+
+    Where the sketches of two sets differ, the sets differ in an item at least.
+    The number of bits is a power of two, not less than the number of items.
+    """
+    bits = max(64, 1 << (len(items) - 1).bit_length())
+    return np.packbits(np.bincount(items & np.uint32(bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def may_be_linked(sketches: list[bytes], sizes: np.ndarray, side: np.ndarray, threshold: float) -> np.ndarray:
+    """Which sets may reach the threshold with another one, or with one of the other side if there are two.
+
+    No set that has such a partner is left out.
+    """
+    found, width = np.zeros(len(sketches), bool), np.array([len(s) for s in sketches])
+    for n in np.unique(width):
+        # Linked sets differ so little in size that one sketch is at most twice as long. It is folded.
+        at = np.flatnonzero((width == n) | (width == 2 * n))
+        if len(at) < 2:
+            continue
+        held = [np.frombuffer(sketches[i], np.uint8) for i in at]
+        held = np.array([h if len(h) == n else h[:n] ^ h[n:] for h in held])
+        common = np.zeros((len(at), len(at)), np.float32)
+        for lo in range(0, n, 512):
+            part = np.unpackbits(held[:, lo : lo + 512], axis=1).astype(np.float32)
+            common += part @ part.T
+        ones, size = common.diagonal(), sizes[at]
+        differ = ones[:, None] + ones[None, :] - 2 * common
+        near = differ <= (1 - threshold) / (1 + threshold) * (size[:, None] + size[None, :]) + 0.01
+        np.fill_diagonal(near, False)
+        if side.any():
+            near &= side[at][:, None] != side[at][None, :]
+        found[at] |= near.any(1)
+    return found
+
+
 def compare_bucket(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links inside one bucket, or between the two blocks of a pair of blocks.
 
@@ -175,25 +217,39 @@ def similar_texts(
     are alone in their class. Repeated rows of a document are copies of it, and a
     text that only rows without doc_id hold is linked with no other. A bucket of more than ``block`` sets is split
     further; where its sets are too alike for that, it is compared in pairs of blocks, each its own task.
+    ``docs`` is read again for the texts that may have links, so it is best a written table.
     """
     count = runs_needed(threshold, recall)
 
-    def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             items = [shingles(text) for text in batch.text]
+            compared = [_compared(s) for s in items]
             yield pd.DataFrame(
                 {
                     "doc_id": batch.doc_id,
                     "row": batch.row,
                     "digest": [_digest(s) for s in items],
                     "buckets": [next_buckets(s, 0, count) for s in items],
-                    "shingles": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in items],
+                    "set": [{"size": len(s), "sketch": sketch(s)} for s in compared],
                 }
             )
 
+    def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"row": batch.row, "shingles": [_compared(shingles(t)).tobytes() for t in batch.text]})
+
+    # A row is known by its content, so that it can be found again.
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        found = probably_among(rows.select("row", "text"), "row", wanted)
+        return found.mapInPandas(sets, "row long, shingles binary").dropDuplicates(["row"])
+
     every = keep(
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInPandas(
-            sets, "doc_id long, row long, digest binary, buckets array<long>, shingles binary"
+        rows.mapInPandas(
+            describe,
+            "doc_id long, row long, digest binary, buckets array<long>, set struct<size: int, sketch: binary>",
         ),
         "shingle-sets",
     )
@@ -205,11 +261,14 @@ def similar_texts(
             F.min_by("row", "doc_id").alias("row"),
             F.count("*").alias("n_copies"),
             F.min("buckets").alias("buckets"),
+            F.min("set").alias("set"),
         ),
         "texts",
     )
     first = texts.where("row is not null").select("text_id", "row", F.explode("buckets").alias("bucket"))
-    found_in = small_buckets(first, every.select("row", "shingles"), count, block)
+    crowded = first.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > block).select("bucket")
+    crowded = keep(first.join(keep(crowded, "large-buckets"), "bucket").select("row").distinct(), "in-large-buckets")
+    found_in = small_buckets(first, keep(sets_of(crowded), "sets-to-split"), count, block)
     of_text = found_in.groupBy("text_id", "row").agg(F.collect_list(F.struct("bucket", "n")).alias("held"))
     met = of_text.select("text_id", "row", F.col("held.bucket").alias("buckets"), F.explode("held").alias("in"))
     blocks = F.ceil(F.col("in.n") / block)
@@ -226,7 +285,21 @@ def similar_texts(
         (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
     # A block meets itself with side 0 only; of two different ones the later has side 1.
-    with_sets = members.join(every.select("row", "shingles"), "row")
+    with_sketches = members.join(texts.select("row", "set.size", "set.sketch"), "row")
+
+    columns = members.columns
+
+    def choose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in runs(batches, "task"):
+            near = may_be_linked(group.sketch.to_list(), group["size"].to_numpy(), group.side.to_numpy(), threshold)
+            if near.any():
+                yield group.loc[near, columns]
+
+    near = keep(
+        with_sketches.repartition("task").sortWithinPartitions("task").mapInPandas(choose, members.schema),
+        "possible-links",
+    )
+    with_sets = near.join(sets_of(near.select("row").distinct()), "row")
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs(batches, "task"):
@@ -258,6 +331,11 @@ def similar_texts(
     )
 
 
+def _compared(items: np.ndarray) -> np.ndarray:
+    """The half of each hash that sets are compared by, distinct and ascending."""
+    return np.unique((items >> np.uint64(32)).astype(np.uint32))
+
+
 def _digest(items: np.ndarray) -> bytes | None:
     """128 bits that stand for a whole set; none for the empty one."""
     if not len(items):

@@ -23,6 +23,7 @@ from fxspark.llm import (
 )
 from fxspark.llm.hashing import prefix_sums, span_hashes
 from fxspark.llm.suffix_arrays import common_prefixes, suffix_array
+from fxspark.llm.tables import probably_among
 
 KEY = 7
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("r", "st", "v") for c in ("an", "el", "o", "ish", "um")]
@@ -226,6 +227,45 @@ def test_only_alike_texts_stay_in_large_buckets(spark):
     assert all(sum(r.bucket == b for r in found) == n for b, n in sizes.items())
 
 
+def test_sketches_leave_out_no_linked_set():
+    chosen, sets = np.random.default_rng(3), []
+    for size in (1, 5, 60, 64, 65, 130, 500, 1030, 5000):
+        base = chosen.integers(0, 1 << 32, size, dtype=np.uint32)
+        for new in (0, 0.05, 0.1, 0.12, 0.3, 0.6, 1):
+            changed = np.append(base[int(size * new) :], chosen.integers(0, 1 << 32, int(size * new * 0.9), dtype=np.uint32))
+            sets.append(np.unique(changed))
+    sets = [s for s in sets if len(s)]
+    sketches, sizes = [similar_texts.sketch(s) for s in sets], np.array([len(s) for s in sets])
+    for side in (np.zeros(len(sets), int), np.arange(len(sets)) % 2):
+        linked = similar_texts.linked_pairs(sets, sets, 0.8) & ~np.eye(len(sets), dtype=bool)
+        if side.any():
+            linked &= side[:, None] != side[None, :]
+        near = similar_texts.may_be_linked(sketches, sizes, side, 0.8)
+        assert near[linked.any(1)].all() and linked.any(1).sum() <= near.sum() < 0.8 * len(sets)
+
+
+def test_only_sets_of_texts_that_may_be_linked_are_compared(spark, monkeypatch):
+    purposes, passage = {}, prose(5, 60)
+
+    def noted(df, purpose, keep=similar_texts.keep):
+        purposes[purpose] = keep(df, purpose)
+        return purposes[purpose]
+
+    monkeypatch.setattr(similar_texts, "keep", noted)
+    texts = [f"{passage} {prose(100 + i, 90)}" for i in range(40)]
+    rows = similar_texts.similar_texts(docs_df(spark, [*texts, f"{texts[0]} again"])).collect()
+    assert {r.doc_id for r in rows if r.n_links} == {0, 40}
+    assert "shingles" not in purposes["shingle-sets"].columns
+    assert {r.text_id for r in purposes["possible-links"].collect()} == {0, 40}
+
+
+def test_few_rows_but_the_wanted_ones_are_found(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("key"))
+    found = {r.id for r in probably_among(rows, "key", rows.where("id % 10 = 3")).collect()}
+    assert set(range(3, 20000, 10)) <= found and len(found) < 4000
+    assert probably_among(rows, "key", rows.limit(0)).count() == 0
+
+
 def test_repeated_rows_are_copies_not_links(spark):
     text = prose(3, 200)
     df = docs_df(spark, [text, text + " more", prose(4, 200)])
